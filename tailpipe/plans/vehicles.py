@@ -15,7 +15,7 @@ from tailpipe.operators.models import LinearModel, latest_usable, usable_version
 from tailpipe.operators.positions import add_positions
 from tailpipe.operators.scoring import predict, predict_when_finite
 from tailpipe.schema import FEATURES, FLAG_FEATURES, LABEL, MESSAGE_SIZE, NUMERIC_FEATURES, RECORD_FIELDS
-from tailpipe.session import job_folder
+from tailpipe.session import job_folder, ship_package
 from tailpipe.sources import tables
 
 # Weights and intercept of the fixed reference model used to measure the
@@ -322,6 +322,7 @@ def compare_versions(vehicles: DataFrame, versions: DataFrame) -> DataFrame:
             means[i] = r["means"]
             scales[i] = r["scales"]
     spark = vehicles.sparkSession
+    ship_package(spark)
 
     rows = vehicles.filter(fx.trainable()).select(
         *[c.alias(f"x{i}") for i, c in enumerate(_feature_values())], F.col(LABEL).alias("y")
