@@ -88,3 +88,37 @@ def find_restarts(snapshots: DataFrame) -> DataFrame:
 
 def metric_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_restarts(tables.metric_snapshots(spark, data_dir))
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+UNZIP_SERIES_SQL = """
+SELECT snapshot_id, file_path, CAST(i - 1 AS INT) AS seq, batch[i] AS batch, rmse[i] AS rmse
+FROM (SELECT *, unnest(range(1, len(batch) + 1)) AS i FROM metric_snapshots
+      WHERE batch IS NOT NULL AND rmse IS NOT NULL AND len(batch) = len(rmse))
+"""
+
+UNREADABLE_SNAPSHOTS_SQL = """
+SELECT snapshot_id, file_path,
+       CASE WHEN batch IS NULL OR rmse IS NULL THEN 'unreadable' ELSE 'length_mismatch' END AS reason,
+       CAST(len(batch) AS INT) AS batch_len, CAST(len(rmse) AS INT) AS rmse_len
+FROM metric_snapshots
+WHERE batch IS NULL OR rmse IS NULL OR len(batch) <> len(rmse)
+"""
+
+CURRENT_CURVES_SQL = """
+WITH c AS (SELECT * FROM metric_snapshots
+           WHERE batch IS NOT NULL AND rmse IS NOT NULL AND len(batch) = len(rmse)
+           QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY read_at DESC, snapshot_id DESC) = 1)
+SELECT file_path, snapshot_id, CAST(i - 1 AS INT) AS seq, batch[i] AS batch, rmse[i] AS rmse
+FROM (SELECT *, unnest(range(1, len(batch) + 1)) AS i FROM c)
+"""
+
+FIND_RESTARTS_SQL = """
+WITH c AS (SELECT * FROM metric_snapshots
+           WHERE batch IS NOT NULL AND rmse IS NOT NULL AND len(batch) = len(rmse)
+           QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY read_at DESC, snapshot_id DESC) = 1)
+SELECT file_path, CAST(i - 1 AS INT) AS seq, batch[i - 1] AS previous_batch, batch[i] AS batch
+FROM (SELECT *, unnest(range(2, len(batch) + 1)) AS i FROM c)
+WHERE batch[i] <= batch[i - 1]
+"""

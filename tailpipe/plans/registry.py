@@ -261,3 +261,63 @@ def render_metrics(versions: DataFrame) -> DataFrame:
 
 def format_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return render_metrics(tables.model_versions(spark, data_dir))
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+LATEST_PER_RUN_SQL = """
+SELECT run_id, seq, batch, weights, intercept, t, eta0, power_t, alpha, means, scales
+FROM model_versions WHERE committed AND weights IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY seq DESC) = 1
+"""
+
+REGISTRY_SQL = """
+SELECT run_id, batch, seq, weights, intercept, t, n, n_excluded, rmse_before, rmse, committed_at
+FROM model_versions WHERE committed AND weights IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY run_id, batch ORDER BY seq) = 1
+"""
+
+CURVE_OF_RUNS_SQL = """
+WITH k AS (SELECT * FROM model_versions WHERE committed
+           QUALIFY row_number() OVER (PARTITION BY run_id, batch ORDER BY seq) = 1)
+SELECT run_id, row_number() OVER (PARTITION BY run_id ORDER BY seq) - 1 AS step, batch, n, rmse_before, rmse,
+       rmse_before - rmse AS improvement
+FROM k
+"""
+
+SUMMARISE_RUNS_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY run_id, batch, committed ORDER BY seq) AS rn FROM model_versions),
+k AS (SELECT * FROM r WHERE committed AND rn = 1)
+SELECT a.run_id, b.versions, b.first_batch, b.last_batch, b.rows_trained, b.rows_excluded, b.first_rmse,
+       b.last_rmse, b.best_rmse, a.replays, a.uncommitted, b.final_t
+FROM (SELECT run_id, count(*) FILTER (WHERE committed AND rn > 1) AS replays,
+             count(*) FILTER (WHERE NOT committed) AS uncommitted FROM r GROUP BY run_id) a
+LEFT JOIN (SELECT run_id, count(*) AS versions, arg_min(batch, seq) AS first_batch, arg_max(batch, seq) AS last_batch,
+             sum(n) AS rows_trained, sum(n_excluded) AS rows_excluded, arg_min(rmse, seq) AS first_rmse,
+             arg_max(rmse, seq) AS last_rmse, min(rmse) FILTER (WHERE NOT isnan(rmse)) AS best_rmse,
+             arg_max(t, seq) AS final_t
+           FROM k GROUP BY run_id) b ON a.run_id = b.run_id
+"""
+
+BATCH_GAPS_SQL = """
+WITH r AS (SELECT run_id, min(batch) AS lo, max(batch) AS hi FROM model_versions GROUP BY run_id),
+c AS (SELECT run_id, unnest(range(lo + 1, hi)) AS missing_batch FROM r)
+SELECT run_id, missing_batch FROM c
+WHERE NOT EXISTS (SELECT 1 FROM model_versions v WHERE v.run_id = c.run_id AND v.batch = c.missing_batch)
+"""
+
+STEP_SIZES_SQL = """
+WITH k AS (SELECT * FROM model_versions WHERE committed AND weights IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY run_id, batch ORDER BY seq) = 1),
+l AS (SELECT run_id, seq, weights, intercept, lag(seq) OVER w AS prev_seq, lag(weights) OVER w AS pw,
+             lag(intercept) OVER w AS pi FROM k WINDOW w AS (PARTITION BY run_id ORDER BY seq))
+SELECT run_id, seq, prev_seq,
+  CASE WHEN prev_seq IS NOT NULL THEN
+    sqrt(list_sum(list_transform(range(1, len(weights) + 1), lambda i: (weights[i] - pw[i]) * (weights[i] - pw[i])))
+         + (intercept - pi) * (intercept - pi)) END AS change
+FROM l
+"""
+
+RENDER_METRICS_SQL = """
+SELECT seq, run_id, batch, printf('Batch %d: RMSE = %.4f', batch, rmse) AS rmse_text FROM model_versions
+"""

@@ -223,3 +223,75 @@ def count_violations_daily(requests: DataFrame) -> DataFrame:
 
 def request_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_violations_daily(tables.prediction_requests(spark, data_dir))
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+_DEFAULTED_SQL = """
+SELECT request_id, received_at, pinned_seq,
+       coalesce(engine_size, 1.5) AS engine_size, coalesce(cylinders, 4) AS cylinders,
+       coalesce(fuel_city, 8.0) AS fuel_city, coalesce(fuel_hwy, 6.0) AS fuel_hwy,
+       coalesce(fuel_comb, 7.0) AS fuel_comb, coalesce(fuel_type, 'D') AS fuel_type,
+       CAST((engine_size IS NULL)::INT + (cylinders IS NULL)::INT + (fuel_city IS NULL)::INT + (fuel_hwy IS NULL)::INT
+            + (fuel_comb IS NULL)::INT + (fuel_type IS NULL)::INT AS INT) AS n_defaulted
+FROM prediction_requests
+"""
+
+_CHECKED_SQL = f"""
+SELECT *, list_filter([
+    CASE WHEN NOT isfinite(engine_size) OR engine_size < 0 THEN 'engine_size' END,
+    CASE WHEN cylinders < 1 THEN 'cylinders' END,
+    CASE WHEN NOT isfinite(fuel_city) OR fuel_city < 0 THEN 'fuel_city' END,
+    CASE WHEN NOT isfinite(fuel_hwy) OR fuel_hwy < 0 THEN 'fuel_hwy' END,
+    CASE WHEN NOT isfinite(fuel_comb) OR fuel_comb < 0 THEN 'fuel_comb' END,
+    CASE WHEN fuel_type NOT IN ('D', 'E', 'N', 'X', 'Z') THEN 'fuel_type' END], lambda x: x IS NOT NULL) AS violations
+FROM ({_DEFAULTED_SQL})
+"""
+
+REQUEST_DEFAULTS_SQL = f"""
+SELECT request_id, engine_size, cylinders, fuel_city, fuel_hwy, fuel_comb, fuel_type, n_defaulted
+FROM ({_DEFAULTED_SQL})
+"""
+
+VALIDATE_SQL = f"SELECT request_id, violations, len(violations) = 0 AS valid FROM ({_CHECKED_SQL})"
+
+VIOLATIONS_DAILY_SQL = f"""
+WITH c AS (SELECT CAST(received_at AS DATE) AS day, violations FROM ({_CHECKED_SQL})),
+d AS (SELECT day, count(*) AS day_requests FROM c GROUP BY day)
+SELECT r.day, r.rule, count(*) AS requests, any_value(d.day_requests) AS day_requests
+FROM (SELECT day, unnest(violations) AS rule FROM c) r JOIN d ON r.day = d.day
+GROUP BY r.day, r.rule
+"""
+
+_SCORED_SQL = f"""
+WITH c AS (SELECT * FROM ({_CHECKED_SQL})),
+latest AS (SELECT max(seq) AS s FROM model_versions WHERE committed AND weights IS NOT NULL),
+m AS (SELECT * FROM model_versions WHERE committed AND weights IS NOT NULL),
+j AS (SELECT c.*, m.seq AS model_seq, m.weights, m.intercept, m.means, m.scales
+      FROM c CROSS JOIN latest LEFT JOIN m ON m.seq = coalesce(c.pinned_seq, latest.s)),
+p AS (SELECT *, len(violations) = 0 AND model_seq IS NOT NULL AS ok,
+        list_sum(list_transform(range(1, 11), lambda i: weights[i] *
+          CASE WHEN means IS NULL OR scales IS NULL
+               THEN [engine_size, cylinders, fuel_city, fuel_hwy, fuel_comb,
+                     (fuel_type = 'D')::DOUBLE, (fuel_type = 'E')::DOUBLE, (fuel_type = 'N')::DOUBLE,
+                     (fuel_type = 'X')::DOUBLE, (fuel_type = 'Z')::DOUBLE][i]
+               ELSE ([engine_size, cylinders, fuel_city, fuel_hwy, fuel_comb,
+                     (fuel_type = 'D')::DOUBLE, (fuel_type = 'E')::DOUBLE, (fuel_type = 'N')::DOUBLE,
+                     (fuel_type = 'X')::DOUBLE, (fuel_type = 'Z')::DOUBLE][i] - means[i]) / scales[i] END))
+          + intercept AS raw_prediction
+      FROM j)
+SELECT request_id, received_at, fuel_type, model_seq, ok AS valid, CASE WHEN ok THEN raw_prediction END AS prediction
+FROM p
+"""
+
+SCORE_SQL = f"""
+SELECT request_id, model_seq, valid, prediction,
+       CASE WHEN valid THEN printf('%.2f g/km', prediction) END AS prediction_text
+FROM ({_SCORED_SQL})
+"""
+
+SUMMARISE_DAILY_SQL = f"""
+SELECT CAST(received_at AS DATE) AS day, CASE WHEN valid THEN fuel_type END AS fuel_type, count(*) AS requests,
+       avg(prediction) AS mean_prediction, min(prediction) AS min_prediction, max(prediction) AS max_prediction
+FROM ({_SCORED_SQL}) GROUP BY ALL
+"""

@@ -367,3 +367,151 @@ def compare_versions(vehicles: DataFrame, versions: DataFrame) -> DataFrame:
 
 def version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_versions(tables.vehicle_rows(spark, data_dir), tables.model_versions(spark, data_dir))
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+# Each constant states what one job returns, over the tables as views.
+
+_FINITE_ROW = """
+    isfinite(Engine_Size) AND isfinite(Cylinders) AND isfinite(Fuel_Consumption_City)
+    AND isfinite(Fuel_Consumption_Hwy) AND isfinite(Fuel_Consumption_Comb) AND isfinite(CO2_Emissions)
+    AND Fuel_Type_D IS NOT NULL AND Fuel_Type_E IS NOT NULL AND Fuel_Type_N IS NOT NULL
+    AND Fuel_Type_X IS NOT NULL AND Fuel_Type_Z IS NOT NULL"""
+
+_LATEST_MODEL = """
+    (SELECT * FROM model_versions WHERE committed AND weights IS NOT NULL ORDER BY seq DESC LIMIT 1)"""
+
+
+def _x(i: int, name: str, std: bool) -> str:
+    v = f"CAST({name} AS DOUBLE)"
+    return f"((({v}) - m.means[{i}]) / m.scales[{i}])" if std else v
+
+
+def _prediction_sql(alias: str = "m") -> str:
+    names = ["Engine_Size", "Cylinders", "Fuel_Consumption_City", "Fuel_Consumption_Hwy", "Fuel_Consumption_Comb",
+             "Fuel_Type_D", "Fuel_Type_E", "Fuel_Type_N", "Fuel_Type_X", "Fuel_Type_Z"]
+    raw = " + ".join(f"m.weights[{i + 1}] * {_x(i + 1, n, False)}" for i, n in enumerate(names))
+    std = " + ".join(f"m.weights[{i + 1}] * {_x(i + 1, n, True)}" for i, n in enumerate(names))
+    return f"(CASE WHEN m.means IS NULL OR m.scales IS NULL THEN {raw} ELSE {std} END + m.intercept)"
+
+
+KEEP_PRESENT_FEATURES_SQL = """
+SELECT row_id, Engine_Size, Cylinders, Fuel_Consumption_City, Fuel_Consumption_Hwy, Fuel_Consumption_Comb,
+       CO2_Emissions, Fuel_Type_D, Fuel_Type_E, Fuel_Type_N, Fuel_Type_X, Fuel_Type_Z
+FROM vehicle_rows
+WHERE Engine_Size IS NOT NULL AND Cylinders IS NOT NULL AND Fuel_Consumption_City IS NOT NULL
+  AND Fuel_Consumption_Hwy IS NOT NULL AND Fuel_Consumption_Comb IS NOT NULL AND Fuel_Type_D IS NOT NULL
+  AND Fuel_Type_E IS NOT NULL AND Fuel_Type_N IS NOT NULL AND Fuel_Type_X IS NOT NULL AND Fuel_Type_Z IS NOT NULL
+"""
+
+EXCLUSION_COUNTS_SQL = """
+WITH c AS (
+  SELECT CASE
+    WHEN Engine_Size IS NULL OR Cylinders IS NULL OR Fuel_Consumption_City IS NULL OR Fuel_Consumption_Hwy IS NULL
+      OR Fuel_Consumption_Comb IS NULL OR Fuel_Type_D IS NULL OR Fuel_Type_E IS NULL OR Fuel_Type_N IS NULL
+      OR Fuel_Type_X IS NULL OR Fuel_Type_Z IS NULL THEN 'null_feature'
+    WHEN NOT (isfinite(Engine_Size) AND isfinite(Cylinders) AND isfinite(Fuel_Consumption_City)
+      AND isfinite(Fuel_Consumption_Hwy) AND isfinite(Fuel_Consumption_Comb)) THEN 'nonfinite_feature'
+    WHEN CO2_Emissions IS NULL THEN 'null_label'
+    WHEN NOT isfinite(CO2_Emissions) THEN 'nonfinite_label'
+    ELSE 'trainable' END AS class
+  FROM vehicle_rows)
+SELECT class, count(*) AS rows, count(*) / sum(count(*)) OVER () AS share FROM c GROUP BY class
+"""
+
+FUEL_FLAG_AUDIT_SQL = """
+SELECT row_id,
+       CAST(Fuel_Type_D AS INT) + CAST(Fuel_Type_E AS INT) + CAST(Fuel_Type_N AS INT)
+         + CAST(Fuel_Type_X AS INT) + CAST(Fuel_Type_Z AS INT) AS flags_set,
+       concat(CASE WHEN Fuel_Type_D THEN 'D' ELSE '' END, CASE WHEN Fuel_Type_E THEN 'E' ELSE '' END,
+              CASE WHEN Fuel_Type_N THEN 'N' ELSE '' END, CASE WHEN Fuel_Type_X THEN 'X' ELSE '' END,
+              CASE WHEN Fuel_Type_Z THEN 'Z' ELSE '' END) AS fuels
+FROM vehicle_rows
+WHERE Fuel_Type_D IS NOT NULL AND Fuel_Type_E IS NOT NULL AND Fuel_Type_N IS NOT NULL
+  AND Fuel_Type_X IS NOT NULL AND Fuel_Type_Z IS NOT NULL
+  AND CAST(Fuel_Type_D AS INT) + CAST(Fuel_Type_E AS INT) + CAST(Fuel_Type_N AS INT)
+      + CAST(Fuel_Type_X AS INT) + CAST(Fuel_Type_Z AS INT) <> 1
+"""
+
+DUPLICATE_VEHICLES_SQL = """
+SELECT min(row_id) AS first_row_id, count(*) AS copies, list(row_id ORDER BY row_id) AS row_ids
+FROM vehicle_rows
+GROUP BY model_key, Engine_Size, Cylinders, Fuel_Consumption_City, Fuel_Consumption_Hwy, Fuel_Consumption_Comb,
+         CO2_Emissions, Fuel_Type_D, Fuel_Type_E, Fuel_Type_N, Fuel_Type_X, Fuel_Type_Z
+HAVING count(*) >= 2
+"""
+
+RMSE_PER_BATCH_SQL = f"""
+WITH r AS (SELECT *, (row_number() OVER (ORDER BY row_id) - 1) // 200 AS batch FROM vehicle_rows)
+SELECT batch, count(*) AS n,
+  sqrt(avg(power(5 + Engine_Size + 0.5 * Cylinders + 6 * Fuel_Consumption_City + 5 * Fuel_Consumption_Hwy
+      + 10 * Fuel_Consumption_Comb + 50 * CAST(Fuel_Type_D AS DOUBLE) - 65 * CAST(Fuel_Type_E AS DOUBLE)
+      - 35 * CAST(Fuel_Type_N AS DOUBLE) + 10 * CAST(Fuel_Type_X AS DOUBLE) + 10 * CAST(Fuel_Type_Z AS DOUBLE)
+      - CO2_Emissions, 2))) AS rmse
+FROM r WHERE {_FINITE_ROW}
+GROUP BY batch
+"""
+
+SCALING_STATS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT {i} AS position, '{name}' AS feature, count(*) AS n, avg(CAST({name} AS DOUBLE)) AS mean,
+       stddev_pop(CAST({name} AS DOUBLE)) AS stddev, min(CAST({name} AS DOUBLE)) AS min, max(CAST({name} AS DOUBLE)) AS max
+FROM vehicle_rows WHERE {_FINITE_ROW}"""
+    for i, name in enumerate(FEATURES + [LABEL])
+)
+
+LINEAR_PREDICT_SQL = f"""
+SELECT v.row_id,
+  CASE WHEN isfinite(Engine_Size) AND isfinite(Cylinders) AND isfinite(Fuel_Consumption_City)
+        AND isfinite(Fuel_Consumption_Hwy) AND isfinite(Fuel_Consumption_Comb) AND Fuel_Type_D IS NOT NULL
+        AND Fuel_Type_E IS NOT NULL AND Fuel_Type_N IS NOT NULL AND Fuel_Type_X IS NOT NULL
+        AND Fuel_Type_Z IS NOT NULL THEN {_prediction_sql()} END AS prediction,
+  CO2_Emissions AS label,
+  CASE WHEN isfinite(Engine_Size) AND isfinite(Cylinders) AND isfinite(Fuel_Consumption_City)
+        AND isfinite(Fuel_Consumption_Hwy) AND isfinite(Fuel_Consumption_Comb) AND Fuel_Type_D IS NOT NULL
+        AND Fuel_Type_E IS NOT NULL AND Fuel_Type_N IS NOT NULL AND Fuel_Type_X IS NOT NULL
+        AND Fuel_Type_Z IS NOT NULL THEN {_prediction_sql()} END - CO2_Emissions AS error
+FROM vehicle_rows v, {_LATEST_MODEL} m
+"""
+
+_FUEL_SQL = """CASE CAST(Fuel_Type_D AS INT) + CAST(Fuel_Type_E AS INT) + CAST(Fuel_Type_N AS INT)
+       + CAST(Fuel_Type_X AS INT) + CAST(Fuel_Type_Z AS INT)
+     WHEN 0 THEN 'none'
+     WHEN 1 THEN CASE WHEN Fuel_Type_D THEN 'D' WHEN Fuel_Type_E THEN 'E' WHEN Fuel_Type_N THEN 'N'
+                      WHEN Fuel_Type_X THEN 'X' ELSE 'Z' END
+     ELSE 'multi' END"""
+
+RMSE_BY_FUEL_SQL = f"""
+WITH s AS (SELECT {_FUEL_SQL} AS fuel, {_prediction_sql()} - CO2_Emissions AS err, m.seq AS model_seq
+           FROM vehicle_rows v, {_LATEST_MODEL} m WHERE {_FINITE_ROW})
+SELECT fuel, count(*) AS n, sqrt(avg(err * err)) AS rmse, avg(err) AS mean_error, any_value(model_seq) AS model_seq
+FROM s GROUP BY fuel
+"""
+
+ERROR_BY_MODEL_KEY_SQL = f"""
+WITH s AS (SELECT model_key, {_prediction_sql()} - CO2_Emissions AS err
+           FROM vehicle_rows v, {_LATEST_MODEL} m WHERE {_FINITE_ROW})
+SELECT model_key, count(*) AS n, sqrt(avg(err * err)) AS rmse, avg(err) AS mean_error, max(abs(err)) AS max_abs_error
+FROM s GROUP BY model_key
+"""
+
+COMPARE_VERSIONS_SQL = f"""
+WITH m AS (SELECT * FROM model_versions WHERE committed AND weights IS NOT NULL),
+s AS (SELECT m.seq, m.run_id, m.batch, {_prediction_sql()} - CO2_Emissions AS err
+      FROM vehicle_rows v, m WHERE {_FINITE_ROW})
+SELECT seq, run_id, batch, count(*) AS n, sqrt(avg(err * err)) AS rmse, avg(abs(err)) AS mae
+FROM s GROUP BY seq, run_id, batch
+"""
+
+VALIDATE_VEHICLES_SQL = """
+WITH r AS (
+  SELECT row_id, list_filter([
+    CASE WHEN Engine_Size IS NULL OR Cylinders IS NULL OR Fuel_Consumption_City IS NULL OR Fuel_Consumption_Hwy IS NULL
+      OR Fuel_Consumption_Comb IS NULL OR Fuel_Type_D IS NULL OR Fuel_Type_E IS NULL OR Fuel_Type_N IS NULL
+      OR Fuel_Type_X IS NULL OR Fuel_Type_Z IS NULL THEN 'null_feature' END,
+    CASE WHEN NOT isfinite(Engine_Size) OR NOT isfinite(Cylinders) OR NOT isfinite(Fuel_Consumption_City)
+      OR NOT isfinite(Fuel_Consumption_Hwy) OR NOT isfinite(Fuel_Consumption_Comb) THEN 'nonfinite_feature' END,
+    CASE WHEN CO2_Emissions IS NULL THEN 'null_label' END,
+    CASE WHEN NOT isfinite(CO2_Emissions) THEN 'nonfinite_label' END], lambda x: x IS NOT NULL) AS reasons
+  FROM vehicle_rows)
+SELECT row_id, CASE WHEN len(reasons) = 0 THEN 'clean' ELSE 'quarantined' END AS status, reasons FROM r
+"""
