@@ -30,7 +30,7 @@ def add_positions(
     order: Sequence[str | Column],
     group: Sequence[str] = (),
     counters: Mapping[str, Column | None] | None = None,
-    bucket_rows: int = 1_000_000,
+    bucket_rows: int = 250_000,
 ) -> DataFrame:
     """Add exclusive running counts in the order ``group..., order...``.
 
@@ -84,7 +84,7 @@ def add_running_max_before(
     key: str,
     order: Sequence[str | Column],
     group: Sequence[str] = (),
-    bucket_rows: int = 1_000_000,
+    bucket_rows: int = 250_000,
 ) -> DataFrame:
     """Add the maximum of ``value`` over the rows strictly before each row in its group.
 

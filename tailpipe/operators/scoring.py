@@ -45,12 +45,18 @@ def predict_when_finite(model: LinearModel, numeric: Sequence[Column], flags: Se
     return F.when(ok, predict(model, values))
 
 
-def predict_from_arrays(weights: Column, intercept: Column, features: Column, means: Column, scales: Column) -> Column:
-    """Prediction with the model in columns (after a join), standardising when means and scales are set."""
-    n = F.size(weights)
-    terms = F.transform(
-        F.sequence(F.lit(0), n - 1),
-        lambda i: weights[i]
-        * F.when(means.isNotNull() & scales.isNotNull(), (features[i] - means[i]) / scales[i]).otherwise(features[i]),
+def predict_from_arrays(weights: Column, intercept: Column, features: Column, means: Column, scales: Column, d: int = 10) -> Column:
+    """Prediction with the model in columns (after a join), standardising when means and scales are set.
+
+    The dot product is unrolled over the ``d`` positions so it stays inside
+    generated code; summation runs left to right like the literal form.
+    """
+    std = means.isNotNull() & scales.isNotNull()
+    total = None
+    for i in range(d):
+        x = features[i]
+        term = weights[i] * F.when(std, (x - means[i]) / scales[i]).otherwise(x)
+        total = term if total is None else total + term
+    return F.when(F.size(weights) == d, total + intercept).otherwise(
+        F.raise_error(F.lit("model width differs from the feature vector")).cast("double")
     )
-    return F.aggregate(terms, F.lit(0.0), lambda acc, v: acc + v) + intercept

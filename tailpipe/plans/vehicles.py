@@ -172,7 +172,7 @@ def feature_scaling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------- model error
 
 
-def rank_batches(vehicles: DataFrame, batch_size: int = MESSAGE_SIZE, bucket_rows: int = 1_000_000) -> DataFrame:
+def rank_batches(vehicles: DataFrame, batch_size: int = MESSAGE_SIZE, bucket_rows: int = 250_000) -> DataFrame:
     """Add ``rank`` (0-based position by row_id) and ``batch`` = rank div batch_size."""
     ranked = add_positions(vehicles, key="row_id", order=["row_id"], counters={"rank": None}, bucket_rows=bucket_rows)
     return ranked.withColumn("batch", F.floor(F.col("rank") / F.lit(batch_size)).cast("long"))
