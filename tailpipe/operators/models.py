@@ -70,7 +70,7 @@ def version_by_seq(versions: DataFrame, seq: int) -> LinearModel:
     return LinearModel.from_row(rows[0])
 
 
-def latest_of_run(versions: DataFrame, run_id: str) -> LinearModel:
+def latest_of_run(versions: DataFrame, run_id: str) -> tuple[LinearModel, "Row"]:
     rows = (
         usable_versions(versions)
         .filter(F.col("run_id") == F.lit(run_id))
@@ -80,5 +80,4 @@ def latest_of_run(versions: DataFrame, run_id: str) -> LinearModel:
     )
     if not rows:
         raise ValueError(f"run {run_id!r} has no committed version with weights")
-    model = LinearModel.from_row(rows[0])
-    return model, rows[0]
+    return LinearModel.from_row(rows[0]), rows[0]

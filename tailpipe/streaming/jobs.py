@@ -16,7 +16,7 @@ from tailpipe.operators.models import LinearModel, latest_usable
 from tailpipe.operators.scoring import predict, predict_when_finite
 from tailpipe.plans.messages import decode_message_records, find_malformed, relay_lines
 from tailpipe.plans.requests import score
-from tailpipe.schema import FLAG_FEATURES, LABEL, NUMERIC_FEATURES, RECORD_FIELDS
+from tailpipe.schema import FLAG_FEATURES, LABEL, NUMERIC_FEATURES
 from tailpipe.session import job_folder
 from tailpipe.sources import tables
 from tailpipe.sources.streams import stream_table

@@ -8,14 +8,13 @@ import time
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tailpipe.plans.messages import decode_message_records, find_malformed
 from tailpipe.schema import FEATURES, LABEL
 from tailpipe.sources import tables
 from tailpipe.sources.streams import stream_folder
 from tailpipe.streaming.jobs import land_records, train_from_messages
-from tailpipe.streaming.trainer import message_trainer, run_trainer
+from tailpipe.streaming.trainer import message_trainer
 
 
 def land_in_parts(spark, messages, parts: int) -> tuple[str, list]:

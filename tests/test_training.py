@@ -6,7 +6,6 @@ import hashlib
 import tempfile
 
 import numpy as np
-import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
