@@ -24,6 +24,14 @@ from pyspark.sql import functions as F
 BUCKET = "_pos_bucket"
 
 
+def _bucket_width(df: DataFrame, n: int, lo: int, hi: int, bucket_rows: int) -> int:
+    """Key width of a bucket: about ``bucket_rows`` rows each, and at least
+    two buckets per core of the cluster so small inputs still use every core."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    n_buckets = max(1, min(n, max(math.ceil(n / bucket_rows), 2 * cores)))
+    return max(1, math.ceil((int(hi) - int(lo) + 1) / n_buckets))
+
+
 def add_positions(
     df: DataFrame,
     key: str,
@@ -48,8 +56,7 @@ def add_positions(
         for name in counters:
             out = out.withColumn(name, F.lit(None).cast("long"))
         return out.limit(0)
-    n_buckets = max(1, math.ceil(n / bucket_rows))
-    width = max(1, math.ceil((int(hi) - int(lo) + 1) / n_buckets))
+    width = _bucket_width(df, n, lo, hi, bucket_rows)
 
     flags = {name: (F.lit(1) if c is None else F.when(c, 1).otherwise(0)).cast("long") for name, c in counters.items()}
     bucket_cols = list(group) + [BUCKET]
@@ -96,8 +103,7 @@ def add_running_max_before(
     n, lo, hi = stats["n"], stats["lo"], stats["hi"]
     if n == 0 or lo is None:
         return df.withColumn(out, F.lit(None).cast(df.schema[value].dataType)).limit(0)
-    n_buckets = max(1, math.ceil(n / bucket_rows))
-    width = max(1, math.ceil((int(hi) - int(lo) + 1) / n_buckets))
+    width = _bucket_width(df, n, lo, hi, bucket_rows)
     bucket_cols = list(group) + [BUCKET]
     staged = df.withColumn(BUCKET, F.floor((F.col(key) - F.lit(int(lo))) / F.lit(width)).cast("long"))
     per_bucket = staged.groupBy(*bucket_cols).agg(F.max(value).alias("_rm_bucket_max"))
