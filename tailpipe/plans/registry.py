@@ -170,7 +170,14 @@ def weights_long(versions: DataFrame) -> DataFrame:
         "batch",
         "committed",
         "_check",
-        F.posexplode(F.arrays_zip("feature_names", "weights", "means", "scales")).alias("position", "z"),
+        F.posexplode(
+            F.arrays_zip(
+                "feature_names",
+                "weights",
+                F.coalesce("means", F.array_repeat(F.lit(None).cast("double"), n)).alias("means"),
+                F.coalesce("scales", F.array_repeat(F.lit(None).cast("double"), n)).alias("scales"),
+            )
+        ).alias("position", "z"),
     ).select(
         "seq",
         "run_id",
@@ -321,3 +328,18 @@ FROM l
 RENDER_METRICS_SQL = """
 SELECT seq, run_id, batch, printf('Batch %d: RMSE = %.4f', batch, rmse) AS rmse_text FROM model_versions
 """
+
+WEIGHTS_LONG_SQL = """
+WITH v AS (SELECT * FROM model_versions WHERE weights IS NOT NULL)
+SELECT seq, run_id, batch, committed, CAST(i - 1 AS INT) AS position, feature_names[i] AS feature,
+       weights[i] AS weight, means[i] AS mean, scales[i] AS scale
+FROM (SELECT *, unnest(range(1, len(weights) + 1)) AS i FROM v)
+UNION ALL
+SELECT seq, run_id, batch, committed, -1, '(intercept)', intercept, NULL, NULL FROM v
+"""
+
+MODELS_AS_OF_NOW_SQL = """
+SELECT run_id, seq, batch, committed_at, weights, intercept, t
+FROM model_versions WHERE committed AND weights IS NOT NULL AND committed_at <= now()
+QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY committed_at DESC, seq DESC) = 1
+"""

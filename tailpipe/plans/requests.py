@@ -295,3 +295,34 @@ SELECT CAST(received_at AS DATE) AS day, CASE WHEN valid THEN fuel_type END AS f
        avg(prediction) AS mean_prediction, min(prediction) AS min_prediction, max(prediction) AS max_prediction
 FROM ({_SCORED_SQL}) GROUP BY ALL
 """
+
+ENCODE_REQUESTS_SQL = f"""
+SELECT request_id,
+       [engine_size, CAST(cylinders AS DOUBLE), fuel_city, fuel_hwy, fuel_comb,
+        (fuel_type = 'D')::DOUBLE, (fuel_type = 'E')::DOUBLE, (fuel_type = 'N')::DOUBLE,
+        (fuel_type = 'X')::DOUBLE, (fuel_type = 'Z')::DOUBLE] AS features
+FROM ({_CHECKED_SQL}) WHERE len(violations) = 0
+"""
+
+SCORE_AS_OF_SQL = f"""
+WITH c AS (SELECT * FROM ({_CHECKED_SQL})),
+inst AS (SELECT committed_at, max(seq) AS seq FROM model_versions
+         WHERE committed AND weights IS NOT NULL GROUP BY committed_at),
+m AS (SELECT * FROM model_versions WHERE committed AND weights IS NOT NULL),
+j AS (SELECT c.*, inst.seq AS model_seq FROM c ASOF LEFT JOIN inst ON c.received_at >= inst.committed_at),
+p AS (SELECT j.*, len(j.violations) = 0 AS ok, m.intercept +
+        list_sum(list_transform(range(1, 11), lambda i: m.weights[i] *
+          CASE WHEN m.means IS NULL OR m.scales IS NULL
+               THEN [engine_size, cylinders, fuel_city, fuel_hwy, fuel_comb,
+                     (fuel_type = 'D')::DOUBLE, (fuel_type = 'E')::DOUBLE, (fuel_type = 'N')::DOUBLE,
+                     (fuel_type = 'X')::DOUBLE, (fuel_type = 'Z')::DOUBLE][i]
+               ELSE ([engine_size, cylinders, fuel_city, fuel_hwy, fuel_comb,
+                     (fuel_type = 'D')::DOUBLE, (fuel_type = 'E')::DOUBLE, (fuel_type = 'N')::DOUBLE,
+                     (fuel_type = 'X')::DOUBLE, (fuel_type = 'Z')::DOUBLE][i] - m.means[i]) / m.scales[i] END))
+        AS raw_prediction
+      FROM j LEFT JOIN m ON m.seq = j.model_seq)
+SELECT request_id, model_seq, ok AS valid,
+       CASE WHEN ok AND model_seq IS NOT NULL THEN raw_prediction END AS prediction,
+       CASE WHEN ok AND model_seq IS NOT NULL THEN printf('%.2f g/km', raw_prediction) END AS prediction_text
+FROM p
+"""

@@ -515,3 +515,12 @@ WITH r AS (
   FROM vehicle_rows)
 SELECT row_id, CASE WHEN len(reasons) = 0 THEN 'clean' ELSE 'quarantined' END AS status, reasons FROM r
 """
+
+TRAINING_EXAMPLES_SQL = f"""
+SELECT row_id,
+       [Engine_Size, Cylinders, Fuel_Consumption_City, Fuel_Consumption_Hwy, Fuel_Consumption_Comb,
+        CAST(Fuel_Type_D AS DOUBLE), CAST(Fuel_Type_E AS DOUBLE), CAST(Fuel_Type_N AS DOUBLE),
+        CAST(Fuel_Type_X AS DOUBLE), CAST(Fuel_Type_Z AS DOUBLE)] AS features,
+       CO2_Emissions AS label
+FROM vehicle_rows WHERE {_FINITE_ROW}
+"""

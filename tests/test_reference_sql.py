@@ -21,6 +21,11 @@ CASES = [
     (vehicles.error_by_vehicle_model, vehicles.ERROR_BY_MODEL_KEY_SQL),
     (vehicles.version_comparison, vehicles.COMPARE_VERSIONS_SQL),
     (vehicles.vehicle_validation, vehicles.VALIDATE_VEHICLES_SQL),
+    (vehicles.training_examples, vehicles.TRAINING_EXAMPLES_SQL),
+    (registry.model_weights_long, registry.WEIGHTS_LONG_SQL),
+    (registry.model_as_of, registry.MODELS_AS_OF_NOW_SQL),
+    (requests.request_features, requests.ENCODE_REQUESTS_SQL),
+    (requests.score_requests_as_of, requests.SCORE_AS_OF_SQL),
     (registry.latest_model, registry.LATEST_PER_RUN_SQL),
     (registry.model_registry_merge, registry.REGISTRY_SQL),
     (registry.learning_curve, registry.CURVE_OF_RUNS_SQL),
