@@ -39,6 +39,7 @@ def add_positions(
     group: Sequence[str] = (),
     counters: Mapping[str, Column | None] | None = None,
     bucket_rows: int = 250_000,
+    stats: tuple[int, int, int] | None = None,
 ) -> DataFrame:
     """Add exclusive running counts in the order ``group..., order...``.
 
@@ -46,11 +47,15 @@ def add_positions(
     along ``order`` within each group.  ``counters`` maps an output name to a
     0/1 column (``None`` counts every row); each output is the number of
     counted rows strictly before the row, so with ``None`` it is the row's
-    0-based position.
+    0-based position.  ``stats`` (row count and key bounds), when already
+    known, saves a pass over the input; bounds only need to contain the keys.
     """
     counters = dict(counters or {"position": None})
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(key).alias("lo"), F.max(key).alias("hi")).first()
-    n, lo, hi = stats["n"], stats["lo"], stats["hi"]
+    if stats is None:
+        row = df.agg(F.count(F.lit(1)).alias("n"), F.min(key).alias("lo"), F.max(key).alias("hi")).first()
+        n, lo, hi = row["n"], row["lo"], row["hi"]
+    else:
+        n, lo, hi = stats
     if n == 0 or lo is None:
         out = df
         for name in counters:
