@@ -6,6 +6,7 @@ import hashlib
 import tempfile
 
 import numpy as np
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -120,3 +121,45 @@ def test_registry_merge_is_idempotent(spark, sf001):
     part = registry.merge_into_registry(versions.filter(F.col("seq") % 2 == 0), folder).collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, again)) == sorted(map(tuple, part))
     assert len(registry._snapshots(folder)) == 1
+
+
+def test_full_fit_matches_plain_passes(spark):
+    import hashlib as _h
+
+    from tailpipe.operators.sgd import Settings
+
+    rng = np.random.default_rng(11)
+    n = 430
+    # Made-up vehicle rows, all trainable.
+    x = np.column_stack([rng.uniform(1, 6, n), rng.choice([4.0, 6.0, 8.0], n), rng.uniform(5, 20, (n, 3))])
+    fuel = rng.integers(0, 5, n)
+    y = 20 * x[:, 0] + 10 * x[:, 4] + 5 * fuel + rng.normal(0, 3, n)
+    rows = [
+        (i, f"VM-{i % 7}", *map(float, x[i]), float(y[i]), *[bool(fuel[i] == j) for j in range(5)]) for i in range(n)
+    ]
+    schema = "row_id long, model_key string, " + ", ".join(
+        f"{c} double" for c in ["Engine_Size", "Cylinders", "Fuel_Consumption_City", "Fuel_Consumption_Hwy", "Fuel_Consumption_Comb", "CO2_Emissions"]
+    ) + ", " + ", ".join(f"Fuel_Type_{c} boolean" for c in "DENXZ")
+    vehicles = spark.createDataFrame(rows, schema)
+    s = Settings(0.001, 0.25, 1e-4)
+    got = training.fit_from_zero(vehicles, settings=s, max_iter=9, tol=1e-3, first_group=2, max_group=4).orderBy("epoch").collect()
+
+    feats = np.column_stack([x, np.eye(5)[fuel]])
+    w, b, t = np.zeros(10), 0.0, 1
+    want = []
+    for e in range(9):
+        order = sorted(range(n), key=lambda i: (_h.md5(f"42:{e}:{i}".encode()).hexdigest(), i))
+        summed = 0.0
+        for i in order:
+            eta = s.eta0 / t**s.power_t
+            g = w @ feats[i] + b - y[i]
+            summed += 0.5 * g * g
+            w = (1 - eta * s.alpha) * w - eta * g * feats[i]
+            b -= eta * g
+            t += 1
+        want.append((np.append(w, b), t, summed / n))
+    assert len(got) == 9
+    for r, (theta, tt, loss) in zip(got, want):
+        assert r.t == tt
+        assert np.allclose(list(r.weights) + [r.intercept], theta, rtol=1e-8, atol=1e-10)
+        assert r.loss == pytest.approx(loss, rel=1e-8)
