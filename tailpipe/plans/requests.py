@@ -104,7 +104,7 @@ def _model_table(versions: DataFrame) -> DataFrame:
     return F.broadcast(models) if n <= MAX_BROADCAST_VERSIONS else models
 
 
-def _scored(joined: DataFrame, model_required: bool = True) -> DataFrame:
+def _scored(joined: DataFrame, model_required: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     has_model = F.col("m_seq").isNotNull()
     valid = F.col("valid") & has_model if model_required else F.col("valid")
     pred = predict_from_arrays(
@@ -115,14 +115,16 @@ def _scored(joined: DataFrame, model_required: bool = True) -> DataFrame:
         F.col("m_seq").alias("model_seq"),
         valid.alias("valid"),
         F.when(F.col("valid") & has_model, pred).alias("prediction"),
+        *keep,
     ).withColumn("prediction_text", F.concat(format_fixed(F.col("prediction"), 2), F.lit(" g/km")))
 
 
-def score(requests: DataFrame, versions: DataFrame) -> DataFrame:
+def score(requests: DataFrame, versions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Score requests with their pinned version, else the latest usable version.
 
     A pinned version that is missing, uncommitted or without weights leaves
-    the request invalid with a null model_seq.
+    the request invalid with a null model_seq.  ``keep`` names request
+    columns (after defaults) to carry through.
     """
     latest = usable_versions(versions).agg(F.max("seq").alias("latest_seq")).first()["latest_seq"]
     checked = checked_requests(requests).select(
@@ -135,7 +137,7 @@ def score(requests: DataFrame, versions: DataFrame) -> DataFrame:
     )
     models = _model_table(versions)
     joined = checked.join(models, checked["want_seq"] == models["m_seq"], "left")
-    return _scored(joined)
+    return _scored(joined, keep=keep)
 
 
 def score_and_write(requests: DataFrame, versions: DataFrame, out_dir: str) -> DataFrame:
@@ -194,10 +196,8 @@ def summarise_daily(requests: DataFrame, versions: DataFrame) -> DataFrame:
 
     Invalid requests of a day form one group with a null fuel type.
     """
-    scored = score(requests, versions)
-    meta = checked_requests(requests).select("request_id", "received_at", "fuel_type")
-    joined = scored.join(meta, "request_id")
-    return joined.groupBy(
+    scored = score(requests, versions, keep=("received_at", "fuel_type"))
+    return scored.groupBy(
         F.to_date("received_at").alias("day"),
         F.when(F.col("valid"), F.col("fuel_type")).alias("fuel_type"),
     ).agg(
@@ -213,12 +213,22 @@ def prediction_summary_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_violations_daily(requests: DataFrame) -> DataFrame:
+    """Per UTC day and broken rule: requests breaking it, next to all requests of that day.
+
+    One aggregation over the requests: each rule is a conditional count, and
+    the per-day row is unpivoted afterwards.
+    """
     checked = checked_requests(requests).select(F.to_date("received_at").alias("day"), "violations")
-    per_rule = checked.select("day", F.explode("violations").alias("rule")).groupBy("day", "rule").agg(
-        F.count(F.lit(1)).alias("requests")
+    per_day = checked.groupBy("day").agg(
+        F.count(F.lit(1)).alias("day_requests"),
+        *[F.count_if(F.array_contains("violations", rule)).alias(f"r_{rule}") for rule in REQUEST_INPUTS],
+    )
+    rules = F.array(*[F.struct(F.lit(rule).alias("rule"), F.col(f"r_{rule}").alias("requests")) for rule in REQUEST_INPUTS])
+    return (
+        per_day.select("day", "day_requests", F.explode(rules).alias("r"))
+        .select("day", "r.rule", "r.requests", "day_requests")
+        .filter(F.col("requests") > 0)
     )
-    per_day = checked.groupBy("day").agg(F.count(F.lit(1)).alias("day_requests"))
-    return per_rule.join(per_day, "day")
 
 
 def request_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
