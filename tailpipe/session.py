@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
@@ -78,8 +79,9 @@ def ship_package(spark: SparkSession) -> None:
 
     Steps that run Python inside tasks (``applyInPandas``, ``mapInPandas``)
     pickle functions by reference to their module, so the package is zipped
-    on the driver and added with ``addPyFile``, which Spark copies to every
-    executor -- the same as ``--py-files`` at submit time.
+    in memory, written to the shared checkpoint folder and added with
+    ``addPyFile``, which Spark copies to every executor -- the same as
+    ``--py-files`` at submit time.
     """
     sc = spark.sparkContext
     key = sc.applicationId
@@ -88,9 +90,8 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
 
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    out_dir = tempfile.mkdtemp(prefix="tailpipe-pyfiles-")
-    archive = os.path.join(out_dir, "tailpipe.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _dirs, files in os.walk(pkg_dir):
             if "__pycache__" in root:
                 continue
@@ -98,5 +99,11 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    # The archive goes to the shared folder, from where Spark copies it to executors.
+    archive = job_folder(spark, "pyfiles") + "/tailpipe.zip"
+    from tailpipe.sources.files import FileStore
+
+    out = FileStore(spark)
+    out.write_bytes(archive, buffer.getvalue())
     sc.addPyFile(archive)
     _SHIPPED.add(key)

@@ -34,6 +34,11 @@ class FileStore:
         out.write(bytearray(text.encode("utf-8")))
         out.close()
 
+    def write_bytes(self, path: str, data: bytes) -> None:
+        out = self._fs(path).create(self._path(path), False)
+        out.write(bytearray(data))
+        out.close()
+
     def read_text(self, path: str) -> str:
         stream = self._fs(path).open(self._path(path))
         try:

@@ -155,22 +155,31 @@ class OnlineTrainer:
 
     def _train(self, units: DataFrame, state: dict, epoch_id: int, final: bool) -> None:
         done = int(state["units_done"])
-        numbered = add_positions(units, key=self.key, order=self.order, group=self.group, counters={"_rank": None})
-        numbered = numbered.withColumn("_unit", F.col("_rank") + F.lit(done)).withColumn(
-            "batch", F.floor(F.col("_unit") / F.lit(self.k)).cast("long")
-        )
-        n_units = units.count()
+        stats = units.agg(F.count(F.lit(1)).alias("n"), F.min(self.key).alias("lo"), F.max(self.key).alias("hi")).first()
+        n_units = int(stats["n"])
+        numbered = units
+        if n_units:
+            numbered = add_positions(
+                units, key=self.key, order=self.order, group=self.group, counters={"_rank": None},
+                stats=(n_units, int(stats["lo"]), int(stats["hi"])),
+            )
+        numbered = numbered.withColumn("_unit", F.col("_rank") + F.lit(done)) if n_units else numbered.withColumn("_unit", F.lit(None).cast("long"))
+        numbered = numbered.withColumn("batch", F.floor(F.col("_unit") / F.lit(self.k)).cast("long"))
         last_unit = done + n_units
         complete_through = last_unit if final else (last_unit // self.k) * self.k
         ready = numbered.filter(F.col("_unit") < F.lit(complete_through))
         held = numbered.filter(F.col("_unit") >= F.lit(complete_through)).select(*self.unit_columns)
 
         records = self.decode(ready).withColumn("trained", fx.trainable())
+        # Records are numbered by (unit, pos); the bounds of that key are known
+        # from the unit range, so no pass is spent measuring them.
+        span = (max(n_units, 1) * 256, done << 20, (last_unit + 1) << 20)
         ordered = add_positions(
             records.withColumn("_rkey", F.col("_unit") * F.lit(1 << 20) + F.col("pos")),
             key="_rkey",
             order=["_unit", "pos"],
             counters={"tau": F.col("trained")},
+            stats=span,
         )
         rows = ordered.select(
             "batch",
@@ -180,7 +189,6 @@ class OnlineTrainer:
             F.col(LABEL).alias("y"),
         )
         start = StartModel(tuple(state["weights"]), float(state["intercept"]), int(state["t"]))
-        has_rows = rows.limit(1).count() > 0
         attempt = uuid.uuid4().hex
         commit_dir = f"{self.commits}/commit={len(self._committed()):012d}"
         folder = f"{commit_dir}/attempt={attempt}"
@@ -188,11 +196,13 @@ class OnlineTrainer:
         new_state["epoch"] = int(epoch_id)
         new_state["units_done"] = int(complete_through)
         new_state["next_batch"] = int(complete_through // self.k) if not final else int(-(-complete_through // self.k))
-        if has_rows:
+        if complete_through > done:
             result = train_batches(rows, X_COLS, "y", start, self.settings)
-            seqd = add_positions(result, key="batch", order=["batch"], counters={"_i": None})
-            versions = seqd.select(
-                (F.col("_i") + F.lit(int(state["next_seq"]))).alias("seq"),
+            # Versions are numbered from the run's next seq by batch id:
+            # increasing in commit order, unique, with gaps at empty batches.
+            first_batch = int(state["next_batch"])
+            versions = result.select(
+                (F.col("batch") - F.lit(first_batch) + F.lit(int(state["next_seq"]))).alias("seq"),
                 F.lit(self.run_id).alias("run_id"),
                 "batch",
                 F.array(*[F.lit(c) for c in FEATURES]).alias("feature_names"),
@@ -214,10 +224,10 @@ class OnlineTrainer:
             versions.write.parquet(f"{folder}/versions")
             written = self.spark.read.parquet(f"{folder}/versions")
             last = written.orderBy(F.col("seq").desc()).limit(1).collect()
+            new_state["next_seq"] = int(state["next_seq"]) + (new_state["next_batch"] - first_batch)
             if last:
                 top = last[0]
                 new_state.update(
-                    next_seq=int(top["seq"]) + 1,
                     t=int(top["t"]),
                     weights=[float(w) for w in top["weights"]],
                     intercept=float(top["intercept"]),
