@@ -218,7 +218,7 @@ def record_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_landed_files(lines: DataFrame) -> DataFrame:
     """Per landed file: lines, distinct lines, empty and undecodable lines, records, landings."""
-    blank = F.col("line").rlike("^[ \\t]*$")
+    blank = F.col("line").rlike("\\A[ \\t]*\\z")
     records = decode_text("line")
     staged = lines.select(
         "file_name",

@@ -62,3 +62,13 @@ def test_relay_skips_only_empty_lines(spark):
     out = messages.relay_lines(lines).collect()
     assert sorted(r.line_no for r in out) == [1, 3, 4, 4]
     assert {r.key for r in out} == {"latest_data"} and {r.topic for r in out} == {"streaming_data"}
+
+
+def test_landed_audit_blank_lines_are_spaces_and_tabs_only(spark):
+    # Made-up landed lines: a carriage return alone is not blank, it is undecodable.
+    lines = spark.createDataFrame(
+        [("f", 1, "", None), ("f", 2, " \t ", None), ("f", 3, "\r", None), ("f", 4, "[]", None), ("f", 5, '[{"Engine_Size": 1}]', None)],
+        "file_name string, line_no long, line string, landed_at timestamp",
+    )
+    r = messages.audit_landed_files(lines).first()
+    assert (r.lines, r.empty_lines, r.undecodable_lines, r.records, r.landings) == (5, 2, 1, 1, 1)
