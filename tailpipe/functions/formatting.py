@@ -2,9 +2,10 @@
 
 ``format_number`` rounds the shortest decimal form of a double, which can
 disagree with the exact value on ties (5e-05 is slightly above 0.00005 in
-binary, so it rounds up to 0.0001).  Here the double is split exactly into
-an integer mantissa and a power of two, and the rounding is decided with
-decimal integer arithmetic, all in native expressions.
+binary, so it rounds up to 0.0001).  Values clear of a tie are rounded from
+the double product directly; near ties the double is split exactly into an
+integer mantissa and a power of two, and the rounding is decided with
+decimal integer arithmetic.  All of it is native expressions.
 """
 
 from __future__ import annotations
@@ -48,8 +49,19 @@ def format_fixed(x: Column | str, decimals: int) -> Column:
         .when((twice == q) & (r % 2 == 1), r + 1)
         .otherwise(r)
     )
+    # Fast path: below 2^40 the double product r = a * 10^d is within 2^-13
+    # of the exact one, so unless its fraction is within 2^-12 of one half,
+    # floor(r + 0.5) is the exactly rounded result.  Near-ties and large
+    # values take the exact decimal path above.
+    r_approx = a * F.lit(float(scale))
+    frac = r_approx - F.floor(r_approx)
+    fast = (r_approx < F.lit(float(2**40))) & (F.abs(frac - F.lit(0.5)) > F.lit(2.0**-12))
     # Below half a unit of the last place the result is zero.
-    units = F.when(a < F.lit(0.5 / scale), F.lit(0).cast("long")).otherwise(rounded)
+    units = (
+        F.when(a < F.lit(0.5 / scale), F.lit(0).cast("long"))
+        .when(fast, F.floor(r_approx + F.lit(0.5)).cast("long"))
+        .otherwise(rounded)
+    )
     if d > 0:
         digits = F.concat(
             F.call_function("div", units, F.lit(scale).cast("long")).cast("string"),

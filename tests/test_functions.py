@@ -86,3 +86,15 @@ def test_exclusion_classes_first_match(spark):
         assert r.got == r.want
     reasons = [r["all"] for r in df.select(fx.exclusion_reasons().alias("all")).collect()]
     assert reasons[3] == ["nonfinite_feature", "null_label"]
+
+
+def test_format_fixed_on_decimal_ties(spark):
+    # Shortest decimal forms that end in 5 just past the last kept place, where
+    # the exact binary value decides the rounding direction.
+    values = [i / 1000 for i in range(-20000, 20000) if i % 10 == 5]
+    values += [i / 100000 for i in range(-20000, 20000) if i % 10 == 5]
+    values += [i / 1000 + 1e9 for i in range(0, 2000) if i % 10 == 5]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    for r in df.select("x", format_fixed("x", 2).alias("a"), format_fixed("x", 4).alias("b")).collect():
+        assert r.a == f"{r.x:.2f}", r.x
+        assert r.b == f"{r.x:.4f}", r.x
