@@ -18,7 +18,7 @@ from tailpipe.schema import FEATURES, FLAG_FEATURES, LABEL, MESSAGE_SIZE, NUMERI
 from tailpipe.session import job_folder, ship_package
 from tailpipe.sources import tables
 
-# Weights and intercept of the fixed reference model used to measure the
+# Weights and intercept of the fixed yardstick model used to measure the
 # minimum learning-curve slice, in feature order.
 FIXED_WEIGHTS = [1.0, 0.5, 6.0, 5.0, 10.0, 50.0, -65.0, -35.0, 10.0, 10.0]
 FIXED_INTERCEPT = 5.0
