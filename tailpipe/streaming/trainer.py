@@ -81,6 +81,9 @@ class OnlineTrainer:
         self.settings = settings
         self.fs = FileStore(spark)
         self.run_id = self._run_id()
+        # Last committed (commit number, attempt folder, state), kept after
+        # each commit so a running stream does not list its commits again.
+        self._last: tuple[int, str, dict] | None = None
 
     # ------------------------------------------------------------ storage
 
@@ -114,12 +117,15 @@ class OnlineTrainer:
         return out
 
     def _state(self):
-        committed = self._committed()
-        if not committed:
-            d = len(FEATURES)
-            return None, {"units_done": 0, "next_batch": 0, "next_seq": 0, "t": 1, "weights": [0.0] * d, "intercept": 0.0, "epoch": -1}
-        epoch, folder = committed[-1]
-        row = self.spark.read.parquet(f"{folder}/progress").first().asDict()
+        if self._last is None:
+            committed = self._committed()
+            if not committed:
+                d = len(FEATURES)
+                return None, {"units_done": 0, "next_batch": 0, "next_seq": 0, "t": 1, "weights": [0.0] * d, "intercept": 0.0, "epoch": -1}
+            number, folder = committed[-1]
+            row = self.spark.read.parquet(f"{folder}/progress").first().asDict()
+            self._last = (number, folder, row)
+        _, folder, row = self._last
         pending_path = f"{folder}/pending"
         pending = self.spark.read.parquet(pending_path) if self.fs.exists(f"{pending_path}/_SUCCESS") else None
         return pending, row
@@ -190,7 +196,8 @@ class OnlineTrainer:
         )
         start = StartModel(tuple(state["weights"]), float(state["intercept"]), int(state["t"]))
         attempt = uuid.uuid4().hex
-        commit_dir = f"{self.commits}/commit={len(self._committed()):012d}"
+        number = self._last[0] + 1 if self._last is not None else len(self._committed())
+        commit_dir = f"{self.commits}/commit={number:012d}"
         folder = f"{commit_dir}/attempt={attempt}"
         new_state = dict(state)
         new_state["epoch"] = int(epoch_id)
@@ -237,6 +244,7 @@ class OnlineTrainer:
         progress = self.spark.createDataFrame([tuple(new_state[f.name] for f in PROGRESS_SCHEMA.fields)], PROGRESS_SCHEMA)
         progress.coalesce(1).write.parquet(f"{folder}/progress")
         self.fs.touch(f"{commit_dir}/_COMMITTED_{attempt}")
+        self._last = (number, folder, dict(new_state))
 
 
 def message_units(messages: DataFrame) -> DataFrame:
