@@ -156,7 +156,8 @@ def score_as_of(requests: DataFrame, versions: DataFrame) -> DataFrame:
     Live means the greatest committed_at at or before received_at, ties to the
     highest seq.  The distinct commit instants (model-sized) become bucket
     boundaries, so each request finds its version by a binary search in the
-    JVM and a join on the bucket index, with no range join.
+    JVM and an equi-join on the bucket index, with no range join; the
+    version table is broadcast only up to ``MAX_BROADCAST_VERSIONS`` rows.
     """
     usable = usable_versions(versions)
     per_instant = (
@@ -166,8 +167,6 @@ def score_as_of(requests: DataFrame, versions: DataFrame) -> DataFrame:
         .select(F.unix_micros("committed_at").alias("at_us"), "seq")
         .collect()
     )
-    if len(per_instant) > MAX_BROADCAST_VERSIONS:
-        raise ValueError("too many distinct commit instants to search in memory")
     checked = checked_requests(requests).select(
         "request_id",
         "valid",
@@ -182,7 +181,9 @@ def score_as_of(requests: DataFrame, versions: DataFrame) -> DataFrame:
     spark = requests.sparkSession
     index = spark.createDataFrame([(i + 1, r["seq"]) for i, r in enumerate(per_instant)], "bucket int, want_seq long")
     models = usable.select(*[F.col(c).alias(f"m_{c}") for c in MODEL_COLUMNS])
-    live = F.broadcast(index.join(models, index["want_seq"] == models["m_seq"]).drop("want_seq"))
+    live = index.join(models, index["want_seq"] == models["m_seq"]).drop("want_seq")
+    if len(per_instant) <= MAX_BROADCAST_VERSIONS:
+        live = F.broadcast(live)
     joined = bucketed.join(live, bucketed["_bucket"].cast("int") == live["bucket"], "left")
     return _scored(joined, model_required=False)
 

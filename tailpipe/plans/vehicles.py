@@ -295,19 +295,29 @@ MAX_VERSIONS_INLINE = 20_000
 
 
 def compare_versions(vehicles: DataFrame, versions: DataFrame) -> DataFrame:
-    """RMSE and MAE of every usable version over all trainable rows, in one scan.
+    """RMSE and MAE of every usable version over all trainable rows.
 
-    The usable versions (model-sized rows, count checked against
-    ``MAX_VERSIONS_INLINE``) form a weight matrix shipped with the task; each
-    partition scores its rows against all versions with one matrix product
-    and emits only per-version partial sums, which a small aggregation
-    combines.
+    Usable versions (model-sized rows) are taken in chunks of at most
+    ``MAX_VERSIONS_INLINE``; each chunk's weight matrix is shipped with the
+    task, every partition scores its rows against all versions of the chunk
+    with one matrix product and emits only per-version partial sums, and a
+    small aggregation combines them.  One scan per chunk.
     """
     usable = usable_versions(versions).select("seq", "run_id", "batch", "weights", "intercept", "means", "scales")
-    n_versions = usable.count()
-    if n_versions > MAX_VERSIONS_INLINE:
-        raise ValueError(f"{n_versions} versions exceed the inline limit of {MAX_VERSIONS_INLINE}")
-    meta = usable.collect()
+    metas = usable.orderBy("seq").collect()
+    parts = [
+        _compare_chunk(vehicles, metas[i : i + MAX_VERSIONS_INLINE])
+        for i in range(0, max(len(metas), 1), MAX_VERSIONS_INLINE)
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _compare_chunk(vehicles: DataFrame, meta: list) -> DataFrame:
+    spark = vehicles.sparkSession
+    ship_package(spark)
     d = len(FEATURES)
     weights = np.zeros((len(meta), d))
     intercepts = np.zeros(len(meta))
@@ -321,8 +331,6 @@ def compare_versions(vehicles: DataFrame, versions: DataFrame) -> DataFrame:
         if r["means"] is not None and r["scales"] is not None:
             means[i] = r["means"]
             scales[i] = r["scales"]
-    spark = vehicles.sparkSession
-    ship_package(spark)
 
     rows = vehicles.filter(fx.trainable()).select(
         *[c.alias(f"x{i}") for i, c in enumerate(_feature_values())], F.col(LABEL).alias("y")
