@@ -138,3 +138,39 @@ def test_landing_survives_restart(spark, small_feed):
     assert expected.exceptAll(landed).count() == 0
     quarantine = spark.read.parquet(f"{out}/quarantine")
     assert quarantine.count() == find_malformed(small_feed).count()
+
+
+def test_line_training_matches_plain_loop_with_copies(spark, data_root):
+    from tailpipe.streaming.jobs import stream_train_lines
+    from tests.test_decode_bruteforce import decode
+
+    odd = os.path.join(data_root, "odd")
+    lines = sorted(
+        ((r.file_name, r.line_no, r.line) for r in tables.feed_lines(spark, odd).collect() if len(r.line) > 0),
+        key=lambda r: (r[0], r[1]),
+    )
+    w, b, t = np.zeros(10), 0.0, 1
+    want = {}
+    for idx, (_, _, text) in enumerate(lines):
+        xs = []
+        for _, row in decode(text) or []:
+            x, y = row[:5] + row[6:], row[5]
+            if None in x or y is None:
+                continue
+            x = np.array([float(v) for v in x])
+            if np.isfinite(x).all() and np.isfinite(y):
+                xs.append((x, y))
+        if not xs:
+            continue
+        for x, y in xs:
+            eta = 0.01 / t**0.25
+            g = w @ x + b - y
+            w = (1 - eta * 1e-4) * w - eta * g * x
+            b -= eta * g
+            t += 1
+        want[idx] = (np.append(w, b), t, len(xs))
+    got = {r.batch: r for r in stream_train_lines(spark, odd).collect()}
+    assert sorted(got) == sorted(want)
+    for idx, (theta, tt, n) in want.items():
+        assert (got[idx].t, got[idx].n) == (tt, n)
+        assert np.allclose(list(got[idx].weights) + [got[idx].intercept], theta, rtol=1e-8, atol=1e-8)
