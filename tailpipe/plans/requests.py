@@ -267,7 +267,7 @@ FROM ({_DEFAULTED_SQL})
 VALIDATE_SQL = f"SELECT request_id, violations, len(violations) = 0 AS valid FROM ({_CHECKED_SQL})"
 
 VIOLATIONS_DAILY_SQL = f"""
-WITH c AS (SELECT CAST(received_at AS DATE) AS day, violations FROM ({_CHECKED_SQL})),
+WITH c AS (SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, violations FROM ({_CHECKED_SQL})),
 d AS (SELECT day, count(*) AS day_requests FROM c GROUP BY day)
 SELECT r.day, r.rule, count(*) AS requests, any_value(d.day_requests) AS day_requests
 FROM (SELECT day, unnest(violations) AS rule FROM c) r JOIN d ON r.day = d.day
@@ -302,7 +302,7 @@ FROM ({_SCORED_SQL})
 """
 
 SUMMARISE_DAILY_SQL = f"""
-SELECT CAST(received_at AS DATE) AS day, CASE WHEN valid THEN fuel_type END AS fuel_type, count(*) AS requests,
+SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, CASE WHEN valid THEN fuel_type END AS fuel_type, count(*) AS requests,
        avg(prediction) AS mean_prediction, min(prediction) AS min_prediction, max(prediction) AS max_prediction
 FROM ({_SCORED_SQL}) GROUP BY ALL
 """
