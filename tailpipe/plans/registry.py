@@ -300,7 +300,7 @@ SELECT a.run_id, b.versions, b.first_batch, b.last_batch, b.rows_trained, b.rows
 FROM (SELECT run_id, count(*) FILTER (WHERE committed AND rn > 1) AS replays,
              count(*) FILTER (WHERE NOT committed) AS uncommitted FROM r GROUP BY run_id) a
 LEFT JOIN (SELECT run_id, count(*) AS versions, arg_min(batch, seq) AS first_batch, arg_max(batch, seq) AS last_batch,
-             sum(n) AS rows_trained, sum(n_excluded) AS rows_excluded, arg_min(rmse, seq) AS first_rmse,
+             CAST(sum(n) AS BIGINT) AS rows_trained, CAST(sum(n_excluded) AS BIGINT) AS rows_excluded, arg_min(rmse, seq) AS first_rmse,
              arg_max(rmse, seq) AS last_rmse, min(rmse) FILTER (WHERE NOT isnan(rmse)) AS best_rmse,
              arg_max(t, seq) AS final_t
            FROM k GROUP BY run_id) b ON a.run_id = b.run_id
