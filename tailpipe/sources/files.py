@@ -19,6 +19,9 @@ class FileStore:
     def exists(self, path: str) -> bool:
         return bool(self._fs(path).exists(self._path(path)))
 
+    def is_dir(self, path: str) -> bool:
+        return self.exists(path) and bool(self._fs(path).getFileStatus(self._path(path)).isDirectory())
+
     def list_names(self, path: str) -> list[str]:
         if not self.exists(path):
             return []

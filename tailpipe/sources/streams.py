@@ -21,10 +21,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    import os
+    from tailpipe.sources.files import FileStore
 
-    local = table_path(data_dir, name).removeprefix("file:")
-    if os.path.isdir(local):
+    if FileStore(spark).is_dir(table_path(data_dir, name)):
         return reader.parquet(table_path(data_dir, name))
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
