@@ -7,7 +7,6 @@ windows partitioned by run are small shuffles.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from tailpipe.functions.formatting import format_fixed
 from tailpipe.operators.models import first_per_run_batch, usable_versions
 from tailpipe.session import job_folder
+from tailpipe.sources.files import FileStore
 from tailpipe.sources import tables
 
 
@@ -38,20 +38,19 @@ REGISTRY_COLUMNS = [
 ]
 
 
-def _snapshots(registry_dir: str) -> list[str]:
-    local = registry_dir.removeprefix("file:")
-    if not os.path.isdir(local):
-        return []
-    names = sorted(
-        name for name in os.listdir(local)
-        if name.startswith("snapshot=") and os.path.exists(os.path.join(local, name, "_SUCCESS"))
-    )
-    return names
+def _snapshots(spark: SparkSession, registry_dir: str) -> list[str]:
+    """Complete snapshot folders (marked by ``_SUCCESS``), oldest first."""
+    fs = FileStore(spark)
+    return [
+        name
+        for name in fs.list_names(registry_dir)
+        if name.startswith("snapshot=") and fs.exists(f"{registry_dir}/{name}/_SUCCESS")
+    ]
 
 
 def read_registry(spark: SparkSession, registry_dir: str) -> DataFrame | None:
     """The newest complete registry snapshot, or None when nothing was merged yet."""
-    snaps = _snapshots(registry_dir)
+    snaps = _snapshots(spark, registry_dir)
     if not snaps:
         return None
     return spark.read.parquet(f"{registry_dir}/{snaps[-1]}")
@@ -76,7 +75,7 @@ def merge_into_registry(versions: DataFrame, registry_dir: str) -> DataFrame:
         merged = first_per_run_batch(current.select(*REGISTRY_COLUMNS).unionByName(incoming))
         changed = merged.select("run_id", "batch", "seq").exceptAll(current.select("run_id", "batch", "seq")).limit(1).count() > 0
     if changed:
-        n = len(_snapshots(registry_dir))
+        n = len(_snapshots(spark, registry_dir))
         merged.write.mode("errorifexists").parquet(f"{registry_dir}/snapshot={n:09d}")
     return read_registry(spark, registry_dir)
 

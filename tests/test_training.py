@@ -120,7 +120,7 @@ def test_registry_merge_is_idempotent(spark, sf001):
     again = registry.merge_into_registry(versions, folder).collect()
     part = registry.merge_into_registry(versions.filter(F.col("seq") % 2 == 0), folder).collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, again)) == sorted(map(tuple, part))
-    assert len(registry._snapshots(folder)) == 1
+    assert len(registry._snapshots(spark, folder)) == 1
 
 
 def test_full_fit_matches_plain_passes(spark):
