@@ -15,7 +15,8 @@ of the stream is handed to :meth:`OnlineTrainer.process` by ``foreachBatch``:
   visible.
 
 A replayed epoch that is already committed is skipped, so a restart neither
-loses nor retrains a batch, and readers only see committed versions.
+loses nor retrains a batch, and readers only see committed versions.  One
+query writes to a state folder at a time, as with any streaming checkpoint.
 """
 
 from __future__ import annotations

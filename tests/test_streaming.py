@@ -174,3 +174,17 @@ def test_line_training_matches_plain_loop_with_copies(spark, data_root):
     for idx, (theta, tt, n) in want.items():
         assert (got[idx].t, got[idx].n) == (tt, n)
         assert np.allclose(list(got[idx].weights) + [got[idx].intercept], theta, rtol=1e-8, atol=1e-8)
+
+
+def test_grouped_training_flushes_a_short_last_group(spark, small_feed):
+    folder = tempfile.mkdtemp(prefix="tailpipe-odd-count-")
+    schema = small_feed.schema
+    seven = small_feed.orderBy("topic", "partition", "offset").limit(7).collect()
+    drop_file(spark, folder, seven[:3], schema, 0)
+    drop_file(spark, folder, seven[3:], schema, 1)
+    state = tempfile.mkdtemp()
+    pairs = train_from_messages(spark, stream_folder(spark, folder, schema, 1), state, 2).orderBy("batch").collect()
+    single = train_from_messages(spark, stream_folder(spark, folder, schema), tempfile.mkdtemp(), 1).orderBy("batch").collect()
+    assert max(r.batch for r in pairs) == 3
+    assert single[-1].t == pairs[-1].t
+    assert np.allclose(single[-1].weights, pairs[-1].weights, rtol=1e-9)
