@@ -83,13 +83,29 @@ def fuel_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_duplicates(vehicles: DataFrame) -> DataFrame:
     """Groups of rows equal in model_key and all eleven fields (null = null, NaN = NaN).
 
-    Grouping keys treat null as equal to null and normalise NaN, which is
-    exactly the equality wanted.  The count and list are built with partial
-    aggregation, so a hot group is pre-aggregated in every task before the
-    shuffle.
+    A 64-bit hash of the key first finds the candidate rows: a count per
+    hash (partial aggregation over one column) keeps hashes seen twice, and
+    a semi-join keeps only their rows, which adaptive execution broadcasts
+    when small.  Collisions only add candidates.  The exact grouping then
+    runs on the candidates alone; its keys treat null as equal to null and
+    normalise NaN, which is exactly the equality wanted.
     """
+    keys = ["model_key", *RECORD_FIELDS]
+    # Doubles are normalised before hashing as the grouping compares them:
+    # every NaN alike (kept apart from null by a flag) and -0.0 as 0.0.
+    doubles = NUMERIC_FEATURES + [LABEL]
+    hashed = vehicles.select(
+        "row_id",
+        *keys,
+        F.xxhash64(
+            *[F.when(~F.isnan(c), F.col(c) + F.lit(0.0)) if c in doubles else F.col(c) for c in keys],
+            *[F.isnan(c) for c in doubles],
+        ).alias("_h"),
+    )
+    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_c")).filter(F.col("_c") >= 2).select("_h")
+    candidates = hashed.join(repeated, "_h", "left_semi")
     return (
-        vehicles.groupBy("model_key", *RECORD_FIELDS)
+        candidates.groupBy(*keys)
         .agg(
             F.min("row_id").alias("first_row_id"),
             F.count(F.lit(1)).alias("copies"),

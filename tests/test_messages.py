@@ -72,3 +72,21 @@ def test_landed_audit_blank_lines_are_spaces_and_tabs_only(spark):
     )
     r = messages.audit_landed_files(lines).first()
     assert (r.lines, r.empty_lines, r.undecodable_lines, r.records, r.landings) == (5, 2, 1, 1, 1)
+
+
+def test_duplicates_treat_nan_and_signed_zero_as_equal(spark):
+    from tailpipe.plans.vehicles import find_duplicates
+
+    # Made-up vehicle rows: NaN twice, 0.0 and -0.0, and a null next to a NaN.
+    nan = float("nan")
+    base = ["VM-1", 2.0, 4.0, nan, 7.0, 6.0, 200.0, True, False, False, False, False]
+    rows = [
+        (1, *base),
+        (2, *base),
+        (3, "VM-2", 0.0, 4.0, 1.0, 1.0, 1.0, 1.0, True, False, False, False, False),
+        (4, "VM-2", -0.0, 4.0, 1.0, 1.0, 1.0, 1.0, True, False, False, False, False),
+        (5, "VM-1", 2.0, 4.0, None, 7.0, 6.0, 200.0, True, False, False, False, False),
+    ]
+    schema = "row_id long, model_key string, " + ", ".join(f"{c} double" for c in ["Engine_Size", "Cylinders", "Fuel_Consumption_City", "Fuel_Consumption_Hwy", "Fuel_Consumption_Comb", "CO2_Emissions"]) + ", " + ", ".join(f"Fuel_Type_{c} boolean" for c in "DENXZ")
+    got = sorted((r.first_row_id, r.copies, list(r.row_ids)) for r in find_duplicates(spark.createDataFrame(rows, schema)).collect())
+    assert got == [(1, 2, [1, 2]), (3, 2, [3, 4])]
