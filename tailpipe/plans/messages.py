@@ -18,6 +18,7 @@ from tailpipe.schema import (
 )
 from tailpipe.session import job_folder
 from tailpipe.sources import tables
+from tailpipe.sources.tables import spread
 
 POSITION = ["topic", "partition", "offset"]
 
@@ -38,7 +39,7 @@ def explode_records(df: DataFrame, keep: list[str], records: Column) -> DataFram
 
 def decode_message_records(messages: DataFrame) -> DataFrame:
     """Records of broker messages: (topic, partition, offset, pos, eleven fields)."""
-    return explode_records(messages, POSITION, decode_bytes("value"))
+    return explode_records(spread(messages), POSITION, decode_bytes("value"))
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_line_records(lines: DataFrame) -> DataFrame:
     """Records of landed lines: (file_name, line_no, pos, eleven fields); copies stay."""
-    return explode_records(lines, ["file_name", "line_no"], decode_text("line"))
+    return explode_records(spread(lines), ["file_name", "line_no"], decode_text("line"))
 
 
 def decode_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def decode_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def sizes_of_messages(messages: DataFrame) -> DataFrame:
     """Elements per message (null elements counted), null when undecodable."""
     records = decode_bytes("value")
-    return messages.select(
+    return spread(messages).select(
         *POSITION,
         F.col("key").cast("string").alias("key"),
         record_count(records).alias("n_records"),
@@ -80,7 +81,7 @@ def malformed_reason(value: Column, records: Column) -> Column:
 def find_malformed(messages: DataFrame) -> DataFrame:
     """Messages with no usable record array and the reason."""
     reason = malformed_reason(F.col("value"), decode_bytes("value"))
-    return messages.select(
+    return spread(messages).select(
         *POSITION,
         F.col("key").cast("string").alias("key"),
         reason.alias("reason"),
@@ -134,7 +135,7 @@ def key_skew(messages: DataFrame) -> DataFrame:
     Grouping by the raw key bytes keeps keys exact; all aggregates are
     partial, so a hot key is pre-aggregated in each task.
     """
-    per_key = messages.groupBy("key").agg(
+    per_key = spread(messages).groupBy("key").agg(
         F.count(F.lit(1)).alias("messages"),
         F.coalesce(F.sum(object_count(decode_bytes("value"))), F.lit(0)).cast("long").alias("records"),
         F.count_distinct("partition").alias("partitions"),
@@ -220,7 +221,7 @@ def audit_landed_files(lines: DataFrame) -> DataFrame:
     """Per landed file: lines, distinct lines, empty and undecodable lines, records, landings."""
     blank = F.col("line").rlike("\\A[ \\t]*\\z")
     records = decode_text("line")
-    staged = lines.select(
+    staged = spread(lines).select(
         "file_name",
         "line_no",
         "landed_at",

@@ -17,6 +17,7 @@ from tailpipe.operators.scoring import predict, predict_when_finite
 from tailpipe.schema import FEATURES, FLAG_FEATURES, LABEL, MESSAGE_SIZE, NUMERIC_FEATURES, RECORD_FIELDS
 from tailpipe.session import job_folder, ship_package
 from tailpipe.sources import tables
+from tailpipe.sources.tables import spread
 
 # Weights and intercept of the fixed yardstick model used to measure the
 # minimum learning-curve slice, in feature order.
@@ -348,8 +349,10 @@ def _compare_chunk(vehicles: DataFrame, meta: list) -> DataFrame:
             means[i] = r["means"]
             scales[i] = r["scales"]
 
-    rows = vehicles.filter(fx.trainable()).select(
-        *[c.alias(f"x{i}") for i, c in enumerate(_feature_values())], F.col(LABEL).alias("y")
+    rows = spread(
+        vehicles.filter(fx.trainable()).select(
+            *[c.alias(f"x{i}") for i, c in enumerate(_feature_values())], F.col(LABEL).alias("y")
+        )
     )
 
     # Standardisation folded into raw-unit weights: w / s and b - sum(w * m / s).

@@ -39,3 +39,19 @@ def model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "metric_snapshots")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a thin input over every core before CPU-heavy per-row work.
+
+    When a scan yields fewer partitions than the cluster has cores (a
+    small table in one file), a round-robin repartition lets decoding and
+    scoring use all of them.  Large inputs already have enough partitions
+    and pass through unchanged.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
