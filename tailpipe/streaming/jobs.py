@@ -239,7 +239,10 @@ def score_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_request_stream(requests: DataFrame, versions: DataFrame, out_dir: str) -> DataFrame:
     """Score arriving requests against the model table as read at start (exactly-once sink)."""
     versions = versions.cache()
-    sink_to_folder(score(requests, versions), f"{out_dir}/scores", f"{out_dir}/_ckpt")
+    try:
+        sink_to_folder(score(requests, versions), f"{out_dir}/scores", f"{out_dir}/_ckpt")
+    finally:
+        versions.unpersist()
     return requests.sparkSession.read.parquet(f"{out_dir}/scores")
 
 
