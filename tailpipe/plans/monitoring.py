@@ -65,3 +65,43 @@ def daily_model_error(messages: DataFrame, model: LinearModel) -> DataFrame:
 def feed_error_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     model = latest_usable(tables.model_versions(spark, data_dir))
     return daily_model_error(tables.feed_messages(spark, data_dir), model)
+
+
+def drift_against_model(messages: DataFrame, versions: DataFrame, threshold: float = 3.0) -> DataFrame:
+    """Per day and feature: how far the day's mean sits from the training mean, in training deviations.
+
+    The reference is the latest committed version that stores means and
+    scales (a standardised model).  z = (day mean - model mean) / model
+    scale; ``alert`` marks |z| above ``threshold``.  No standardised version
+    gives no rows.
+    """
+    std = versions.filter(F.col("committed") & F.col("means").isNotNull() & F.col("scales").isNotNull())
+    top = std.orderBy(F.col("seq").desc()).select("seq", "means", "scales").limit(1).collect()
+    if not top:
+        return daily_feature_stats(messages).limit(0).select(
+            "day", "feature", "mean",
+            F.lit(None).cast("double").alias("model_mean"),
+            F.lit(None).cast("double").alias("model_scale"),
+            F.lit(None).cast("double").alias("z"),
+            F.lit(None).cast("boolean").alias("alert"),
+            F.lit(None).cast("long").alias("model_seq"),
+        )
+    ref = top[0]
+    stats = daily_feature_stats(messages).filter(F.col("position") < len(FEATURES))
+    model_mean = F.array(*[F.lit(float(m)) for m in ref["means"]])[F.col("position")]
+    model_scale = F.array(*[F.lit(float(s)) for s in ref["scales"]])[F.col("position")]
+    z = (F.col("mean") - model_mean) / model_scale
+    return stats.select(
+        "day",
+        "feature",
+        "mean",
+        model_mean.alias("model_mean"),
+        model_scale.alias("model_scale"),
+        z.alias("z"),
+        (F.abs(z) > F.lit(threshold)).alias("alert"),
+        F.lit(ref["seq"]).cast("long").alias("model_seq"),
+    )
+
+
+def drift_alerts(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:
+    return drift_against_model(tables.feed_messages(spark, data_dir), tables.model_versions(spark, data_dir), threshold)

@@ -45,3 +45,15 @@ def test_feed_error_daily(spark, sf01, decoded):
         assert r.n == len(part) and r.model_seq == model.seq
         assert r.rmse == pytest.approx(np.sqrt(np.mean(part.err**2)), rel=1e-9)
         assert r.mae == pytest.approx(np.mean(np.abs(part.err)), rel=1e-9)
+
+
+def test_drift_alerts(spark, sf01):
+    versions = tables.model_versions(spark, sf01)
+    ref = versions.filter("committed AND means IS NOT NULL AND scales IS NOT NULL").orderBy(F.col("seq").desc()).first()
+    stats = {(r.day, r.feature): r.mean for r in monitoring.feature_drift_daily(spark, sf01).collect()}
+    got = monitoring.drift_alerts(spark, sf01).collect()
+    assert len(got) == sum(1 for (_, f) in stats if f != LABEL)
+    for r in got:
+        i = FEATURES.index(r.feature)
+        z = (stats[(r.day, r.feature)] - ref.means[i]) / ref.scales[i]
+        assert r.model_seq == ref.seq and r.z == pytest.approx(z, rel=1e-12) and r.alert == (abs(z) > 3.0)
