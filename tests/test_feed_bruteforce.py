@@ -43,7 +43,7 @@ def klass(row):
     return "trainable"
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+@pytest.fixture(scope="module", params=["sf0.01", "odd", "sf0.1"])
 def scale(request, spark, data_root):
     data_dir = os.path.join(data_root, request.param)
     return data_dir, tables.feed_messages(spark, data_dir).collect()

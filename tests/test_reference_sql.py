@@ -56,3 +56,12 @@ def test_job_matches_reference_sql(spark, data_root, scale, job, sql):
     assert result.columns == names
     ok, why = same_rows(result.collect(), expected)
     assert ok, why
+
+
+@pytest.mark.parametrize("job,sql", [(messages.late_messages, messages.FIND_LATE_SQL)], ids=["late_messages"])
+def test_late_messages_where_some_are_late(spark, data_root, job, sql):
+    data_dir = os.path.join(data_root, "sf0.1")
+    names, expected = duck(data_dir, sql)
+    assert expected, "sf0.1 holds late messages"
+    ok, why = same_rows(job(spark, data_dir).collect(), expected)
+    assert ok, why
