@@ -17,6 +17,7 @@ from tailpipe.session import build_session
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the job."""
     parser = argparse.ArgumentParser(prog="python -m tailpipe", description="Run one tailpipe job.")
     parser.add_argument("job", help="module.function under tailpipe, e.g. plans.vehicles.batch_rmse")
     parser.add_argument("data_dir", help="folder holding the <table>.parquet inputs")

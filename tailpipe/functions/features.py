@@ -36,10 +36,12 @@ def feature_columns(numeric: Sequence[str] = NUMERIC_FEATURES, flags: Sequence[s
 
 
 def feature_array(numeric: Sequence[str] = NUMERIC_FEATURES, flags: Sequence[str] = FLAG_FEATURES) -> Column:
+    """The ten features as an array of doubles."""
     return F.array(*feature_columns(numeric, flags))
 
 
 def any_null(cols: Sequence[str]) -> Column:
+    """True when any listed column is null."""
     return F.greatest(*[F.col(c).isNull() for c in cols]) if len(cols) > 1 else F.col(cols[0]).isNull()
 
 
@@ -109,6 +111,7 @@ def fuel_class(flags: Sequence[str] = FLAG_FEATURES, letters: Sequence[str] = FU
 
 
 def sum_flags(flags: Sequence[str] = FLAG_FEATURES) -> Column:
+    """Number of true flags."""
     total = F.col(flags[0]).cast("int")
     for f in flags[1:]:
         total = total + F.col(f).cast("int")

@@ -64,6 +64,7 @@ def latest_usable(versions: DataFrame) -> LinearModel:
 
 
 def version_by_seq(versions: DataFrame, seq: int) -> LinearModel:
+    """The version with this seq (committed or not) that carries weights."""
     rows = versions.filter((F.col("seq") == F.lit(seq)) & F.col("weights").isNotNull()).limit(1).collect()
     if not rows:
         raise ValueError(f"no model version with seq {seq} and weights")
@@ -71,6 +72,7 @@ def version_by_seq(versions: DataFrame, seq: int) -> LinearModel:
 
 
 def latest_of_run(versions: DataFrame, run_id: str) -> tuple[LinearModel, "Row"]:
+    """A run's latest usable version, as a model and its row."""
     rows = (
         usable_versions(versions)
         .filter(F.col("run_id") == F.lit(run_id))

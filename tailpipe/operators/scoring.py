@@ -12,6 +12,7 @@ from tailpipe.operators.models import LinearModel
 
 
 def standardised(values: Sequence[Column], means: Sequence[float] | None, scales: Sequence[float] | None) -> list[Column]:
+    """Feature expressions standardised by fixed means and scales, if given."""
     if means is None or scales is None:
         return list(values)
     return [(v - F.lit(float(m))) / F.lit(float(s)) for v, m, s in zip(values, means, scales)]

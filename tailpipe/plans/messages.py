@@ -43,6 +43,7 @@ def decode_message_records(messages: DataFrame) -> DataFrame:
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Broker messages decoded into flat vehicle records with their position."""
     return decode_message_records(tables.feed_messages(spark, data_dir))
 
 
@@ -52,6 +53,7 @@ def decode_line_records(lines: DataFrame) -> DataFrame:
 
 
 def decode_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed feed lines decoded into flat vehicle records with their file position."""
     return decode_line_records(tables.feed_lines(spark, data_dir))
 
 
@@ -67,10 +69,12 @@ def sizes_of_messages(messages: DataFrame) -> DataFrame:
 
 
 def message_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records carried by each broker message, and its payload size."""
     return sizes_of_messages(tables.feed_messages(spark, data_dir))
 
 
 def malformed_reason(value: Column, records: Column) -> Column:
+    """Why a message carries no usable record array, or null when it does."""
     return (
         F.when(value.isNull(), F.lit(NULL_VALUE))
         .when(records.isNull(), F.lit(UNDECODABLE))
@@ -96,6 +100,7 @@ def quarantine_malformed(messages: DataFrame, out_dir: str) -> DataFrame:
 
 
 def malformed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write broker messages without a usable record array, with the reason, to a quarantine."""
     out = job_folder(spark, "malformed_messages") + "/quarantine"
     return quarantine_malformed(tables.feed_messages(spark, data_dir), out)
 
@@ -108,6 +113,7 @@ def to_feed_examples(records: DataFrame) -> DataFrame:
 
 
 def feed_training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trainable decoded feed records as (features, label) with their stream position."""
     return to_feed_examples(decode_message_records(tables.feed_messages(spark, data_dir)))
 
 
@@ -126,6 +132,7 @@ def summarise_partitions(messages: DataFrame) -> DataFrame:
 
 
 def partition_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition: messages, offset range and holes, null payloads and keys, time range."""
     return summarise_partitions(tables.feed_messages(spark, data_dir))
 
 
@@ -151,6 +158,7 @@ def key_skew(messages: DataFrame) -> DataFrame:
 
 
 def key_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages, decoded records and partitions per producer key, with each key's share."""
     return key_skew(tables.feed_messages(spark, data_dir))
 
 
@@ -167,6 +175,7 @@ def find_late(messages: DataFrame) -> DataFrame:
 
 
 def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages older than an earlier-offset message of their partition, with the lag."""
     return find_late(tables.feed_messages(spark, data_dir))
 
 
@@ -202,6 +211,7 @@ def find_resent(messages: DataFrame) -> DataFrame:
 
 
 def resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages repeating the key and value of an earlier offset in their partition."""
     return find_resent(tables.feed_messages(spark, data_dir))
 
 
@@ -214,6 +224,7 @@ def record_quality(messages: DataFrame) -> DataFrame:
 
 
 def record_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded feed records per partition and what the trainer does with them."""
     return record_quality(tables.feed_messages(spark, data_dir))
 
 
@@ -256,6 +267,7 @@ def audit_landed_files(lines: DataFrame) -> DataFrame:
 
 
 def landed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: lines, empty and undecodable lines, records and landings."""
     return audit_landed_files(tables.feed_lines(spark, data_dir))
 
 
@@ -317,6 +329,7 @@ def write_frames(frames: DataFrame, out_dir: str) -> DataFrame:
 
 
 def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack the source table into broker frames of up to 200 JSON records and write them."""
     out = job_folder(spark, "feed_ingest") + "/frames"
     return write_frames(pack_messages(tables.vehicle_rows(spark, data_dir)), out)
 

@@ -17,6 +17,7 @@ LENGTH_MISMATCH = "length_mismatch"
 
 
 def readable(snapshots: DataFrame) -> DataFrame:
+    """Snapshots whose two lists are present and of equal length."""
     return snapshots.filter(
         F.col("batch").isNotNull() & F.col("rmse").isNotNull() & (F.size("batch") == F.size("rmse"))
     )
@@ -30,10 +31,12 @@ def unzip_series(snapshots: DataFrame, keep: tuple[str, ...] = ("snapshot_id", "
 
 
 def metrics_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readable metric snapshots unzipped into ordered (batch, rmse) rows."""
     return unzip_series(tables.metric_snapshots(spark, data_dir))
 
 
 def unreadable_snapshots(snapshots: DataFrame) -> DataFrame:
+    """Snapshots that cannot be unzipped, with the reason and both lengths."""
     reason = F.when(F.col("batch").isNull() | F.col("rmse").isNull(), F.lit(UNREADABLE)).when(
         F.size("batch") != F.size("rmse"), F.lit(LENGTH_MISMATCH)
     )
@@ -53,6 +56,7 @@ def quarantine_snapshots(snapshots: DataFrame, out_dir: str) -> DataFrame:
 
 
 def metric_snapshot_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write unreadable metric snapshots, with the reason, to a quarantine."""
     out = job_folder(spark, "metric_snapshot_quarantine") + "/quarantine"
     return quarantine_snapshots(tables.metric_snapshots(spark, data_dir), out)
 
@@ -64,10 +68,12 @@ def newest_readable(snapshots: DataFrame) -> DataFrame:
 
 
 def current_curves(snapshots: DataFrame) -> DataFrame:
+    """The newest readable snapshot of each file, unzipped."""
     return unzip_series(newest_readable(snapshots), keep=("file_path", "snapshot_id"))
 
 
 def learning_curve_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest readable snapshot of each metric file as an ordered series."""
     return current_curves(tables.metric_snapshots(spark, data_dir))
 
 
@@ -87,6 +93,7 @@ def find_restarts(snapshots: DataFrame) -> DataFrame:
 
 
 def metric_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions where a metric history's batch id fails to increase."""
     return find_restarts(tables.metric_snapshots(spark, data_dir))
 
 

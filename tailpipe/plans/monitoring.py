@@ -46,6 +46,7 @@ def daily_feature_stats(messages: DataFrame) -> DataFrame:
 
 
 def feature_drift_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily feature statistics of trainable feed records."""
     return daily_feature_stats(tables.feed_messages(spark, data_dir))
 
 
@@ -63,6 +64,7 @@ def daily_model_error(messages: DataFrame, model: LinearModel) -> DataFrame:
 
 
 def feed_error_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily error of the current model on trainable feed records."""
     model = latest_usable(tables.model_versions(spark, data_dir))
     return daily_model_error(tables.feed_messages(spark, data_dir), model)
 
@@ -104,4 +106,5 @@ def drift_against_model(messages: DataFrame, versions: DataFrame, threshold: flo
 
 
 def drift_alerts(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:
+    """Daily feed feature means against a standardised model's stored statistics."""
     return drift_against_model(tables.feed_messages(spark, data_dir), tables.model_versions(spark, data_dir), threshold)

@@ -30,6 +30,7 @@ def latest_per_run(versions: DataFrame) -> DataFrame:
 
 
 def latest_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each training run's latest committed model."""
     return latest_per_run(tables.model_versions(spark, data_dir))
 
 
@@ -81,6 +82,7 @@ def merge_into_registry(versions: DataFrame, registry_dir: str) -> DataFrame:
 
 
 def model_registry_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge usable versions into the registry, one per run and batch; idempotent."""
     registry = job_folder(spark, "model_registry") + "/registry"
     return merge_into_registry(tables.model_versions(spark, data_dir), registry)
 
@@ -101,6 +103,7 @@ def curve_of_runs(versions: DataFrame) -> DataFrame:
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's logged errors in commit order, replays dropped."""
     return curve_of_runs(tables.model_versions(spark, data_dir))
 
 
@@ -129,6 +132,7 @@ def summarise_runs(versions: DataFrame) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run: versions, rows, first, last and best error, replays, unfinished writes, final t."""
     return summarise_runs(tables.model_versions(spark, data_dir))
 
 
@@ -148,6 +152,7 @@ def find_batch_gaps(versions: DataFrame) -> DataFrame:
 
 
 def batch_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch ids missing inside each run's range."""
     return find_batch_gaps(tables.model_versions(spark, data_dir))
 
 
@@ -205,6 +210,7 @@ def weights_long(versions: DataFrame) -> DataFrame:
 
 
 def model_weights_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per version and weight position, plus the intercept."""
     return weights_long(tables.model_versions(spark, data_dir))
 
 
@@ -234,6 +240,7 @@ def step_sizes(versions: DataFrame) -> DataFrame:
 
 
 def weight_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each version moved the model from its predecessor in the run."""
     return step_sizes(tables.model_versions(spark, data_dir))
 
 
@@ -253,6 +260,7 @@ def models_as_of(versions: DataFrame, at: dt.datetime | str | None = None) -> Da
 
 
 def model_as_of(spark: SparkSession, data_dir: str, at: dt.datetime | str | None = None) -> DataFrame:
+    """Each run's live model at an instant (default: now)."""
     return models_as_of(tables.model_versions(spark, data_dir), at)
 
 
@@ -262,10 +270,12 @@ def rmse_line(batch, rmse) -> "F.Column":
 
 
 def render_metrics(versions: DataFrame) -> DataFrame:
+    """The 'Batch B: RMSE = R' line of every version."""
     return versions.select("seq", "run_id", "batch", rmse_line(F.col("batch"), F.col("rmse")).alias("rmse_text"))
 
 
 def format_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged 'Batch B: RMSE = R' line of every version, exactly rounded."""
     return render_metrics(tables.model_versions(spark, data_dir))
 
 

@@ -33,6 +33,7 @@ def with_defaults(requests: DataFrame) -> DataFrame:
 
 
 def request_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests with unset inputs filled by the form's defaults."""
     return with_defaults(tables.prediction_requests(spark, data_dir)).select(
         "request_id", *REQUEST_INPUTS, "n_defaulted"
     )
@@ -66,6 +67,7 @@ def checked_requests(requests: DataFrame) -> DataFrame:
 
 
 def validate(requests: DataFrame, quarantine_dir: str | None = None) -> DataFrame:
+    """Violations and validity per request; invalid ones also written when a folder is given."""
     checked = checked_requests(requests)
     if quarantine_dir is not None:
         checked.filter(~F.col("valid")).write.mode("errorifexists").parquet(quarantine_dir)
@@ -73,6 +75,7 @@ def validate(requests: DataFrame, quarantine_dir: str | None = None) -> DataFram
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Broken input rules of every request; invalid ones written to a quarantine."""
     out = job_folder(spark, "validate_requests") + "/quarantine"
     return validate(tables.prediction_requests(spark, data_dir), out)
 
@@ -91,10 +94,12 @@ def feature_vector() -> Column:
 
 
 def encode_requests(requests: DataFrame) -> DataFrame:
+    """Feature vectors of the valid requests."""
     return checked_requests(requests).filter("valid").select("request_id", feature_vector().alias("features"))
 
 
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid requests as the ten-element feature vector the model expects."""
     return encode_requests(tables.prediction_requests(spark, data_dir))
 
 
@@ -141,11 +146,13 @@ def score(requests: DataFrame, versions: DataFrame, keep: tuple[str, ...] = ())
 
 
 def score_and_write(requests: DataFrame, versions: DataFrame, out_dir: str) -> DataFrame:
+    """Score requests, write the scores and return them as written."""
     score(requests, versions).write.mode("errorifexists").parquet(out_dir)
     return requests.sparkSession.read.parquet(out_dir)
 
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score requests with their pinned or the latest model and write the scores."""
     out = job_folder(spark, "score_requests") + "/scores"
     return score_and_write(tables.prediction_requests(spark, data_dir), tables.model_versions(spark, data_dir), out)
 
@@ -189,6 +196,7 @@ def score_as_of(requests: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def score_requests_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each request with the model that was live when it arrived."""
     return score_as_of(tables.prediction_requests(spark, data_dir), tables.model_versions(spark, data_dir))
 
 
@@ -210,6 +218,7 @@ def summarise_daily(requests: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def prediction_summary_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and fuel type: requests, and mean, min and max prediction of valid ones."""
     return summarise_daily(tables.prediction_requests(spark, data_dir), tables.model_versions(spark, data_dir))
 
 
@@ -233,6 +242,7 @@ def count_violations_daily(requests: DataFrame) -> DataFrame:
 
 
 def request_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and rule: requests breaking it, next to all requests of the day."""
     return count_violations_daily(tables.prediction_requests(spark, data_dir))
 
 

@@ -42,6 +42,7 @@ def keep_present_features(vehicles: DataFrame) -> DataFrame:
 
 
 def drop_null_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source rows whose ten features are all present, as the trainer's filter keeps them."""
     return keep_present_features(tables.vehicle_rows(spark, data_dir))
 
 
@@ -53,6 +54,7 @@ def to_training_examples(vehicles: DataFrame) -> DataFrame:
 
 
 def training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(features, label) for every source row that can be trained on."""
     return to_training_examples(tables.vehicle_rows(spark, data_dir))
 
 
@@ -64,6 +66,7 @@ def count_exclusions(vehicles: DataFrame) -> DataFrame:
 
 
 def exclusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source rows per exclusion reason (first match) and the rows kept, with shares."""
     return count_exclusions(tables.vehicle_rows(spark, data_dir))
 
 
@@ -78,6 +81,7 @@ def audit_fuel_flags(vehicles: DataFrame) -> DataFrame:
 
 
 def fuel_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source rows whose fuel flags are present but do not name exactly one fuel."""
     return audit_fuel_flags(tables.vehicle_rows(spark, data_dir))
 
 
@@ -118,6 +122,7 @@ def find_duplicates(vehicles: DataFrame) -> DataFrame:
 
 
 def duplicate_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles listed more than once in the source table, with all their row ids."""
     return find_duplicates(tables.vehicle_rows(spark, data_dir))
 
 
@@ -140,6 +145,7 @@ def validate_vehicles(vehicles: DataFrame, out_dir: str) -> DataFrame:
 
 
 def vehicle_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clean table and the quarantine (with reasons); return each row's verdict."""
     out = job_folder(spark, "vehicle_validation") + "/validated"
     return validate_vehicles(tables.vehicle_rows(spark, data_dir), out)
 
@@ -183,6 +189,7 @@ def scaling_stats(vehicles: DataFrame) -> DataFrame:
 
 
 def feature_scaling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-feature count, mean, population deviation and range over trainable rows."""
     return scaling_stats(tables.vehicle_rows(spark, data_dir))
 
 
@@ -214,6 +221,7 @@ def rmse_per_batch(
 
 
 def batch_rmse(spark: SparkSession, data_dir: str, weights: Sequence[float] = FIXED_WEIGHTS, intercept: float = FIXED_INTERCEPT) -> DataFrame:
+    """RMSE of a fixed model on each batch of 200 source rows."""
     return rmse_per_batch(tables.vehicle_rows(spark, data_dir), weights, intercept)
 
 
@@ -228,6 +236,7 @@ def predict_rows(vehicles: DataFrame, model: LinearModel) -> DataFrame:
 
 
 def linear_predict(spark: SparkSession, data_dir: str, seq: int | None = None) -> DataFrame:
+    """Prediction, label and error for every source row with one model version."""
     versions = tables.model_versions(spark, data_dir)
     model = latest_usable(versions) if seq is None else version_by_seq(versions, seq)
     return predict_rows(tables.vehicle_rows(spark, data_dir), model)
@@ -239,6 +248,7 @@ def _scored_trainable(vehicles: DataFrame, model: LinearModel) -> DataFrame:
 
 
 def rmse_by_fuel(vehicles: DataFrame, model: LinearModel) -> DataFrame:
+    """Error of a fixed model per fuel class over trainable rows."""
     scored = _scored_trainable(vehicles, model)
     return scored.groupBy(fx.fuel_class().alias("fuel")).agg(
         F.count(F.lit(1)).alias("n"),
@@ -249,6 +259,7 @@ def rmse_by_fuel(vehicles: DataFrame, model: LinearModel) -> DataFrame:
 
 
 def rmse_by_fuel_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the current model per fuel type."""
     model = latest_usable(tables.model_versions(spark, data_dir))
     return rmse_by_fuel(tables.vehicle_rows(spark, data_dir), model)
 
@@ -270,6 +281,7 @@ def error_by_model_key(vehicles: DataFrame, model: LinearModel) -> DataFrame:
 
 
 def error_by_vehicle_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the current model per vehicle model key (a skewed grouping)."""
     model = latest_usable(tables.model_versions(spark, data_dir))
     return error_by_model_key(tables.vehicle_rows(spark, data_dir), model)
 
@@ -291,6 +303,7 @@ def abs_error_quantiles(vehicles: DataFrame, model: LinearModel, accuracy: int =
 
 
 def residual_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate p50, p90 and p99 of the current model's absolute error per fuel type."""
     model = latest_usable(tables.model_versions(spark, data_dir))
     return abs_error_quantiles(tables.vehicle_rows(spark, data_dir), model)
 
@@ -393,6 +406,7 @@ def _compare_chunk(vehicles: DataFrame, meta: list) -> DataFrame:
 
 
 def version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE and MAE of every usable model version over the whole source table."""
     return compare_versions(tables.vehicle_rows(spark, data_dir), tables.model_versions(spark, data_dir))
 
 

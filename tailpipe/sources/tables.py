@@ -8,6 +8,7 @@ from tailpipe.session import ensure_utc
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of a named table in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -18,26 +19,32 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def vehicle_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vehicle_rows table of a data folder."""
     return read_table(spark, data_dir, "vehicle_rows")
 
 
 def feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed_messages table of a data folder."""
     return read_table(spark, data_dir, "feed_messages")
 
 
 def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed_lines table of a data folder."""
     return read_table(spark, data_dir, "feed_lines")
 
 
 def prediction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prediction_requests table of a data folder."""
     return read_table(spark, data_dir, "prediction_requests")
 
 
 def model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model_versions table of a data folder."""
     return read_table(spark, data_dir, "model_versions")
 
 
 def metric_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metric_snapshots table of a data folder."""
     return read_table(spark, data_dir, "metric_snapshots")
 
 

@@ -42,6 +42,7 @@ def sink_to_folder(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
 
 
 def train_from_messages(spark: SparkSession, messages: DataFrame, state_dir: str, units_per_batch: int = 1) -> DataFrame:
+    """Run the online trainer over a message stream and return its committed versions."""
     trainer = message_trainer(spark, state_dir, units_per_batch=units_per_batch)
     run_trainer(messages, trainer, f"{state_dir}/checkpoint")
     return trainer.versions().select(*TRAIN_COLUMNS)
@@ -60,6 +61,7 @@ def stream_train_grouped(spark: SparkSession, data_dir: str, messages_per_batch:
 
 
 def train_from_lines(spark: SparkSession, lines: DataFrame, state_dir: str) -> DataFrame:
+    """Run the online trainer over a stream of landed lines and return its committed versions."""
     trainer = line_trainer(spark, state_dir)
     run_trainer(lines.filter(F.length("line") > 0), trainer, f"{state_dir}/checkpoint")
     return trainer.versions().select(*TRAIN_COLUMNS)
@@ -87,6 +89,7 @@ def land_records(messages: DataFrame, out_dir: str) -> DataFrame:
 
 
 def land_decoded_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continuously decode the broker stream into a record table and a quarantine."""
     out = job_folder(spark, "land_decoded_records")
     return land_records(stream_table(spark, data_dir, "feed_messages"), out)
 
@@ -98,6 +101,7 @@ def relay_stream(lines: DataFrame, out_dir: str) -> DataFrame:
 
 
 def ndjson_relay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relay landed feed lines to broker-shaped records as files arrive."""
     out = job_folder(spark, "ndjson_relay")
     return relay_stream(stream_table(spark, data_dir, "feed_lines"), out)
 
@@ -168,12 +172,14 @@ def _all_finite(r) -> F.Column:
 
 
 def find_malformed_flag(messages: DataFrame) -> F.Column:
+    """True for messages the quarantine would list."""
     from tailpipe.plans.messages import malformed_reason
 
     return malformed_reason(F.col("value"), decode_bytes("value")).isNotNull()
 
 
 def stream_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running per-partition message, record and quality counts over the broker stream."""
     out = job_folder(spark, "stream_feed_monitor")
     return monitor_counts(stream_table(spark, data_dir, "feed_messages"), out).select(
         "topic", "partition", "messages", "malformed", "records", "trainable", "last_offset"
@@ -221,6 +227,7 @@ def stream_batch_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_records(messages: DataFrame, model: LinearModel) -> DataFrame:
+    """Per decoded record: position, model seq, prediction of a fixed model and the label."""
     records = decode_message_records(messages)
     pred = predict_when_finite(model, [F.col(c) for c in NUMERIC_FEATURES], [F.col(c) for c in FLAG_FEATURES])
     return records.select(
@@ -247,5 +254,6 @@ def score_request_stream(requests: DataFrame, versions: DataFrame, out_dir: str)
 
 
 def score_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score prediction requests as they arrive, like the bulk scoring."""
     out = job_folder(spark, "score_requests_stream")
     return score_request_stream(stream_table(spark, data_dir, "prediction_requests"), tables.model_versions(spark, data_dir), out)

@@ -249,10 +249,12 @@ class OnlineTrainer:
 
 
 def message_units(messages: DataFrame) -> DataFrame:
+    """Broker frames reduced to what the trainer needs."""
     return messages.select("topic", "partition", "offset", "value")
 
 
 def decode_message_units(units: DataFrame) -> DataFrame:
+    """Records of numbered message units."""
     from tailpipe.functions.jsoncodec import decode_bytes
     from tailpipe.plans.messages import explode_records
 
@@ -260,6 +262,7 @@ def decode_message_units(units: DataFrame) -> DataFrame:
 
 
 def decode_line_units(units: DataFrame) -> DataFrame:
+    """Records of numbered line units."""
     from tailpipe.functions.jsoncodec import decode_text
     from tailpipe.plans.messages import explode_records
 
