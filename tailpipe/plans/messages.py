@@ -328,28 +328,17 @@ def write_frames(frames: DataFrame, out_dir: str) -> DataFrame:
     return frames.sparkSession.read.parquet(out_dir)
 
 
-def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack the source table into broker frames of up to 200 JSON records and write them."""
+def feed_ingest(spark: SparkSession, data_dir: str, bootstrap_servers: str | None = None) -> DataFrame:
+    """Pack the source table into broker frames of up to 200 JSON records and write them.
+
+    The frames are written to a folder of broker-shaped rows; with
+    ``bootstrap_servers`` they are also published to the broker (a failed
+    send fails the job).
+    """
     out = job_folder(spark, "feed_ingest") + "/frames"
-    return write_frames(pack_messages(tables.vehicle_rows(spark, data_dir)), out)
-
-
-# ------------------------------------------------------- reference SQL (DuckDB)
-
-SUMMARISE_PARTITIONS_SQL = """
-SELECT topic, "partition", count(*) AS messages, min("offset") AS min_offset, max("offset") AS max_offset,
-       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing_offsets,
-       count(*) FILTER (WHERE value IS NULL) AS null_values, count(*) FILTER (WHERE key IS NULL) AS null_keys,
-       min("timestamp") AS first_ts, max("timestamp") AS last_ts
-FROM feed_messages GROUP BY topic, "partition"
-"""
-
-FIND_LATE_SQL = """
-WITH h AS (SELECT topic, "partition", "offset", "timestamp",
-                  max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
-                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_ts
-           FROM feed_messages)
-SELECT topic, "partition", "offset", "timestamp", high_ts,
-       (epoch_us(high_ts) - epoch_us("timestamp")) / 1e6 AS lag_seconds
-FROM h WHERE "timestamp" < high_ts
-"""
+    frames = write_frames(pack_messages(tables.vehicle_rows(spark, data_dir)), out)
+    if bootstrap_servers:
+        from tailpipe.sources.streams import write_kafka
+
+        write_kafka(frames, bootstrap_servers)
+    return frames
