@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC calendar days, adaptive execution for
 # runtime re-planning (partition coalescing, skew splits, broadcast
@@ -64,13 +64,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def job_folder(spark: SparkSession, job: str) -> str:
     """A new folder under the shared checkpoint root for one run of a job."""
-    root = checkpoint_root(spark)
-    path = f"{root}/tailpipe/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    from tailpipe.sources.files import FileStore
+
+    path = f"{checkpoint_root(spark)}/tailpipe/{job}/{uuid.uuid4().hex}"
+    FileStore(spark).make_folder(path)
     return path
 
 
+def write_once(df: DataFrame, job: str) -> DataFrame:
+    """Write an intermediate table to a new shared folder and read it from there.
+
+    Later steps then neither recompute it nor depend on the executors that made it.
+    """
+    spark = df.sparkSession
+    path = f"{job_folder(spark, job)}/table"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 

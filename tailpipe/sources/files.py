@@ -5,6 +5,12 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
+def read_local(path: str) -> bytes:
+    """The content of a small file on the Spark driver's own disk, such as a vocabulary."""
+    with open(path, "rb") as file:
+        return file.read()
+
+
 class FileStore:
     def __init__(self, spark: SparkSession):
         self._jvm = spark.sparkContext._jvm
@@ -22,6 +28,9 @@ class FileStore:
     def is_dir(self, path: str) -> bool:
         return self.exists(path) and bool(self._fs(path).getFileStatus(self._path(path)).isDirectory())
 
+    def make_folder(self, path: str) -> None:
+        self._fs(path).mkdirs(self._path(path))
+
     def list_names(self, path: str) -> list[str]:
         if not self.exists(path):
             return []
