@@ -2,11 +2,11 @@
 
 Equal sets of n-grams are one set from the start.  Every set orders its n-grams
 from rare to common; two sets that are alike enough share one of the few at the
-front, so only those fronts are joined.  Sizes, positions and counts by hash
-class rule out most pairs before the sets themselves are compared.  A first
-round compares each set with one centre only and merges what belongs together,
+front, so only those fronts are joined.  Sizes, positions and parities by hash
+class rule out most pairs before the sets themselves are compared.  The first
+rounds compare each set with one centre only and merge what belongs together,
 so a large group of copies costs as many comparisons as it has members; the
-second round compares the pairs that are still apart.
+last round compares the pairs that are still apart.
 """
 
 from __future__ import annotations
@@ -27,7 +27,10 @@ from tailpipe.sources.tables import read_table, spread
 WORDS, PERCENT = 3, 90
 #: How common an n-gram is, is counted by the first bits of its hash.
 RARITY_BITS = 18
-CLASSES = 64
+#: A set's sketch has one bit for each class of hashes: whether it has an odd number of them.
+SKETCH_LONGS = 4
+#: Rounds in which a set is compared with one other set only.
+STAR_ROUNDS = 2
 BATCH_BYTES = 4 << 20
 #: Documents whose texts are fetched by a broadcast of their ids; beyond that, by a shuffle.
 BROADCAST_ROWS = 1_000_000
@@ -87,42 +90,46 @@ def _rarity(rows: DataFrame, n: int) -> np.ndarray:
 
 
 def _fronts(rows: DataFrame, n: int, percent: int) -> DataFrame:
-    """Each row's set: its size, name, counts by class, and the rare n-grams that it must share with any set like it."""
+    """Each row's set: its size, name, sketch, and the rare n-grams that it must share with any set like it."""
     common = rows.sparkSession.sparkContext.broadcast(_rarity(rows, n))
     kind = rows.schema["key"].dataType.simpleString()
     shift = np.uint64(64 - RARITY_BITS)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, names, classes, fronts = [], [], [], []
+            sizes, names, sketches, fronts = [], [], [], []
             for own in _each_set(batch, n):
                 order = np.lexsort((own, common.value[(own >> shift).astype(np.int64)]))
                 front = len(own) - -(-len(own) * percent // 100) + 1 if len(own) else 0
                 sizes.append(len(own))
                 names.append(_set_id(own))
-                classes.append(np.bincount((own % np.uint64(CLASSES)).astype(np.int64), minlength=CLASSES))
+                counts = np.bincount((own % np.uint64(64 * SKETCH_LONGS)).astype(np.int64), minlength=64 * SKETCH_LONGS)
+                sketches.append(np.packbits(counts & 1).view(np.int64))
                 fronts.append(own[order[:front]].astype(np.int64))
             yield pa.RecordBatch.from_pydict(
                 {
                     "key": batch["key"],
                     "size": pa.array(sizes, pa.int64()),
                     "set": pa.array(names, pa.int64()),
-                    "classes": pa.array(classes, LONGS),
+                    "sketch": pa.array(sketches, LONGS),
                     "front": pa.array(fronts, LONGS),
                 }
             )
 
-    return rows.mapInArrow(describe, f"key {kind}, size long, set long, classes array<long>, front array<long>")
+    return rows.mapInArrow(describe, f"key {kind}, size long, set long, sketch array<long>, front array<long>")
 
 
-def _within_classes(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Drop pairs of which more n-grams differ, by their counts in each class, than linked sets may have."""
-    for side in ("a", "b"):
-        own = sets.select(F.col("set").alias(side), F.col("size").alias(f"size_{side}"), F.col("classes").alias(f"classes_{side}"))
-        pairs = pairs.join(own, side)
-    differ = F.aggregate(F.zip_with("classes_a", "classes_b", lambda x, y: F.abs(x - y)), F.lit(0).cast("long"), lambda x, y: x + y)
-    total = F.col("size_a") + F.col("size_b")
-    return pairs.where(differ <= total - 2 * _least_overlap(total, percent)).drop("size_a", "size_b", "classes_a", "classes_b")
+def _may_link(x: str, y: str, percent: int) -> Column:
+    """Whether sizes and sketches of two sides leave room for a link.
+
+    Each class with unlike parities holds an n-gram that only one set has.
+    """
+    size_x, size_y = F.col(f"{x}.size"), F.col(f"{y}.size")
+    total = size_x + size_y
+    parts = [(F.col(f"{x}.sketch")[i], F.col(f"{y}.sketch")[i]) for i in range(SKETCH_LONGS)]
+    unlike = sum((F.bit_count(p.bitwiseXOR(q)) for p, q in parts), F.lit(0))
+    fits = 100 * F.least(size_x, size_y) >= percent * F.greatest(size_x, size_y)
+    return fits & (unlike <= total - 2 * _least_overlap(total, percent))
 
 
 def _linked(rows: DataFrame, sets: DataFrame, pairs: DataFrame, n: int, percent: int, job: str) -> DataFrame:
@@ -158,6 +165,24 @@ def _linked(rows: DataFrame, sets: DataFrame, pairs: DataFrame, n: int, percent:
     return write_once(pairs.mapInArrow(compare, "a long, b long").distinct(), job)
 
 
+def _still_apart(posted: DataFrame, sets: DataFrame, merged: DataFrame | None, turn: int, job: str) -> DataFrame:
+    """Fronts' n-grams that sets of different components share.
+
+    ``main`` is the first set that has the n-gram, in an order that differs with each turn.
+    """
+    named = sets.select("set", "size", "sketch", F.xxhash64("set", F.lit(turn)).alias("order"))
+    if merged is None:
+        named = named.withColumn("component", F.col("set"))
+    else:
+        named = named.join(merged, F.col("set") == F.col("node"), "left").drop("node")
+        named = named.withColumn("component", F.coalesce("component", "set"))
+    placed = posted.join(named, "set")
+    mixed = placed.groupBy("gram").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.min(F.struct("order", "set", "size", "sketch", "component")).alias("main")
+    )
+    return write_once(placed.join(mixed.where("low <> high").select("gram", "main"), "gram"), job)
+
+
 def near_duplicates(docs: DataFrame, n: int = WORDS, percent: int = PERCENT, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Groups of rows whose sets of word n-grams are linked by a Jaccard similarity of ``percent`` or more.
 
@@ -170,36 +195,27 @@ def near_duplicates(docs: DataFrame, n: int = WORDS, percent: int = PERCENT, tex
     job = "near_duplicates"
     rows = spread(docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")))
     described = write_once(_fronts(rows, n, percent), job)
-    one = [F.first(c).alias(c) for c in ("size", "classes", "front")]
+    one = [F.first(c).alias(c) for c in ("size", "sketch", "front")]
     sets = write_once(described.where("size > 0").groupBy("set").agg(F.min("key").alias("key"), *one), job)
 
-    posted = sets.select("set", "size", F.posexplode("front").alias("place", "gram"))
+    posted = sets.select("set", F.posexplode("front").alias("place", "gram"))
     shared = posted.groupBy("gram").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low <> high")
     posted = write_once(posted.join(shared.select("gram"), "gram"), job)
 
-    def sizes_fit(x: Column, y: Column) -> Column:
-        return 100 * F.least(x, y) >= percent * F.greatest(x, y)
-
-    centres = posted.groupBy("gram").agg(F.min(F.struct("set", "size")).alias("centre"))
-    near = posted.join(centres, "gram").where((F.col("set") != F.col("centre.set")) & sizes_fit(F.col("size"), F.col("centre.size")))
-    near = _within_classes(near.select(F.col("set").alias("a"), F.col("centre.set").alias("b")).distinct(), sets, percent)
-    links = _linked(rows, sets, near.groupBy("a").agg(F.min("b").alias("b")), n, percent, job)
-    merged = components(links, job)
-
-    placed = posted.join(merged, posted["set"] == merged["node"], "left").drop("node")
-    placed = placed.withColumn("component", F.coalesce("component", "set"))
-    apart = placed.groupBy("gram").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.min(F.struct("set", "component"))["component"].alias("main")
-    )
-    placed = write_once(placed.join(apart.where("low <> high").select("gram", "main"), "gram"), job)
-    x, y = placed.where("component <> main").alias("x"), placed.alias("y")
-    met = x.join(
-        y,
-        (F.col("x.gram") == F.col("y.gram"))
-        & (F.col("x.component") != F.col("y.component"))
-        & ((F.col("y.component") == F.col("y.main")) | (F.col("x.set") < F.col("y.set")))
-        & sizes_fit(F.col("x.size"), F.col("y.size")),
-    )
+    links, merged = None, None
+    for turn in range(STAR_ROUNDS):
+        placed = _still_apart(posted, sets, merged, turn, job)
+        x, y = placed.where("component <> main.component").alias("x"), F.col("x.main")
+        near = x.where(_may_link("x", "x.main", percent)).select(F.col("x.set").alias("a"), y["set"].alias("b"))
+        found = _linked(rows, sets, near.groupBy("a").agg(F.min_by("b", F.xxhash64("b", F.lit(turn))).alias("b")), n, percent, job)
+        links = found if links is None else links.union(found)
+        merged = components(links, job)
+
+    placed = _still_apart(posted, sets, merged, STAR_ROUNDS, job)
+    x, y = placed.where("component <> main.component").alias("x"), placed.alias("y")
+    once = (F.col("y.component") == F.col("y.main.component")) | (F.col("x.set") < F.col("y.set"))
+    same = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") != F.col("y.component"))
+    met = x.join(y, same & once & _may_link("x", "y", percent))
     left, right = (F.struct(f"{side}.set", f"{side}.size", f"{side}.place") for side in "xy")
     met = met.select(F.least(left, right).alias("a"), F.greatest(left, right).alias("b"))
     met = met.groupBy(F.col("a.set").alias("a"), F.col("b.set").alias("b")).agg(
@@ -210,8 +226,7 @@ def near_duplicates(docs: DataFrame, n: int = WORDS, percent: int = PERCENT, tex
     )
     # Up to the last shared n-gram at the front all common ones are known.
     met = met.where(F.col("common") + F.col("rest") - 1 >= _least_overlap(F.col("size_a") + F.col("size_b"), percent))
-    late = _linked(rows, sets, _within_classes(met.select("a", "b"), sets, percent), n, percent, job)
-    merged = components(links.union(late), job)
+    merged = components(links.union(_linked(rows, sets, met, n, percent, job)), job)
 
     grouped = sets.select("set", "key").join(merged, F.col("set") == F.col("node"), "left")
     grouped = grouped.select("set", "key", F.coalesce("component", "set").alias("component"))
