@@ -23,6 +23,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir", help="folder holding the <table>.parquet inputs")
     parser.add_argument("--out", help="write the result here as parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
+    parser.add_argument("--state", help="folder in which a streaming job or registry keeps its state, to continue it later")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default: from spark-submit")
     args = parser.parse_args(argv)
 
@@ -31,7 +32,7 @@ def main(argv: list[str] | None = None) -> None:
         parser.error("job must be module.function")
     func = getattr(importlib.import_module(f"tailpipe.{module_name}"), func_name)
     spark = build_session(args.master, app_name=f"tailpipe {args.job}")
-    result = func(spark, args.data_dir)
+    result = func(spark, args.data_dir, **({"state_dir": args.state} if args.state else {}))
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -14,10 +14,50 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Below this magnitude the integer arithmetic fits in 64-bit results for up
-# to four decimals; larger values have at most six binary fraction digits and
-# use the shortest decimal form instead.
+# to four decimals.  From there to 2^53 the fraction has at most six binary
+# digits, and from 2^53 on every double is a whole number.
 _EXACT_LIMIT = 1e14
 
+# Whole numbers beyond 64 bits are kept as groups of twelve decimal digits,
+# the lowest first, and doubled sixteen times in a step.
+_GROUP_DIGITS = 12
+_GROUP = 10**_GROUP_DIGITS
+_STEP_BITS = 16
+
+
+def _whole_digits(a: Column) -> Column:
+    """Every decimal digit of a whole double of 2^53 or more."""
+    k = (F.floor(F.log2(a)) - 53).cast("int")
+    mantissa = (a / F.pow(F.lit(2.0), k)).cast("long")
+    group = F.lit(_GROUP).cast("long")
+
+    def times(groups: Column, factor: Column) -> Column:
+        def add(done: Column, digits: Column) -> Column:
+            value = digits * factor + done["carry"]
+            return F.struct(
+                F.call_function("div", value, group).alias("carry"), F.concat(done["groups"], F.array(value % group)).alias("groups")
+            )
+
+        start = F.struct(F.lit(0).cast("long").alias("carry"), F.array().cast("array<long>").alias("groups"))
+        return F.aggregate(groups, start, add, lambda done: F.concat(done["groups"], F.array(done["carry"])))
+
+    first = F.array(mantissa % group, F.call_function("div", mantissa, group))
+    rest = times(first, F.call_function("shiftleft", F.lit(1).cast("long"), k % _STEP_BITS))
+    steps = F.array_repeat(F.lit(1 << _STEP_BITS).cast("long"), F.floor(k / _STEP_BITS).cast("int"))
+    groups = F.aggregate(steps, rest, times)
+    text = F.array_join(F.transform(F.reverse(groups), lambda g: F.lpad(g.cast("string"), _GROUP_DIGITS, "0")), "")
+    return F.ltrim(text, F.lit("0"))
+
+
+def _large(a: Column, d: int) -> Column:
+    """Digits of a double of 1e14 or more with ``d`` decimals."""
+    whole = F.floor(a) if d else F.rint(a)
+    units = F.rint((a - whole) * F.lit(float(10**d))).cast("long") if d else F.lit(0).cast("long")
+    carried = whole.cast("long") + F.call_function("div", units, F.lit(10**d).cast("long"))
+    point = F.concat(F.lit("."), F.lpad((units % F.lit(10**d)).cast("string"), d, "0")) if d else F.lit("")
+    zeros = "." + "0" * d if d else ""
+    return F.when(a < F.lit(2.0**53), F.concat(carried.cast("string"), point)).otherwise(F.concat(_whole_digits(a), F.lit(zeros)))
+
 
 def _pow2_decimal(k: Column) -> Column:
     """2^k as DECIMAL(38,0), exact for 0 <= k <= 124."""
@@ -71,13 +111,12 @@ def format_fixed(x: Column | str, decimals: int) -> Column:
     else:
         digits = units.cast("string")
     negative = (x < 0) | ((x == 0) & x.cast("string").startswith("-"))
-    exact = F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), digits)
-    pattern = "0." + "0" * d if d > 0 else "0"
+    sign = F.when(negative, F.lit("-")).otherwise(F.lit(""))
     return (
         F.when(x.isNull(), F.lit(None).cast("string"))
         .when(F.isnan(x), F.lit("nan"))
         .when(x == float("inf"), F.lit("inf"))
         .when(x == float("-inf"), F.lit("-inf"))
-        .when(a < F.lit(_EXACT_LIMIT), exact)
-        .otherwise(F.call_function("format_number", x, F.lit(pattern)))
+        .when(a < F.lit(_EXACT_LIMIT), F.concat(sign, digits))
+        .otherwise(F.concat(sign, _large(a, d)))
     )

@@ -81,9 +81,9 @@ def merge_into_registry(versions: DataFrame, registry_dir: str) -> DataFrame:
     return read_registry(spark, registry_dir)
 
 
-def model_registry_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_registry_merge(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Merge usable versions into the registry, one per run and batch; idempotent."""
-    registry = job_folder(spark, "model_registry") + "/registry"
+    registry = (state_dir or job_folder(spark, "model_registry")) + "/registry"
     return merge_into_registry(tables.model_versions(spark, data_dir), registry)
 
 
@@ -165,15 +165,14 @@ def weights_long(versions: DataFrame) -> DataFrame:
         | (F.col("means").isNotNull() & (F.size("means") != n))
         | (F.col("scales").isNotNull() & (F.size("scales") != n))
     )
-    checked = v.withColumn(
-        "_check", F.when(bad, F.raise_error(F.concat(F.lit("unequal model arrays in version "), F.col("seq").cast("string"))))
-    )
+    # The check stands in a column of the result, or the optimiser would drop it.
+    failure = F.raise_error(F.concat(F.lit("unequal model arrays in version "), F.col("seq").cast("string")))
+    checked = v.withColumn("weights", F.when(bad, failure.cast("array<double>")).otherwise(F.col("weights")))
     per_feature = checked.select(
         "seq",
         "run_id",
         "batch",
         "committed",
-        "_check",
         F.posexplode(
             F.arrays_zip(
                 "feature_names",
@@ -192,7 +191,6 @@ def weights_long(versions: DataFrame) -> DataFrame:
         F.col("z.weights").alias("weight"),
         F.col("z.means").alias("mean"),
         F.col("z.scales").alias("scale"),
-        "_check",
     )
     intercepts = checked.select(
         "seq",
@@ -204,9 +202,8 @@ def weights_long(versions: DataFrame) -> DataFrame:
         F.col("intercept").alias("weight"),
         F.lit(None).cast("double").alias("mean"),
         F.lit(None).cast("double").alias("scale"),
-        "_check",
     )
-    return per_feature.unionByName(intercepts).drop("_check")
+    return per_feature.unionByName(intercepts)
 
 
 def model_weights_long(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,15 +48,15 @@ def train_from_messages(spark: SparkSession, messages: DataFrame, state_dir: str
     return trainer.versions().select(*TRAIN_COLUMNS)
 
 
-def stream_train(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_train(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Online training from the broker stream, one update per message."""
-    state = job_folder(spark, "stream_train")
+    state = state_dir or job_folder(spark, "stream_train")
     return train_from_messages(spark, stream_table(spark, data_dir, "feed_messages"), state)
 
 
-def stream_train_grouped(spark: SparkSession, data_dir: str, messages_per_batch: int = 2) -> DataFrame:
+def stream_train_grouped(spark: SparkSession, data_dir: str, messages_per_batch: int = 2, state_dir: str | None = None) -> DataFrame:
     """Online training with ``messages_per_batch`` consecutive messages per update."""
-    state = job_folder(spark, "stream_train_grouped")
+    state = state_dir or job_folder(spark, "stream_train_grouped")
     return train_from_messages(spark, stream_table(spark, data_dir, "feed_messages"), state, messages_per_batch)
 
 
@@ -67,9 +67,9 @@ def train_from_lines(spark: SparkSession, lines: DataFrame, state_dir: str) -> D
     return trainer.versions().select(*TRAIN_COLUMNS)
 
 
-def stream_train_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_train_lines(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Online training from landed feed lines, one update per non-empty line."""
-    state = job_folder(spark, "stream_train_lines")
+    state = state_dir or job_folder(spark, "stream_train_lines")
     return train_from_lines(spark, stream_table(spark, data_dir, "feed_lines"), state)
 
 
@@ -88,9 +88,9 @@ def land_records(messages: DataFrame, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/records")
 
 
-def land_decoded_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_decoded_records(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Continuously decode the broker stream into a record table and a quarantine."""
-    out = job_folder(spark, "land_decoded_records")
+    out = state_dir or job_folder(spark, "land_decoded_records")
     return land_records(stream_table(spark, data_dir, "feed_messages"), out)
 
 
@@ -100,9 +100,9 @@ def relay_stream(lines: DataFrame, out_dir: str) -> DataFrame:
     return lines.sparkSession.read.parquet(f"{out_dir}/frames")
 
 
-def ndjson_relay(spark: SparkSession, data_dir: str) -> DataFrame:
+def ndjson_relay(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Relay landed feed lines to broker-shaped records as files arrive."""
-    out = job_folder(spark, "ndjson_relay")
+    out = state_dir or job_folder(spark, "ndjson_relay")
     return relay_stream(stream_table(spark, data_dir, "feed_lines"), out)
 
 
@@ -178,9 +178,9 @@ def find_malformed_flag(messages: DataFrame) -> F.Column:
     return malformed_reason(F.col("value"), decode_bytes("value")).isNotNull()
 
 
-def stream_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_monitor(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Running per-partition message, record and quality counts over the broker stream."""
-    out = job_folder(spark, "stream_feed_monitor")
+    out = state_dir or job_folder(spark, "stream_feed_monitor")
     return monitor_counts(stream_table(spark, data_dir, "feed_messages"), out).select(
         "topic", "partition", "messages", "malformed", "records", "trainable", "last_offset"
     )
@@ -215,10 +215,10 @@ def message_errors(messages: DataFrame, model: LinearModel) -> DataFrame:
     )
 
 
-def stream_batch_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_batch_rmse(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Per-message error of the model current at start, over the live feed."""
     model = latest_usable(tables.model_versions(spark, data_dir))
-    out = job_folder(spark, "stream_batch_rmse")
+    out = state_dir or job_folder(spark, "stream_batch_rmse")
     sink_to_folder(message_errors(stream_table(spark, data_dir, "feed_messages"), model), f"{out}/errors", f"{out}/_ckpt")
     return spark.read.parquet(f"{out}/errors")
 
@@ -235,10 +235,10 @@ def score_records(messages: DataFrame, model: LinearModel) -> DataFrame:
     )
 
 
-def score_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_feed_records(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Predict every arriving record with the model current at start."""
     model = latest_usable(tables.model_versions(spark, data_dir))
-    out = job_folder(spark, "score_feed_records")
+    out = state_dir or job_folder(spark, "score_feed_records")
     sink_to_folder(score_records(stream_table(spark, data_dir, "feed_messages"), model), f"{out}/predictions", f"{out}/_ckpt")
     return spark.read.parquet(f"{out}/predictions")
 
@@ -253,7 +253,7 @@ def score_request_stream(requests: DataFrame, versions: DataFrame, out_dir: str)
     return requests.sparkSession.read.parquet(f"{out_dir}/scores")
 
 
-def score_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_requests_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Score prediction requests as they arrive, like the bulk scoring."""
-    out = job_folder(spark, "score_requests_stream")
+    out = state_dir or job_folder(spark, "score_requests_stream")
     return score_request_stream(stream_table(spark, data_dir, "prediction_requests"), tables.model_versions(spark, data_dir), out)

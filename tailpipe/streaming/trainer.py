@@ -133,7 +133,10 @@ class OnlineTrainer:
 
     def versions(self) -> DataFrame:
         """The committed model table: one row per trained batch."""
-        folders = [f"{f}/versions" for _, f in self._committed() if self.fs.exists(f"{f}/versions/_SUCCESS")]
+        committed = [f for _, f in self._committed()]
+        # A short last group counts until a later commit trains it in full.
+        names = [f"{f}/versions" for f in committed] + [f"{f}/provisional" for f in committed[-1:]]
+        folders = [f for f in names if self.fs.exists(f"{f}/_SUCCESS")]
         if not folders:
             raise ValueError("no model version has been committed")
         return self.spark.read.parquet(*folders)
@@ -154,9 +157,13 @@ class OnlineTrainer:
             units.unpersist()
 
     def flush(self) -> None:
-        """Train the held-back incomplete batch at the end of the input."""
+        """Train the held-back incomplete batch at the end of the input.
+
+        Its version is provisional: the messages stay held back, and if more
+        arrive, the whole batch is trained from the model before it.
+        """
         pending, state = self._state()
-        if pending is None:
+        if pending is None or pending.isEmpty():
             return
         self._train(pending.select(*self.unit_columns), state, int(state["epoch"]), final=True)
 
@@ -175,15 +182,15 @@ class OnlineTrainer:
         last_unit = done + n_units
         complete_through = last_unit if final else (last_unit // self.k) * self.k
         ready = numbered.filter(F.col("_unit") < F.lit(complete_through))
-        held = numbered.filter(F.col("_unit") >= F.lit(complete_through)).select(*self.unit_columns)
+        held = units if final else numbered.filter(F.col("_unit") >= F.lit(complete_through)).select(*self.unit_columns)
 
         records = self.decode(ready).withColumn("trained", fx.trainable())
-        # Records are numbered by (unit, pos); the bounds of that key are known
-        # from the unit range, so no pass is spent measuring them.
-        span = (max(n_units, 1) * 256, done << 20, (last_unit + 1) << 20)
+        # Records are numbered by (unit, pos); the bounds of the units are
+        # known, so no pass is spent measuring them.
+        span = (max(n_units, 1) * 256, done, last_unit + 1)
         ordered = add_positions(
-            records.withColumn("_rkey", F.col("_unit") * F.lit(1 << 20) + F.col("pos")),
-            key="_rkey",
+            records,
+            key="_unit",
             order=["_unit", "pos"],
             counters={"tau": F.col("trained")},
             stats=span,
@@ -202,8 +209,9 @@ class OnlineTrainer:
         folder = f"{commit_dir}/attempt={attempt}"
         new_state = dict(state)
         new_state["epoch"] = int(epoch_id)
-        new_state["units_done"] = int(complete_through)
-        new_state["next_batch"] = int(complete_through // self.k) if not final else int(-(-complete_through // self.k))
+        if not final:
+            new_state["units_done"] = int(complete_through)
+            new_state["next_batch"] = int(complete_through // self.k)
         if complete_through > done:
             result = train_batches(rows, X_COLS, "y", start, self.settings)
             # Versions are numbered from the run's next seq by batch id:
@@ -229,9 +237,10 @@ class OnlineTrainer:
                 F.lit(True).alias("committed"),
                 F.current_timestamp().alias("committed_at"),
             )
-            versions.write.parquet(f"{folder}/versions")
-            written = self.spark.read.parquet(f"{folder}/versions")
-            last = written.orderBy(F.col("seq").desc()).limit(1).collect()
+            target = f"{folder}/{'provisional' if final else 'versions'}"
+            versions.write.parquet(target)
+        if complete_through > done and not final:
+            last = self.spark.read.parquet(target).orderBy(F.col("seq").desc()).limit(1).collect()
             new_state["next_seq"] = int(state["next_seq"]) + (new_state["next_batch"] - first_batch)
             if last:
                 top = last[0]
@@ -240,8 +249,7 @@ class OnlineTrainer:
                     weights=[float(w) for w in top["weights"]],
                     intercept=float(top["intercept"]),
                 )
-        if not final:
-            held.write.parquet(f"{folder}/pending")
+        held.write.parquet(f"{folder}/pending")
         progress = self.spark.createDataFrame([tuple(new_state[f.name] for f in PROGRESS_SCHEMA.fields)], PROGRESS_SCHEMA)
         progress.coalesce(1).write.parquet(f"{folder}/progress")
         self.fs.touch(f"{commit_dir}/_COMMITTED_{attempt}")

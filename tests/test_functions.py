@@ -16,11 +16,11 @@ from tailpipe.schema import RECORD_SCHEMA
 
 def test_format_fixed_matches_python(spark):
     random.seed(7)
-    values = [0.125, 2.675, 1.005, -0.00001, -0.0, 0.0, 5e-05, 0.00015, 9.99995, 206.505, 1e13 + 0.5, -2.5]
+    values = [0.125, 2.675, 1.005, -0.00001, -0.0, 0.0, 5e-05, 0.00015, 9.99995, 206.505, 1e13 + 0.5, -2.5, 1e14 + 0.015625, 2.0**53, 2.0**60, 2.0**63, -1e300]
     for _ in range(3000):
         values.append(random.choice([1, -1]) * 10 ** random.uniform(-6, 13))
         values.append(struct.unpack("d", struct.pack("Q", random.getrandbits(64)))[0])
-    values = [v for v in values if math.isfinite(v) and abs(v) < 1e14]
+    values = [v for v in values if math.isfinite(v)]
     df = spark.createDataFrame([(v,) for v in values], "x double")
     rows = df.select("x", format_fixed("x", 2).alias("a"), format_fixed("x", 4).alias("b")).collect()
     for r in rows:

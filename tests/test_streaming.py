@@ -188,3 +188,20 @@ def test_grouped_training_flushes_a_short_last_group(spark, small_feed):
     assert max(r.batch for r in pairs) == 3
     assert single[-1].t == pairs[-1].t
     assert np.allclose(single[-1].weights, pairs[-1].weights, rtol=1e-9)
+
+
+def test_grouped_training_continues_a_short_last_group(spark, small_feed):
+    schema = small_feed.schema
+    ten = small_feed.orderBy("topic", "partition", "offset").limit(10).collect()
+    folder, state = tempfile.mkdtemp(prefix="tailpipe-resumed-"), tempfile.mkdtemp()
+    drop_file(spark, folder, ten[:5], schema, 0)
+    train_from_messages(spark, stream_folder(spark, folder, schema), state, 2)
+    drop_file(spark, folder, ten[5:], schema, 1)
+    train_from_messages(spark, stream_folder(spark, folder, schema), state, 2)
+    resumed = message_trainer(spark, state, 2).versions().orderBy("batch").collect()
+    whole, other = tempfile.mkdtemp(prefix="tailpipe-whole-"), tempfile.mkdtemp()
+    drop_file(spark, whole, ten, schema, 0)
+    train_from_messages(spark, stream_folder(spark, whole, schema), other, 2)
+    unbroken = message_trainer(spark, other, 2).versions().orderBy("batch").collect()
+    assert [(r.batch, r.seq, r.t, r.n) for r in resumed] == [(r.batch, r.seq, r.t, r.n) for r in unbroken]
+    assert np.allclose([r.weights for r in resumed], [r.weights for r in unbroken], rtol=1e-9)

@@ -163,3 +163,11 @@ def test_full_fit_matches_plain_passes(spark):
         assert r.t == tt
         assert np.allclose(list(r.weights) + [r.intercept], theta, rtol=1e-8, atol=1e-10)
         assert r.loss == pytest.approx(loss, rel=1e-8)
+
+
+def test_full_fit_stops_early_on_standardised_features(spark, sf001):
+    vehicles = tables.vehicle_rows(spark, sf001)
+    got = training.fit_from_zero(vehicles, max_iter=200, standardise=True).orderBy("epoch").collect()
+    assert len(got) < 200 and [r.stopped for r in got] == [False] * (len(got) - 1) + [True]
+    losses = [r.loss for r in got]
+    assert min(losses[-5:]) > min(losses[:-5]) - 1e-3
