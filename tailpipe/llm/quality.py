@@ -99,11 +99,10 @@ def fit_grader(rows: np.ndarray, slots: np.ndarray, grades: np.ndarray, count: i
 
 
 def train_grader(rated: DataFrame, grades: int, text: str = "text", most: int = RATED_DOCUMENTS) -> Grader:
-    """Fit a grader to the column ``grade`` of about ``most`` rated rows, drawn by a hash of the row."""
+    """Fit a grader to the column ``grade`` of the rated rows, or of twice ``most`` of them if there are more."""
     ship_package(rated.sparkSession)
-    rated = rated.select("grade", F.col(text).cast("string").alias("text"), F.xxhash64(*rated.columns).alias("draw"))
+    rated = rated.select(F.col("grade").cast("int"), F.col(text).cast("string").alias("text"))
     rated = rated.where(F.col("grade").isNotNull() & F.col("text").isNotNull())
-    share = min(1.0, most / max(1, rated.count()))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,8 +111,7 @@ def train_grader(rated: DataFrame, grades: int, text: str = "text", most: int =
             slots = pa.array([p.tobytes() for p in parts[: len(batch)]], pa.binary())
             yield pa.RecordBatch.from_arrays([batch["grade"], slots], ["grade", "slots"])
 
-    drawn = rated.where(F.pmod("draw", F.lit(1_000_000)) < share * 1_000_000).select(F.col("grade").cast("int"), "text")
-    found = drawn.mapInArrow(features, "grade int, slots binary").limit(2 * most).collect()
+    found = rated.mapInArrow(features, "grade int, slots binary").limit(2 * most).collect()
     slots = [np.frombuffer(r["slots"], np.int32) for r in found]
     rows = np.repeat(np.arange(len(found)), [len(s) for s in slots])
     return fit_grader(rows, np.concatenate([np.zeros(0, np.int32), *slots]), np.array([r["grade"] for r in found], int), grades)
@@ -148,10 +146,16 @@ def grade_documents(docs: DataFrame, grader: Grader, text: str = "text", keep_te
     return spread(kept).mapInArrow(grade, schema + "expected_grade double, p_top double, selected boolean")
 
 
-def rated_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with their grade: toxic, poor or good.  Unlabelled documents are left out."""
+def rated_documents(docs: DataFrame, labels: DataFrame, most: int = RATED_DOCUMENTS) -> DataFrame:
+    """Texts with their grade (toxic, poor or good) of about ``most`` labelled documents, drawn by a hash.
+
+    The labels are drawn before they meet the texts, so no text is shuffled.
+    """
     grade = F.when(F.col("toxic") == 1, TOXIC).when(F.col("quality") == 0, POOR).when(F.col("quality") == 1, GOOD)
-    return docs.select("doc_id", "text").join(labels.select("doc_id", grade.alias("grade")), "doc_id")
+    graded = labels.select("doc_id", grade.alias("grade")).where(F.col("doc_id").isNotNull() & F.col("grade").isNotNull())
+    share = min(1.0, most / max(1, graded.count()))
+    drawn = graded.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).limit(2 * most)
+    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
 
 
 def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
