@@ -40,6 +40,10 @@ def ensure_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+#: Whether shuffle files go when a query ends, not when the driver collects garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
@@ -75,10 +79,16 @@ def write_once(df: DataFrame, job: str) -> DataFrame:
     """Write an intermediate table to a new shared folder and read it from there.
 
     Later steps then neither recompute it nor depend on the executors that made it.
+    The shuffle files of the write are of no more use, so Spark removes them at once.
     """
     spark = df.sparkSession
     path = f"{job_folder(spark, job)}/table"
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
