@@ -6,6 +6,8 @@ import io
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,21 +77,48 @@ def job_folder(spark: SparkSession, job: str) -> str:
     return path
 
 
-def write_once(df: DataFrame, job: str) -> DataFrame:
-    """Write an intermediate table to a new shared folder and read it from there.
+def _write_table(df: DataFrame, folder: str) -> DataFrame:
+    """Write a table into a new folder and read it from there.
 
-    Later steps then neither recompute it nor depend on the executors that made it.
     The shuffle files of the write are of no more use, so Spark removes them at once.
     """
     spark = df.sparkSession
-    path = f"{job_folder(spark, job)}/table"
     before = spark.conf.get(SHUFFLE_CLEANUP)
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        df.write.parquet(path)
+        df.write.parquet(f"{folder}/table")
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(f"{folder}/table")
+
+
+def write_once(df: DataFrame, job: str) -> DataFrame:
+    """Write an intermediate table to a new shared folder and read it from there.
+
+    Later steps then neither recompute it nor depend on the executors that made it.
+    """
+    return _write_table(df, job_folder(df.sparkSession, job))
+
+
+@contextmanager
+def passing_tables(spark: SparkSession, job: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like :func:`write_once` whose tables are removed at the end of the block.
+
+    What outlives the block must be written before it ends.
+    """
+    from tailpipe.sources.files import FileStore
+
+    made = []
+
+    def write(df: DataFrame) -> DataFrame:
+        made.append(job_folder(spark, job))
+        return _write_table(df, made[-1])
+
+    try:
+        yield write
+    finally:
+        for folder in made:
+            FileStore(spark).remove_folder(folder)
 
 
 _SHIPPED: set[str] = set()

@@ -31,6 +31,10 @@ class FileStore:
     def make_folder(self, path: str) -> None:
         self._fs(path).mkdirs(self._path(path))
 
+    def remove_folder(self, path: str) -> None:
+        """Remove a folder that the caller has made in the same run."""
+        self._fs(path).delete(self._path(path), True)
+
     def list_names(self, path: str) -> list[str]:
         if not self.exists(path):
             return []
