@@ -11,7 +11,7 @@ last round compares the pairs that are still apart.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tailpipe.llm.components import components
 from tailpipe.llm.token_counts import by_bytes
 from tailpipe.llm.words import mix, window_hashes, word_hashes, words_of
-from tailpipe.session import ship_package, write_once
+from tailpipe.session import passing_tables, ship_package, write_once
 from tailpipe.sources.tables import read_table, spread
 
 WORDS, PERCENT = 3, 90
@@ -132,11 +132,16 @@ def _may_link(x: str, y: str, percent: int) -> Column:
     return fits & (unlike <= total - 2 * _least_overlap(total, percent))
 
 
-def _linked(rows: DataFrame, sets: DataFrame, pairs: DataFrame, n: int, percent: int, job: str) -> DataFrame:
-    """The pairs (a, b) of sets that are alike enough, by comparing the sets in full."""
-    pairs = write_once(pairs.select("a", "b"), job)
+def _linked(
+    rows: DataFrame, sets: DataFrame, pairs: DataFrame, n: int, percent: int, write: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The pairs (a, b) of sets that are alike enough, by comparing the sets in full.
+
+    ``write`` stores the tables that the comparison reads.
+    """
+    pairs = write(pairs.select("a", "b"))
     asked = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct().join(sets.select("set", "key"), "set")
-    asked = write_once(asked.withColumnRenamed("key", "asked"), job)
+    asked = write(asked.withColumnRenamed("key", "asked"))
     if asked.count() <= BROADCAST_ROWS:
         asked = F.broadcast(asked)
 
@@ -159,13 +164,13 @@ def _linked(rows: DataFrame, sets: DataFrame, pairs: DataFrame, n: int, percent:
             yield pa.RecordBatch.from_pydict({k: batch[k].filter(pa.array(alike, pa.bool_())) for k in ("a", "b")})
 
     texts = rows.join(asked, F.col("key").eqNullSafe(F.col("asked"))).select("set", "text")
-    grams = write_once(texts.mapInArrow(read, "set long, grams binary"), job)
+    grams = write(texts.mapInArrow(read, "set long, grams binary"))
     for side in ("a", "b"):
         pairs = pairs.join(grams.select(F.col("set").alias(side), F.col("grams").alias(f"grams_{side}")), side)
-    return write_once(pairs.mapInArrow(compare, "a long, b long").distinct(), job)
+    return pairs.mapInArrow(compare, "a long, b long").distinct()
 
 
-def _still_apart(posted: DataFrame, sets: DataFrame, merged: DataFrame | None, turn: int, job: str) -> DataFrame:
+def _still_apart(posted: DataFrame, sets: DataFrame, merged: DataFrame | None, turn: int) -> DataFrame:
     """Fronts' n-grams that sets of different components share.
 
     ``main`` is the first set that has the n-gram, in an order that differs with each turn.
@@ -180,7 +185,7 @@ def _still_apart(posted: DataFrame, sets: DataFrame, merged: DataFrame | None, t
     mixed = placed.groupBy("gram").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.min(F.struct("order", "set", "size", "sketch", "component")).alias("main")
     )
-    return write_once(placed.join(mixed.where("low <> high").select("gram", "main"), "gram"), job)
+    return placed.join(mixed.where("low <> high").select("gram", "main"), "gram")
 
 
 def near_duplicates(docs: DataFrame, n: int = WORDS, percent: int = PERCENT, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -191,7 +196,8 @@ def near_duplicates(docs: DataFrame, n: int = WORDS, percent: int = PERCENT, tex
     Null texts and texts without words have an empty set and are linked with
     nothing.  Rows with a null key join a group but never name it.
     """
-    ship_package(docs.sparkSession)
+    spark = docs.sparkSession
+    ship_package(spark)
     job = "near_duplicates"
     rows = spread(docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")))
     described = write_once(_fronts(rows, n, percent), job)
@@ -204,29 +210,32 @@ def near_duplicates(docs: DataFrame, n: int = WORDS, percent: int = PERCENT, tex
 
     links, merged = None, None
     for turn in range(STAR_ROUNDS):
-        placed = _still_apart(posted, sets, merged, turn, job)
-        x, y = placed.where("component <> main.component").alias("x"), F.col("x.main")
-        near = x.where(_may_link("x", "x.main", percent)).select(F.col("x.set").alias("a"), y["set"].alias("b"))
-        found = _linked(rows, sets, near.groupBy("a").agg(F.min_by("b", F.xxhash64("b", F.lit(turn))).alias("b")), n, percent, job)
+        with passing_tables(spark, job) as write:
+            x, y = _still_apart(posted, sets, merged, turn).where("component <> main.component").alias("x"), F.col("x.main")
+            near = x.where(_may_link("x", "x.main", percent)).select(F.col("x.set").alias("a"), y["set"].alias("b"))
+            near = near.groupBy("a").agg(F.min_by("b", F.xxhash64("b", F.lit(turn))).alias("b"))
+            found = write_once(_linked(rows, sets, near, n, percent, write), job)
         links = found if links is None else links.union(found)
         merged = components(links, job)
 
-    placed = _still_apart(posted, sets, merged, STAR_ROUNDS, job)
-    x, y = placed.where("component <> main.component").alias("x"), placed.alias("y")
-    once = (F.col("y.component") == F.col("y.main.component")) | (F.col("x.set") < F.col("y.set"))
-    same = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") != F.col("y.component"))
-    met = x.join(y, same & once & _may_link("x", "y", percent))
-    left, right = (F.struct(f"{side}.set", f"{side}.size", f"{side}.place") for side in "xy")
-    met = met.select(F.least(left, right).alias("a"), F.greatest(left, right).alias("b"))
-    met = met.groupBy(F.col("a.set").alias("a"), F.col("b.set").alias("b")).agg(
-        F.count("*").alias("common"),
-        F.max("a.size").alias("size_a"),
-        F.max("b.size").alias("size_b"),
-        F.least(F.max("a.size") - F.max("a.place"), F.max("b.size") - F.max("b.place")).alias("rest"),
-    )
-    # Up to the last shared n-gram at the front all common ones are known.
-    met = met.where(F.col("common") + F.col("rest") - 1 >= _least_overlap(F.col("size_a") + F.col("size_b"), percent))
-    merged = components(links.union(_linked(rows, sets, met, n, percent, job)), job)
+    with passing_tables(spark, job) as write:
+        placed = write(_still_apart(posted, sets, merged, STAR_ROUNDS))
+        x, y = placed.where("component <> main.component").alias("x"), placed.alias("y")
+        once = (F.col("y.component") == F.col("y.main.component")) | (F.col("x.set") < F.col("y.set"))
+        same = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") != F.col("y.component"))
+        met = x.join(y, same & once & _may_link("x", "y", percent))
+        left, right = (F.struct(f"{side}.set", f"{side}.size", f"{side}.place") for side in "xy")
+        met = met.select(F.least(left, right).alias("a"), F.greatest(left, right).alias("b"))
+        met = met.groupBy(F.col("a.set").alias("a"), F.col("b.set").alias("b")).agg(
+            F.count("*").alias("common"),
+            F.max("a.size").alias("size_a"),
+            F.max("b.size").alias("size_b"),
+            F.least(F.max("a.size") - F.max("a.place"), F.max("b.size") - F.max("b.place")).alias("rest"),
+        )
+        # Up to the last shared n-gram at the front all common ones are known.
+        met = met.where(F.col("common") + F.col("rest") - 1 >= _least_overlap(F.col("size_a") + F.col("size_b"), percent))
+        found = write_once(_linked(rows, sets, met, n, percent, write), job)
+    merged = components(links.union(found), job)
 
     grouped = sets.select("set", "key").join(merged, F.col("set") == F.col("node"), "left")
     grouped = grouped.select("set", "key", F.coalesce("component", "set").alias("component"))
