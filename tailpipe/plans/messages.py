@@ -185,9 +185,12 @@ def find_resent(messages: DataFrame) -> DataFrame:
     Payloads are compared by SHA-256 digest.  The first offset of each
     payload is found by an aggregation (partial per task, so a large group of
     copies is never gathered in one place) and joined back; adaptive
-    execution splits a skewed join partition.
+    execution splits a skewed join partition.  Records are counted before the
+    join, so that it moves no payloads.
     """
-    m = messages.filter(F.col("value").isNotNull()).select(*POSITION, "key", F.sha2("value", 256).alias("digest"), "value")
+    m = spread(messages).filter(F.col("value").isNotNull()).select(
+        *POSITION, "key", F.sha2("value", 256).alias("digest"), object_count(decode_bytes("value")).alias("n_records")
+    )
     firsts = (
         m.groupBy("topic", "partition", "key", "digest")
         .agg(F.min("offset").alias("original_offset"), F.count(F.lit(1)).alias("copies"))
@@ -207,7 +210,7 @@ def find_resent(messages: DataFrame) -> DataFrame:
         & (m["digest"] == firsts["f_digest"])
     )
     joined = m.join(firsts, cond, "inner").filter(F.col("offset") > F.col("original_offset"))
-    return joined.select(*POSITION, "original_offset", object_count(decode_bytes("value")).alias("n_records"))
+    return joined.select(*POSITION, "original_offset", "n_records")
 
 
 def resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
