@@ -27,7 +27,7 @@ SLOTS = 1 << 18
 #: Bound on the rated documents that the model is fitted on.
 RATED_DOCUMENTS = 8000
 #: Slots that fewer rated documents use get no weight.
-LEAST_DOCUMENTS = 20
+LEAST_DOCUMENTS = 5
 ROUNDS, RATE, PENALTY = 200, 0.05, 2e-3
 BATCH_BYTES = 8 << 20
 
@@ -65,23 +65,38 @@ def slots_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return pairs // SLOTS, pairs % SLOTS
 
 
+def telling(rows: np.ndarray, slots: np.ndarray, grades: np.ndarray, count: int) -> np.ndarray:
+    """How strongly each slot tells grades apart: the largest log ratio between its shares above and below a threshold.
+
+    At least 1, so that slots which tell little can still add up.
+    """
+    out = np.ones(SLOTS)
+    for k in range(1, count):
+        above = grades >= k
+        shares = [(np.bincount(slots[side[rows]], minlength=SLOTS) + 1) / (side.sum() + 2) for side in (above, ~above)]
+        out = np.maximum(out, np.abs(np.log(shares[0] / shares[1])))
+    return out
+
+
 def fit_grader(rows: np.ndarray, slots: np.ndarray, grades: np.ndarray, count: int) -> Grader:
     """Fit weights and thresholds to rated rows by maximum likelihood with a ridge penalty.
 
-    ``count`` is the number of grades, from 0.
+    ``count`` is the number of grades, from 0.  The penalty is lighter on slots
+    that tell the grades apart, so that a rare insult gets a weight of its own.
     """
     weights = np.zeros(SLOTS)
     if not len(grades):
         return Grader(weights, np.zeros(count - 1))
     often = np.bincount(slots, minlength=SLOTS) >= LEAST_DOCUMENTS
     rows, slots = rows[often[slots]], slots[often[slots]]
+    scale = telling(rows, slots, grades, count)
     reached = np.array([(grades >= k).mean() for k in range(1, count)]).clip(0.001, 0.999)
     first, steps = -np.log(reached[0] / (1 - reached[0])), np.log(np.diff(-np.log(reached / (1 - reached))).clip(0.01))
     values = [weights, np.array([first]), steps]
     means, squares = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
     for step in range(1, ROUNDS + 1):
         thresholds = np.cumsum(np.concatenate([values[1], np.exp(values[2])]))
-        score = np.bincount(rows, values[0][slots], len(grades))
+        score = np.bincount(rows, (scale * values[0])[slots], len(grades))
         below = 1 - Grader(weights, thresholds).chances(score)
         below = np.column_stack([np.zeros(len(score)), below, np.ones(len(score))])
         at = np.arange(len(score))
@@ -90,12 +105,12 @@ def fit_grader(rows: np.ndarray, slots: np.ndarray, grades: np.ndarray, count: i
         slope = (1 - high - low) / len(score)
         edges = np.bincount(grades, -high * (1 - high) / chance, count)[:-1] + np.bincount(grades, low * (1 - low) / chance, count)[1:]
         edges = np.cumsum(edges[::-1])[::-1] / len(score)
-        slopes = [np.bincount(slots, slope[rows], SLOTS) + PENALTY * values[0], edges[:1], edges[1:] * np.exp(values[2])]
+        slopes = [scale * np.bincount(slots, slope[rows], SLOTS) + PENALTY * values[0], edges[:1], edges[1:] * np.exp(values[2])]
         for i, s in enumerate(slopes):
             means[i] += 0.1 * (s - means[i])
             squares[i] += 0.01 * (s**2 - squares[i])
             values[i] = values[i] - RATE * (means[i] / (1 - 0.9**step)) / (np.sqrt(squares[i] / (1 - 0.99**step)) + 1e-8)
-    return Grader(values[0], np.cumsum(np.concatenate([values[1], np.exp(values[2])])))
+    return Grader(scale * values[0], np.cumsum(np.concatenate([values[1], np.exp(values[2])])))
 
 
 def train_grader(rated: DataFrame, grades: int, text: str = "text", most: int = RATED_DOCUMENTS) -> Grader:

@@ -231,6 +231,21 @@ def test_grades(spark, nothing):
     assert quality.grade_documents(nothing, quality.train_grader(nothing.withColumn("grade", F.lit(1)), 3)).count() == 0
 
 
+def test_rare_insults_count(spark):
+    rng = random.Random(6)
+    insults = [f"made{i}up" for i in range(30)]
+
+    def text(i: int) -> str:
+        own = [rng.choice(["a", "the", "of", "house", "river", "stone"]) for _ in range(rng.randint(5, 60))]
+        return " ".join([*own, insults[i // 4 % 30]] if i % 4 == 0 else own)
+
+    # Every insult is in ten of the rated texts.
+    rated = [(i, text(i), quality.GOOD if i % 4 else quality.TOXIC) for i in range(1200)]
+    grader = quality.train_grader(spark.createDataFrame(rated, "doc_id long, text string, grade int"), 3)
+    fresh = spark.createDataFrame([(i, text(i)) for i in range(120)], "doc_id long, text string")
+    assert all(r.selected == (r.doc_id % 4 > 0) for r in quality.grade_documents(fresh, grader).collect())
+
+
 def test_jobs_return_every_document(spark, sf001):
     n = spark.read.parquet(f"{sf001}/documents.parquet").count()
     kept = substring_dedup.corpus_without_repeats(spark, sf001)
