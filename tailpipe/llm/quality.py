@@ -135,9 +135,10 @@ def train_grader(rated: DataFrame, grades: int, text: str = "text", most: int =
 def grade_documents(docs: DataFrame, grader: Grader, text: str = "text", keep_text: bool = False) -> DataFrame:
     """Add ``expected_grade``, ``p_top`` (the chance of the highest grade) and ``selected`` to every row.
 
-    A row is selected if the highest grade is more likely than not.  Null text
-    counts as empty and is not selected, as there is nothing to keep.  The
-    text goes unless ``keep_text`` is set.
+    A row is selected unless the highest grade is less likely than not.  So a
+    grader that had no rated rows to learn from, whose chances are all 0.5,
+    selects every text.  Null text counts as empty and is not selected, as there
+    is nothing to keep.  The text goes unless ``keep_text`` is set.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -154,7 +155,7 @@ def grade_documents(docs: DataFrame, grader: Grader, text: str = "text", keep_te
                 row, slot = slots_of(batch[text])
                 chances = own.chances(np.bincount(row, own.weights[slot], len(batch)))
                 filled = np.bincount(row, minlength=len(batch)) > 0
-                found = [pa.array(chances.sum(axis=1)), pa.array(chances[:, -1]), pa.array((chances[:, -1] > 0.5) & filled)]
+                found = [pa.array(chances.sum(axis=1)), pa.array(chances[:, -1]), pa.array((chances[:, -1] >= 0.5) & filled)]
                 yield pa.RecordBatch.from_arrays([batch[f.name] for f in others] + found, [f.name for f in others] + new)
 
     schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in others)

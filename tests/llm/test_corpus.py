@@ -246,6 +246,12 @@ def test_rare_insults_count(spark):
     assert all(r.selected == (r.doc_id % 4 > 0) for r in quality.grade_documents(fresh, grader).collect())
 
 
+def test_without_ratings_every_text_is_selected(docs, texts, nothing):
+    grader = quality.train_grader(nothing.withColumn("grade", F.lit(1)), 3)
+    found = {r.doc_id: r.selected for r in quality.grade_documents(docs, grader).collect()}
+    assert found == {i: bool(words(t)) for i, t in enumerate(texts)}
+
+
 def test_jobs_return_every_document(spark, sf001):
     n = spark.read.parquet(f"{sf001}/documents.parquet").count()
     kept = substring_dedup.corpus_without_repeats(spark, sf001)
