@@ -188,6 +188,43 @@ def _still_apart(posted: DataFrame, sets: DataFrame, merged: DataFrame | None, t
     return placed.join(mixed.where("low <> high").select("gram", "main"), "gram")
 
 
+def _distinct_sets(rows: DataFrame, n: int, percent: int, job: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every row's description, the distinct sets, and the n-grams that fronts of several sets have."""
+    described = write_once(_fronts(rows, n, percent), job)
+    one = [F.first(c).alias(c) for c in ("size", "sketch", "front")]
+    sets = write_once(described.where("size > 0").groupBy("set").agg(F.min("key").alias("key"), *one), job)
+
+    posted = sets.select("set", F.posexplode("front").alias("place", "gram"))
+    shared = posted.groupBy("gram").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low <> high")
+    return described, sets, write_once(posted.join(shared.select("gram"), "gram"), job)
+
+
+def count_links(docs: DataFrame, n: int = WORDS, percent: int = PERCENT, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """For every row its key and ``n_links``, the number of other rows that are linked with it.
+
+    Links are those of :func:`near_duplicates`.  Here every pair of distinct
+    sets that may be linked is compared, so the work grows with the square of a
+    group's distinct sets; equal sets are compared once.
+    """
+    spark = docs.sparkSession
+    ship_package(spark)
+    job = "count_links"
+    rows = spread(docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")))
+    described, sets, posted = _distinct_sets(rows, n, percent, job)
+    placed = posted.join(sets.select("set", "size", "sketch"), "set")
+    x, y = placed.alias("x"), placed.alias("y")
+    met = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.set") < F.col("y.set")) & _may_link("x", "y", percent))
+    met = met.select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct()
+    with passing_tables(spark, job) as write:
+        found = write_once(_linked(rows, sets, met, n, percent, write), job)
+
+    copies = described.where("size > 0").groupBy("set").agg(F.count("*").alias("copies"))
+    both = found.union(found.select("b", "a")).toDF("set", "other")
+    others = both.join(copies.toDF("other", "n"), "other").groupBy("set").agg(F.sum("n").alias("others"))
+    links = copies.join(others, "set", "left").select("set", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"))
+    return described.join(links, "set", "left").select(F.col("key").alias(key), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
+
 def near_duplicates(docs: DataFrame, n: int = WORDS, percent: int = PERCENT, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Groups of rows whose sets of word n-grams are linked by a Jaccard similarity of ``percent`` or more.
 
@@ -200,13 +237,7 @@ def near_duplicates(docs: DataFrame, n: int = WORDS, percent: int = PERCENT, tex
     ship_package(spark)
     job = "near_duplicates"
     rows = spread(docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")))
-    described = write_once(_fronts(rows, n, percent), job)
-    one = [F.first(c).alias(c) for c in ("size", "sketch", "front")]
-    sets = write_once(described.where("size > 0").groupBy("set").agg(F.min("key").alias("key"), *one), job)
-
-    posted = sets.select("set", F.posexplode("front").alias("place", "gram"))
-    shared = posted.groupBy("gram").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low <> high")
-    posted = write_once(posted.join(shared.select("gram"), "gram"), job)
+    described, sets, posted = _distinct_sets(rows, n, percent, job)
 
     links, merged = None, None
     for turn in range(STAR_ROUNDS):

@@ -125,6 +125,14 @@ def test_near_duplicates(docs, texts, nothing, n, percent):
     assert jaccard_join.near_duplicates(nothing, n, percent).count() == 0
 
 
+def test_links_are_counted(docs, texts, nothing):
+    lower = [words(re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) for t in texts]
+    sets = [{tuple(w[i : i + 3]) for i in range(max(1, len(w) - 2))} if w else set() for w in lower]
+    want = {i: sum(i != j and bool(a) and 100 * len(a & b) >= 90 * len(a | b) for j, b in enumerate(sets)) for i, a in enumerate(sets)}
+    assert {r.doc_id: r.n_links for r in jaccard_join.count_links(docs, 3, 90).collect()} == want
+    assert max(want.values()) > 2 and jaccard_join.count_links(nothing).count() == 0
+
+
 def test_contained_items(spark, docs, texts, nothing):
     items = [(0, texts[len(ODD) + 1]), (1, " ".join(texts[len(ODD) + 2].split()[:18])), (2, None), (3, "too short"), (4, texts[len(ODD) + 1])]
     table = spark.createDataFrame(items, "item_id long, text string")
