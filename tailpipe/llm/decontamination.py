@@ -28,14 +28,14 @@ def text_words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text.cast("string")), r"[^\p{L}\p{N}]+"), "")
 
 
-def _shingles(words: Column, size: int, name: Callable[[Column], Column]) -> Column:
+def _shingles(words: Column, size: Column, name: Callable[[Column], Column]) -> Column:
     """A name for every run of ``size`` words; null if there are fewer words."""
     last = F.size(words) - (size - 1)
     return F.when(last >= 1, F.transform(F.sequence(F.lit(1), last), lambda i: name(F.slice(words, i, size))))
 
 
-def _spelled(words: Column) -> Column:
-    return F.array_distinct(_shingles(words, SHINGLE_WORDS, lambda run: F.array_join(run, " ")))
+def _spelled(words: Column, size: Column) -> Column:
+    return F.array_distinct(_shingles(words, size, lambda run: F.array_join(run, " ")))
 
 
 def _small(table: DataFrame) -> DataFrame:
@@ -57,11 +57,13 @@ def contained_items(
     Returns the document's key, the item's key and ``containment``, one row per
     pair; items with equal words count as one, named by the least key, and so
     do rows with equal keys, by the one that contains most.  Null texts contain
-    nothing, and items with fewer words than a shingle are not searched for.
+    nothing.  An item with fewer words than a shingle is one shingle of its own
+    length, so a document contains it wherever these words follow each other.
     """
     worded = items.select(F.col(item_key).alias("item"), text_words(F.col(item_text)).alias("words"))
-    known = worded.where(F.size("words") >= SHINGLE_WORDS).groupBy("words").agg(F.min("item").alias("item"))
-    hashes = F.array_sort(F.array_distinct(_shingles(F.col("words"), SHINGLE_WORDS, F.xxhash64)))
+    known = worded.where(F.size("words") > 0).groupBy("words").agg(F.min("item").alias("item"))
+    known = known.withColumn("run", F.least(F.size("words"), F.lit(SHINGLE_WORDS)))
+    hashes = F.array_sort(F.array_distinct(_shingles(F.col("words"), F.col("run"), F.xxhash64)))
     hashed = known.select("item", hashes.alias("hashes"))
     # Parts by size, each up to twice the size of the one before.
     most = F.pow(F.lit(2.0), F.ceil(F.log2(F.size("hashes"))))
@@ -71,14 +73,16 @@ def contained_items(
     rows = spread(docs.select(F.col(key).alias("key"), F.col(text).alias("text")))
     # A column of its own, else the text would be split again for each shingle.
     words = rows.select("key", text_words(F.col("text")).alias("words"))
-    shingles = words.select("key", F.explode(_shingles(F.col("words"), SHINGLE_WORDS, F.xxhash64)).alias("hash"))
+    runs = sorted(r["run"] for r in known.select("run").distinct().collect())
+    hashes = [F.coalesce(_shingles(F.col("words"), F.lit(n), F.xxhash64), F.array().cast("array<bigint>")) for n in runs or [SHINGLE_WORDS]]
+    shingles = words.select("key", F.explode(F.concat(*hashes)).alias("hash"))
     found = shingles.join(_small(sketches), "hash").select(F.col("key").alias("found"), "item").distinct()
     found = write_once(found, "decontamination")
 
     pairs = rows.join(_small(found), F.col("key").eqNullSafe(F.col("found")))
     pairs = pairs.select("key", "item", text_words(F.col("text")).alias("words"))
-    spelled = known.select("item", _spelled(F.col("words")).alias("wanted"))
-    common = F.size(F.array_intersect("wanted", _spelled(F.col("words"))))
+    spelled = known.select("item", "run", _spelled(F.col("words"), F.col("run")).alias("wanted"))
+    common = F.size(F.array_intersect("wanted", _spelled(F.col("words"), F.col("run"))))
     shares = pairs.join(_small(spelled), "item").select("key", "item", (common / F.size("wanted")).alias("containment"))
     best = shares.where(F.col("containment") >= share).groupBy("key", "item").agg(F.max("containment").alias("containment"))
     return best.select(F.col("key").alias(key), F.col("item").alias(item_key), "containment")

@@ -147,6 +147,14 @@ def test_contained_items(spark, docs, texts, nothing):
     assert decontamination.contained_items(docs, table.limit(0)).count() == 0
 
 
+def test_short_items_are_found(spark):
+    texts = ["He said: to be, or not!", "not to be", "to or be", "他说，今天天气很好。然后走了", None, "", "be"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(0, "To be"), (1, "今天天气很好"), (2, "to be or not"), (3, "..."), (4, "he said to be or not")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.containment) for r in decontamination.contained_items(table, items).collect()}
+    assert found == {(0, 0, 1.0), (1, 0, 1.0), (3, 1, 1.0), (0, 2, 1.0), (0, 4, 1.0)}
+
+
 def test_secrets(spark, nothing):
     rng = random.Random(1)
     key = "".join(rng.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789") for _ in range(48))
