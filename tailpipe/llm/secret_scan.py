@@ -25,7 +25,7 @@ LEAST_ASSIGNED = 6
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 #: Strings that the tests judge; possessive, so that no part is tried twice.
-RANDOM = r"[A-Za-z0-9+/_-]{24,}+"
+RANDOM = r"[A-Za-z0-9+/_-]{16,}+"
 
 ALPHABETS = {
     "[0-9a-f]+": "0123456789abcdef",
@@ -39,7 +39,7 @@ ALPHABETS = {
 #: A random string is dismissed by mistake at most this often among all dismissed.
 FALSE_DISMISSALS = 0.01
 #: Upper ends of the length classes but the last.
-LENGTH_CLASSES = [32, 48, 64, 128]
+LENGTH_CLASSES = [23, 32, 48, 64, 128]
 #: Chances are counted in steps of a twentieth of a power of ten, down to 1e-30.
 STEPS_PER_POWER, SMALLEST_POWER = 20, 30
 KINDS = ["assign", "access", "hex", "random"]

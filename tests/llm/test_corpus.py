@@ -176,6 +176,16 @@ def test_secrets(spark, nothing):
     assert secret_scan.find_secrets(nothing).count() == 0
 
 
+def test_short_random_keys_are_suspected(spark):
+    # Keys made up for the test, without a label.
+    keys = ["q7RzK2mXv9LpT4wB", "Zt5Yc8NdQ1hVk3JxW6sF"]
+    rows = spark.createDataFrame([(i, f"see {key} there") for i, key in enumerate(keys)], "doc_id long, text string")
+    found = secret_scan.find_secrets(rows).collect()
+    assert {r.doc_id: [tuple(s) for s in r.secrets] for r in found} == {
+        i: [(4, secret_scan.KINDS.index("random"), 4 + len(key))] for i, key in enumerate(keys)
+    }
+
+
 def test_url_rules(spark):
     urls = ["http://A.net/x?q#f", "https://b.example.NET/en/1", "http://example.net/en", "http://net", "http://xnet/", None, "no scheme", "http://a.org/fr/?x", "a://b://c.net/"]
     pages = spark.createDataFrame([(i, u, "clash") for i, u in enumerate(urls * 2)], "page_id long, url string, host string")
