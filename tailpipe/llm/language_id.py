@@ -62,6 +62,10 @@ class Batch(NamedTuple):
         return np.where((at >= 0)[..., None], values[np.maximum(at, 0), np.arange(len(self.lengths))], 0)
 
 
+def _parts(word: bytes) -> list[bytes]:
+    return [word[a : a + LONGEST] for a in range(0, len(word), LONGEST)]
+
+
 def _batch(words: list[bytes]) -> Batch:
     lengths = np.array([len(w) for w in words])
     top = int(lengths[0])
@@ -122,7 +126,7 @@ def train_network(texts: list[tuple[str, str]], steps: int = STEPS, seed: int =
 
     Without any word to learn from, the network knows no language.
     """
-    words = [(w[:LONGEST], lang) for text, lang in texts for w in text.encode().split()]
+    words = [(part, lang) for text, lang in texts for w in text.encode().split() for part in _parts(w)]
     languages = tuple(sorted({lang for _, lang in words}))
     rng = np.random.default_rng(seed)
     shapes = {f"{k}_{way}": shape for way in ("forwards", "backwards") for k, shape in (("x", (256, 3 * STATE)), ("u", (STATE, 3 * STATE)), ("v", (STATE, len(languages))))}
@@ -155,7 +159,7 @@ def train_network(texts: list[tuple[str, str]], steps: int = STEPS, seed: int =
 
 def word_evidence(network: Network, texts: list[str]) -> np.ndarray:
     """For each word, the sum of each language's probability over its positions."""
-    parts = [(w[a : a + LONGEST], i) for i, w in enumerate(t.encode() for t in texts) for a in range(0, len(w), LONGEST)]
+    parts = [(part, i) for i, t in enumerate(texts) for part in _parts(t.encode())]
     parts.sort(key=lambda part: -len(part[0]))
     out = np.zeros((len(texts), len(network.languages)), np.float32)
     for low in range(0, len(parts), WORDS_AT_A_TIME):

@@ -238,6 +238,19 @@ def test_language(spark, nothing):
     assert {r.lang_pred for r in language_id.predict_language(nothing.union(nothing), empty).collect()} == set()
 
 
+def test_long_words_are_learned_whole():
+    rng = random.Random(8)
+
+    def text(sounds: str) -> str:
+        return "".join(rng.choice(sounds) for _ in range(60))
+
+    # Sentences without spaces that begin alike in both languages.
+    network = language_id.train_network([("x" * 24 + text(own), own) for own in ("abc", "def") for _ in range(30)], steps=80)
+    evidence = language_id.word_evidence(network, [text("abc"), text("def")])
+    assert evidence.argmax(axis=1).tolist() == [0, 1]
+    assert (evidence.max(axis=1) > 0.9 * evidence.sum(axis=1)).all()
+
+
 def test_grades(spark, nothing):
     rng = random.Random(5)
     marks = {quality.TOXIC: "awful", quality.POOR: "BUY!!", quality.GOOD: "fine"}
