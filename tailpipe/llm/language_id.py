@@ -30,11 +30,12 @@ STATE = 16
 LONGEST = 24
 #: Bound on the labelled documents of each language that the network learns from.
 DOCUMENTS_PER_LANGUAGE = 500
-#: Bound on the languages learned, the most frequent ones.
-MOST_LANGUAGES = 200
 STEPS, BATCH, RATE = 600, 512, 0.01
 WORDS_AT_A_TIME = 8192
 BATCH_BYTES = 8 << 20
+MEMO_WORDS = 1_000_000
+#: With more languages than this, fewer words are held at a time, as each has a value for every language.
+FEW_LANGUAGES = 16
 
 
 class Network(NamedTuple):
@@ -62,6 +63,11 @@ class Batch(NamedTuple):
         return np.where((at >= 0)[..., None], values[np.maximum(at, 0), np.arange(len(self.lengths))], 0)
 
 
+def _held(most: int, languages: int) -> int:
+    """How much of ``most`` is held at a time with so many languages."""
+    return max(1, most * FEW_LANGUAGES // max(FEW_LANGUAGES, languages))
+
+
 def _parts(word: bytes) -> list[bytes]:
     return [word[a : a + LONGEST] for a in range(0, len(word), LONGEST)]
 
@@ -132,7 +138,10 @@ def train_network(texts: list[tuple[str, str]], steps: int = STEPS, seed: int =
     shapes = {f"{k}_{way}": shape for way in ("forwards", "backwards") for k, shape in (("x", (256, 3 * STATE)), ("u", (STATE, 3 * STATE)), ("v", (STATE, len(languages))))}
     weights = {k: rng.normal(0, 0.2, shape).astype(np.float32) for k, shape in shapes.items()}
     weights["bias"] = np.zeros(len(languages), np.float32)
-    by_language = [[w for w, lang in words if lang == own] for own in languages]
+    grouped: dict[str, list[bytes]] = {own: [] for own in languages}
+    for w, lang in words:
+        grouped[lang].append(w)
+    by_language = list(grouped.values())
     mean, square = ({k: np.zeros_like(w) for k, w in weights.items()} for _ in range(2))
     for step in range(1, steps * bool(languages) + 1):
         target = rng.integers(len(languages), size=BATCH)
@@ -162,8 +171,9 @@ def word_evidence(network: Network, texts: list[str]) -> np.ndarray:
     parts = [(part, i) for i, t in enumerate(texts) for part in _parts(t.encode())]
     parts.sort(key=lambda part: -len(part[0]))
     out = np.zeros((len(texts), len(network.languages)), np.float32)
-    for low in range(0, len(parts), WORDS_AT_A_TIME):
-        some = parts[low : low + WORDS_AT_A_TIME]
+    size = _held(WORDS_AT_A_TIME, len(network.languages))
+    for low in range(0, len(parts), size):
+        some = parts[low : low + size]
         batch = _batch([w for w, _ in some])
         found = _probabilities(batch, network.weights)[0]
         found *= (np.arange(len(found))[:, None] < batch.lengths)[..., None]
@@ -179,7 +189,7 @@ def _memo(packed: bytes) -> WordMemo:
     def compute(texts: list[str]) -> pa.Array:
         return pa.FixedSizeListArray.from_arrays(pa.array(word_evidence(network, texts).ravel()), size)
 
-    return WordMemo(compute, limit=1_000_000)
+    return WordMemo(compute, limit=_held(MEMO_WORDS, size))
 
 
 def predict_language(docs: DataFrame, network: Network, text: str = "text") -> DataFrame:
@@ -199,7 +209,7 @@ def predict_language(docs: DataFrame, network: Network, text: str = "text") -> D
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = _memo(shared.value)
         for whole in batches:
-            for rows in by_bytes(whole[text], BATCH_BYTES):
+            for rows in by_bytes(whole[text], _held(BATCH_BYTES, len(names))):
                 batch = whole.slice(rows.start, rows.stop - rows.start)
                 words = words_of(batch[text])
                 evidence = memo.of(words).flatten().to_numpy().reshape(-1, len(names))
@@ -224,7 +234,7 @@ def predict_language(docs: DataFrame, network: Network, text: str = "text") -> D
 def labelled_sample(docs: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE) -> list[tuple[str, str]]:
     """About ``per_language`` texts of each language, drawn by a hash of the row."""
     named = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    counts = named.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
+    counts = named.groupBy("lang").count().collect()
     if not counts:
         return []
     share = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], min(1.0, per_language / r["count"]))])

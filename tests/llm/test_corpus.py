@@ -238,6 +238,12 @@ def test_language(spark, nothing):
     assert {r.lang_pred for r in language_id.predict_language(nothing.union(nothing), empty).collect()} == set()
 
 
+def test_every_language_is_learned(spark):
+    rows = [(i, "s", f"l{i:03}", "text") for i in range(230)]
+    table = spark.createDataFrame(rows, "doc_id long, source string, lang string, text string")
+    assert len({lang for _, lang in language_id.labelled_sample(table)}) == 230
+
+
 def test_long_words_are_learned_whole():
     rng = random.Random(8)
 
