@@ -121,11 +121,18 @@ def passing_tables(spark: SparkSession, job: str) -> Iterator[Callable[[DataFram
             FileStore(spark).remove_folder(folder)
 
 
+#: Bytes of the rows that a Python worker gets at a time.
+ARROW_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 4 << 20
+
 _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (once per context).
+    """Make this package importable by Python workers (once per context), and bound their batches.
+
+    Batches are bounded by bytes unless the session says otherwise, as ten
+    thousand long texts would not fit into a worker's memory.
 
     Steps that run Python inside tasks (``applyInPandas``, ``mapInPandas``)
     pickle functions by reference to their module, so the package is zipped
@@ -133,6 +140,8 @@ def ship_package(spark: SparkSession) -> None:
     ``addPyFile``, which Spark copies to every executor -- the same as
     ``--py-files`` at submit time.
     """
+    if spark.conf.get(ARROW_BATCH, None) is None:
+        spark.conf.set(ARROW_BATCH, str(ARROW_BATCH_BYTES))
     sc = spark.sparkContext
     key = sc.applicationId
     if key in _SHIPPED:
