@@ -26,12 +26,12 @@ from tailpipe.sources.tables import read_table, spread
 
 WORDS, PERCENT = 3, 90
 #: How common an n-gram is, is counted by the first bits of its hash.
-RARITY_BITS = 18
+RARITY_BITS = 22
 #: A set's sketch has one bit for each class of hashes: whether it has an odd number of them.
 SKETCH_LONGS = 4
 #: Rounds in which a set is compared with one other set only.
 STAR_ROUNDS = 2
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 #: Documents whose texts are fetched by a broadcast of their ids; beyond that, by a shuffle.
 BROADCAST_ROWS = 1_000_000
 LONGS = pa.list_(pa.int64())
@@ -68,25 +68,30 @@ def _each_set(batch: pa.RecordBatch, n: int) -> Iterator[np.ndarray]:
 
 
 def _rarity(rows: DataFrame, n: int) -> np.ndarray:
-    """Occurrences of n-grams by the first bits of their hash: a table of fixed size."""
+    """How common n-grams are, by the first bits of their hash: a table of fixed size with four steps for each doubling."""
     shift, slices = np.uint64(64 - RARITY_BITS), 64
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << RARITY_BITS, np.int64)
+        counts = np.zeros(1 << RARITY_BITS, np.uint32)
         for batch in batches:
             found = np.concatenate([np.zeros(0, np.uint64), *_each_set(batch, n)])
-            counts += np.bincount((found >> shift).astype(np.int64), minlength=len(counts))
-        parts = [x.tobytes() for x in np.split(counts, slices)]
+            slot, count = np.unique((found >> shift).astype(np.int64), return_counts=True)
+            counts[slot] += count.astype(np.uint32)
+        # One task's share of a very common n-gram is cut off, which leaves it common.
+        parts = [x.tobytes() for x in np.split(np.minimum(counts, 255).astype(np.uint8), slices)]
         yield pa.RecordBatch.from_pydict({"slice": pa.array(range(slices), pa.int32()), "counts": pa.array(parts, pa.binary())})
 
     def total(table: pa.Table) -> pa.Table:
-        counts = sum(np.frombuffer(x, np.int64) for x in table["counts"].to_pylist())
-        return pa.table({"slice": table["slice"][:1], "counts": pa.array([counts.tobytes()], pa.binary())})
+        counts = np.zeros((1 << RARITY_BITS) // slices, np.int64)
+        for part in table["counts"]:
+            counts += np.frombuffer(part.as_buffer(), np.uint8)
+        steps = np.minimum(4 * np.log2(counts + 1), 255).astype(np.uint8)
+        return pa.table({"slice": table["slice"][:1], "counts": pa.array([steps.tobytes()], pa.binary())})
 
     counted = rows.select("text").mapInArrow(count, "slice int, counts binary")
     found = counted.groupBy("slice").applyInArrow(total, "slice int, counts binary").collect()
-    parts = {r["slice"]: np.frombuffer(r["counts"], np.int64) for r in found}
-    return np.concatenate([parts.get(i, np.zeros((1 << RARITY_BITS) // slices, np.int64)) for i in range(slices)])
+    parts = {r["slice"]: np.frombuffer(r["counts"], np.uint8) for r in found}
+    return np.concatenate([parts.get(i, np.zeros((1 << RARITY_BITS) // slices, np.uint8)) for i in range(slices)])
 
 
 def _fronts(rows: DataFrame, n: int, percent: int) -> DataFrame:

@@ -141,7 +141,7 @@ class WordMemo:
     most ``limit`` words are remembered, besides those of the current batch.
     """
 
-    def __init__(self, compute: Callable[[list[str]], pa.Array], limit: int = 2_000_000):
+    def __init__(self, compute: Callable[[list[str]], pa.Array], limit: int = 500_000):
         self.compute, self.limit = compute, limit
         self.hashes = np.zeros(0, np.uint64)
         self.values: pa.Array | None = None
