@@ -6,9 +6,9 @@ task.  Here rows are cut into buckets that are contiguous in the order
 is numbered by its own window, and a small table of per-bucket counts,
 prefix-summed, supplies each bucket's starting offset.
 
-Bucket sizes are bounded by the bucket width whenever the key is unique
-within its group, so a hot group is spread over many buckets instead of one
-task.  The count table has one row per non-empty bucket, about
+Buckets are cut at quantiles of the key, so they hold about equally many rows
+however unevenly the keys lie, and a hot group is spread over many buckets
+instead of one task.  The count table has one row per non-empty bucket, about
 rows / ``bucket_rows``; adaptive execution broadcasts it when its measured
 size is small and shuffles otherwise.
 """
@@ -18,18 +18,55 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_pos_bucket"
 
 
-def _bucket_width(df: DataFrame, n: int, lo: int, hi: int, bucket_rows: int) -> int:
-    """Key width of a bucket: about ``bucket_rows`` rows each, and at least
-    two buckets per core of the cluster so small inputs still use every core."""
+#: Quantiles of the first pass; a larger table takes a second one with more.
+QUANTILES, MOST_QUANTILES = 1_000, 100_000
+
+
+def _bucket_count(df: DataFrame, n: int, bucket_rows: int) -> int:
+    """Buckets of about ``bucket_rows`` rows each, and at least two per core
+    of the cluster so small inputs still use every core."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    n_buckets = max(1, min(n, max(math.ceil(n / bucket_rows), 2 * cores)))
-    return max(1, math.ceil((int(hi) - int(lo) + 1) / n_buckets))
+    return max(1, min(n, max(math.ceil(n / bucket_rows), 2 * cores)))
+
+
+def _quantiles(df: DataFrame, key: str, count: int) -> tuple[int, list[int]]:
+    """Number of keys, and about ``count`` keys that cut them into equal shares."""
+    shares = [i / count for i in range(1, count)]
+    row = df.agg(F.count(key).alias("n"), F.percentile_approx(key, shares, 10 * count).alias("cuts")).first()
+    return row["n"], row["cuts"] or []
+
+
+def _bucketed(df: DataFrame, key: str, bucket_rows: int, stats: tuple[int, int, int] | None) -> DataFrame | None:
+    """Add the number of each row's bucket, or return nothing if there are no rows.
+
+    With ``stats`` the keys are taken to be spread evenly between their bounds.
+    """
+    if stats is not None:
+        n, lo, hi = stats
+        if n == 0:
+            return None
+        width = max(1, math.ceil((int(hi) - int(lo) + 1) / _bucket_count(df, n, bucket_rows)))
+        return df.withColumn(BUCKET, F.floor((F.col(key) - F.lit(int(lo))) / F.lit(width)).cast("long"))
+    n, cuts = _quantiles(df, key, QUANTILES)
+    if n == 0:
+        return None
+    buckets = _bucket_count(df, n, bucket_rows)
+    if buckets > QUANTILES:
+        cuts = _quantiles(df, key, min(buckets, MOST_QUANTILES))[1]
+    chosen = sorted({float(cuts[i * len(cuts) // buckets]) for i in range(1, buckets)})
+    if not chosen:
+        return df.withColumn(BUCKET, F.lit(0).cast("long"))
+    # A binary search in the JVM; keys beyond 2^53 may share a double, which keeps their order.
+    search = Bucketizer(splits=[-math.inf, *chosen, math.inf], inputCol="_pos_key", outputCol="_pos_found")
+    found = search.transform(df.withColumn("_pos_key", F.col(key).cast("double")))
+    return found.withColumn(BUCKET, F.col("_pos_found").cast("long")).drop("_pos_key", "_pos_found")
 
 
 def add_positions(
@@ -40,6 +77,7 @@ def add_positions(
     counters: Mapping[str, Column | None] | None = None,
     bucket_rows: int = 250_000,
     stats: tuple[int, int, int] | None = None,
+    sums: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add exclusive running counts in the order ``group..., order...``.
 
@@ -47,25 +85,20 @@ def add_positions(
     along ``order`` within each group.  ``counters`` maps an output name to a
     0/1 column (``None`` counts every row); each output is the number of
     counted rows strictly before the row, so with ``None`` it is the row's
-    0-based position.  ``stats`` (row count and key bounds), when already
-    known, saves a pass over the input; bounds only need to contain the keys.
+    0-based position.  ``sums`` maps output names to whole numbers that are
+    added up instead.  ``stats`` (row count and key bounds), when already
+    known, saves a pass over the input; bounds only need to contain the keys,
+    which should lie evenly between them.
     """
     counters = dict(counters or {"position": None})
-    if stats is None:
-        row = df.agg(F.count(F.lit(1)).alias("n"), F.min(key).alias("lo"), F.max(key).alias("hi")).first()
-        n, lo, hi = row["n"], row["lo"], row["hi"]
-    else:
-        n, lo, hi = stats
-    if n == 0 or lo is None:
-        out = df
-        for name in counters:
-            out = out.withColumn(name, F.lit(None).cast("long"))
-        return out.limit(0)
-    width = _bucket_width(df, n, lo, hi, bucket_rows)
+    sums = dict(sums or {})
+    staged = _bucketed(df, key, bucket_rows, stats)
+    if staged is None:
+        return df.select("*", *[F.lit(None).cast("long").alias(name) for name in [*counters, *sums]]).limit(0)
 
     flags = {name: (F.lit(1) if c is None else F.when(c, 1).otherwise(0)).cast("long") for name, c in counters.items()}
+    flags |= {name: c.cast("long") for name, c in sums.items()}
     bucket_cols = list(group) + [BUCKET]
-    staged = df.withColumn(BUCKET, F.floor((F.col(key) - F.lit(int(lo))) / F.lit(width)).cast("long"))
     for name, flag in flags.items():
         staged = staged.withColumn(f"_pos_f_{name}", flag)
 
@@ -104,13 +137,10 @@ def add_running_max_before(
     scanned in order (small), and each bucket computes its own running
     maximum, so no group is pulled into a single task.
     """
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(key).alias("lo"), F.max(key).alias("hi")).first()
-    n, lo, hi = stats["n"], stats["lo"], stats["hi"]
-    if n == 0 or lo is None:
+    staged = _bucketed(df, key, bucket_rows, None)
+    if staged is None:
         return df.withColumn(out, F.lit(None).cast(df.schema[value].dataType)).limit(0)
-    width = _bucket_width(df, n, lo, hi, bucket_rows)
     bucket_cols = list(group) + [BUCKET]
-    staged = df.withColumn(BUCKET, F.floor((F.col(key) - F.lit(int(lo))) / F.lit(width)).cast("long"))
     per_bucket = staged.groupBy(*bucket_cols).agg(F.max(value).alias("_rm_bucket_max"))
     before_bucket = Window.partitionBy(*group).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select(*bucket_cols, F.max("_rm_bucket_max").over(before_bucket).alias("_rm_carry"))
