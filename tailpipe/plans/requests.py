@@ -6,11 +6,11 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailpipe.functions.features import is_finite
+from tailpipe.functions.features import feature_columns, is_finite, trainable
 from tailpipe.functions.formatting import format_fixed
-from tailpipe.operators.models import usable_versions
-from tailpipe.operators.scoring import predict_from_arrays
-from tailpipe.schema import FUEL_LETTERS, REQUEST_DEFAULTS, REQUEST_INPUTS
+from tailpipe.operators.models import LinearModel, usable_versions
+from tailpipe.operators.scoring import predict, predict_from_arrays
+from tailpipe.schema import FEATURES, FUEL_LETTERS, LABEL, REQUEST_DEFAULTS, REQUEST_INPUTS
 from tailpipe.session import job_folder
 from tailpipe.sources import tables
 
@@ -145,6 +145,13 @@ def score(requests: DataFrame, versions: DataFrame, keep: tuple[str, ...] = ())
     return _scored(joined, keep=keep)
 
 
+def score_with_model(requests: DataFrame, model: LinearModel) -> DataFrame:
+    """Defaulted requests with ``features`` and the ``prediction`` of one model, null when they are invalid."""
+    checked = checked_requests(requests).withColumn("features", feature_vector())
+    values = [F.get("features", F.lit(i)) for i in range(len(FEATURES))]
+    return checked.withColumn("prediction", F.when(F.col("valid"), predict(model, values)))
+
+
 def score_and_write(requests: DataFrame, versions: DataFrame, out_dir: str) -> DataFrame:
     """Score requests, write the scores and return them as written."""
     score(requests, versions).write.mode("errorifexists").parquet(out_dir)
@@ -181,7 +188,7 @@ def score_as_of(requests: DataFrame, versions: DataFrame) -> DataFrame:
         F.unix_micros("received_at").cast("double").alias("_at"),
     )
     if not per_instant:
-        joined = checked.select("*", *[F.lit(None).alias(f"m_{c}") for c in MODEL_COLUMNS])
+        joined = checked.select("*", *[F.lit(None).cast(usable.schema[c].dataType).alias(f"m_{c}") for c in MODEL_COLUMNS])
         return _scored(joined, model_required=False)
     splits = [float("-inf")] + [float(r["at_us"]) for r in per_instant] + [float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="_at", outputCol="_bucket").transform(checked)
@@ -200,6 +207,37 @@ def score_requests_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_as_of(tables.prediction_requests(spark, data_dir), tables.model_versions(spark, data_dir))
 
 
+def compare_with_recorded(requests: DataFrame, versions: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Each valid request's prediction next to the recorded emissions of vehicles with the same ten features.
+
+    The vehicles are first reduced to one row per combination of features, so a
+    vehicle that a third of all rows repeat meets the requests once.  Inputs
+    that many requests share make a hot key on one side of the join only, which
+    adaptive execution splits.
+    """
+    values = [F.get("features", F.lit(i)) for i in range(len(FEATURES))]
+    scored = score(requests, versions, keep=("features",)).filter("valid")
+    # As numbers, so that 0.0 and -0.0 are the same.
+    scored = scored.select("request_id", "model_seq", "prediction", *[(v + F.lit(0.0)).alias(c) for v, c in zip(values, FEATURES)])
+    known = vehicles.filter(trainable()).select(*[(v + F.lit(0.0)).alias(c) for v, c in zip(feature_columns(), FEATURES)], LABEL)
+    known = known.groupBy(*FEATURES).agg(F.count("*").alias("vehicles"), F.avg(LABEL).alias("recorded"))
+    return scored.join(known, FEATURES, "left").select(
+        "request_id",
+        "model_seq",
+        "prediction",
+        F.coalesce("vehicles", F.lit(0)).alias("vehicles"),
+        "recorded",
+        (F.col("prediction") - F.col("recorded")).alias("error"),
+    )
+
+
+def served_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Served predictions against the recorded emissions of vehicles with the same attributes."""
+    return compare_with_recorded(
+        tables.prediction_requests(spark, data_dir), tables.model_versions(spark, data_dir), tables.vehicle_rows(spark, data_dir)
+    )
+
+
 def summarise_daily(requests: DataFrame, versions: DataFrame) -> DataFrame:
     """Per UTC day and fuel type: requests, and mean/min/max prediction of the valid ones.
 

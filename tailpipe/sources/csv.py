@@ -21,7 +21,7 @@ CSV_OPTIONS = {
 }
 
 
-def read_vehicle_csv(spark: SparkSession, path: str, schema=VEHICLE_TABLE_SCHEMA) -> DataFrame:
+def read_vehicle_csv(spark: SparkSession, path: str, schema=VEHICLE_TABLE_SCHEMA, multi_line: bool = False) -> DataFrame:
     """Read vehicle CSV files with the declared schema.
 
     Empty cells read as null (never NaN); ``NaN``, ``Infinity`` and
@@ -29,9 +29,12 @@ def read_vehicle_csv(spark: SparkSession, path: str, schema=VEHICLE_TABLE_SCHEMA
     as booleans; text keeps its case, spaces and Unicode.  Header names are
     checked against the schema, a malformed row fails the job, and a missing
     path is an error rather than an empty result.
+
+    Text with line breaks needs ``multi_line``.  It is off unless asked for,
+    as every file is then read by one task.
     """
     ensure_utc(spark)
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**CSV_OPTIONS, multiLine=multi_line).schema(schema).csv(path)
 
 
 def csv_ready(df: DataFrame) -> DataFrame:

@@ -1,26 +1,31 @@
-"""Streaming jobs over the landed tables, each run to the end of the available input.
+"""Streaming jobs over the landed tables, run to the end of the available input unless told to follow it.
 
 Every job reads its table as a file stream with a checkpoint, so a stopped
 job resumes where it left off; outputs go to exactly-once file sinks or to
-commits keyed by the stream's epoch.
+commits keyed by the stream's epoch.  A job that uses saved models keeps its
+choice in its state folder, so a restart goes on with the same ones.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailpipe.functions import features as fx
 from tailpipe.functions.jsoncodec import decode_bytes, object_count
-from tailpipe.operators.models import LinearModel, latest_usable
+from tailpipe.operators.models import LinearModel, latest_usable, usable_versions
+from tailpipe.operators.positions import add_positions
 from tailpipe.operators.scoring import predict, predict_when_finite
 from tailpipe.plans.messages import decode_message_records, find_malformed, relay_lines
-from tailpipe.plans.requests import score
+from tailpipe.plans.requests import score, score_with_model
 from tailpipe.schema import FLAG_FEATURES, LABEL, NUMERIC_FEATURES
 from tailpipe.session import job_folder
 from tailpipe.sources import tables
-from tailpipe.sources.streams import stream_table
-from tailpipe.streaming.trainer import line_trainer, message_trainer, run_trainer
+from tailpipe.sources.files import FileStore
+from tailpipe.sources.streams import kafka_stream, stream_table
+from tailpipe.streaming.trainer import Beginning, committed_versions, line_trainer, message_trainer, run_trainer
 
 TRAIN_COLUMNS = ["batch", "n", "n_excluded", "weights", "intercept", "t", "rmse_before", "rmse"]
 
@@ -41,10 +46,30 @@ def sink_to_folder(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
 # ------------------------------------------------------------------ training
 
 
-def train_from_messages(spark: SparkSession, messages: DataFrame, state_dir: str, units_per_batch: int = 1) -> DataFrame:
-    """Run the online trainer over a message stream and return its committed versions."""
-    trainer = message_trainer(spark, state_dir, units_per_batch=units_per_batch)
-    run_trainer(messages, trainer, f"{state_dir}/checkpoint")
+def feed_stream(spark: SparkSession, data_dir: str, broker: str | None = None, topic: str | None = None) -> DataFrame:
+    """The message feed: a topic of a broker if one is named (``host:port``), else the landed frames."""
+    if broker is None:
+        return stream_table(spark, data_dir, "feed_messages")
+    if topic is None:
+        raise ValueError("a broker needs a topic")
+    return kafka_stream(spark, broker, topic)
+
+
+def train_from_messages(
+    spark: SparkSession,
+    messages: DataFrame,
+    state_dir: str,
+    units_per_batch: int = 1,
+    beginning: Beginning = Beginning(),
+    follow: bool = False,
+) -> DataFrame:
+    """Run the online trainer over a message stream and return its committed versions.
+
+    With ``follow`` it waits for more messages until the query is stopped.
+    """
+    trainer = message_trainer(spark, state_dir, units_per_batch, beginning)
+    query = run_trainer(messages, trainer, f"{state_dir}/checkpoint", available_now=not follow)
+    query.awaitTermination()
     return trainer.versions().select(*TRAIN_COLUMNS)
 
 
@@ -54,6 +79,86 @@ def stream_train(spark: SparkSession, data_dir: str, state_dir: str | None = Non
     return train_from_messages(spark, stream_table(spark, data_dir, "feed_messages"), state)
 
 
+def continued_run(
+    spark: SparkSession, messages: DataFrame, versions: DataFrame, state_dir: str, run_id: str | None = None, follow: bool = False
+) -> tuple[Beginning, DataFrame]:
+    """Continue the latest saved model, or that of one run, on a message stream.
+
+    Returns what the run began with and the model table it has committed, which
+    is empty if no message had anything to train on.
+    """
+    trainer = message_trainer(spark, state_dir, beginning=Beginning.saved(versions, run_id))
+    run_trainer(messages, trainer, f"{state_dir}/checkpoint", available_now=not follow).awaitTermination()
+    return trainer.beginning, committed_versions(spark, state_dir)
+
+
+def resume_training(
+    spark: SparkSession,
+    data_dir: str,
+    run_id: str | None = None,
+    state_dir: str | None = None,
+    broker: str | None = None,
+    topic: str | None = None,
+    follow: bool = False,
+) -> DataFrame:
+    """Continue the latest saved model on the feed, one update per message; from zero if there is none.
+
+    Batches and versions are numbered on from the saved ones, and the saved
+    learning settings, means and scales stay in use.  Run again with the same
+    ``state_dir``, the job goes on from its own last version.
+    """
+    state = state_dir or job_folder(spark, "resume_training")
+    messages = feed_stream(spark, data_dir, broker, topic)
+    begun, versions = continued_run(spark, messages, tables.model_versions(spark, data_dir), state, run_id, follow)
+    return versions.select(F.lit(begun.seq).cast("long").alias("start_seq"), *TRAIN_COLUMNS)
+
+
+def train_and_score(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Bring the latest saved model up to date on the whole feed, then score all requests with it.
+
+    The scores are written beside the trained versions.  Pinned versions are
+    ignored.  Without a saved model or anything to train on, the job fails.
+    """
+    state = state_dir or job_folder(spark, "train_and_score")
+    saved = tables.model_versions(spark, data_dir)
+    begun, versions = continued_run(spark, stream_table(spark, data_dir, "feed_messages"), saved, state)
+    newest = versions.orderBy(F.desc("seq")).first()
+    if newest is not None:
+        model, batch = LinearModel.from_row(newest), newest["batch"]
+    elif begun.seq is not None:
+        means, scales = (tuple(begun.means), tuple(begun.scales)) if begun.means else (None, None)
+        model, batch = LinearModel(begun.model.weights, begun.model.intercept, begun.seq, begun.model.t, means, scales), begun.batch
+    else:
+        raise ValueError("there is no saved model, and the feed has nothing to train on")
+    scores = score_with_model(tables.prediction_requests(spark, data_dir), model)
+    out = f"{state}/scores/{uuid.uuid4().hex}"
+    scores.select("request_id", F.lit(batch).cast("long").alias("batch"), "valid", "prediction").write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def training_curve(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The learning curve of a trainer from its own commits, also while it runs.
+
+    ``step`` numbers the batches from 0.  A later read has all rows of an
+    earlier one; before the first commit there are none.
+    """
+    versions = committed_versions(spark, state_dir).select("run_id", "batch", "n", "rmse_before", "rmse")
+    numbered = add_positions(versions, key="batch", order=["batch"], counters={"step": None})
+    return numbered.select("run_id", "step", "batch", "n", "rmse_before", "rmse")
+
+
+def stream_train_metrics(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Train on the feed and read the learning curve from the trainer's commits.
+
+    Another session can follow the run: ``training_curve`` reads the same
+    ``state_dir`` at any moment.
+    """
+    state = state_dir or job_folder(spark, "stream_train_metrics")
+    trainer = message_trainer(spark, state)
+    run_trainer(stream_table(spark, data_dir, "feed_messages"), trainer, f"{state}/checkpoint")
+    return training_curve(spark, state)
+
+
 def stream_train_grouped(spark: SparkSession, data_dir: str, messages_per_batch: int = 2, state_dir: str | None = None) -> DataFrame:
     """Online training with ``messages_per_batch`` consecutive messages per update."""
     state = state_dir or job_folder(spark, "stream_train_grouped")
@@ -156,8 +261,6 @@ def monitor_counts(messages: DataFrame, out_dir: str) -> DataFrame:
         .start()
     )
     query.awaitTermination()
-    from tailpipe.sources.files import FileStore
-
     fs = FileStore(messages.sparkSession)
     epochs = [n for n in fs.list_names(f"{out_dir}/counts") if fs.exists(f"{out_dir}/counts/{n}/_SUCCESS")]
     return messages.sparkSession.read.parquet(f"{out_dir}/counts/{epochs[-1]}")
@@ -186,6 +289,18 @@ def stream_feed_monitor(spark: SparkSession, data_dir: str, state_dir: str | Non
     )
 
 
+def kept_versions(versions: DataFrame, state_dir: str) -> DataFrame:
+    """The usable versions as they were when the job with this state folder first started."""
+    spark, kept = versions.sparkSession, f"{state_dir}/models"
+    fs = FileStore(spark)
+    # A copy that was not finished is left aside.
+    complete = [name for name in fs.list_names(kept) if fs.exists(f"{kept}/{name}/_SUCCESS")]
+    if not complete:
+        complete = [f"copy-{uuid.uuid4().hex}"]
+        usable_versions(versions).write.parquet(f"{kept}/{complete[0]}")
+    return spark.read.schema(versions.schema).parquet(f"{kept}/{complete[0]}")
+
+
 def message_errors(messages: DataFrame, model: LinearModel) -> DataFrame:
     """Per message: counted records and RMSE of a fixed model, computed inside the row."""
     records = decode_bytes("value")
@@ -217,8 +332,8 @@ def message_errors(messages: DataFrame, model: LinearModel) -> DataFrame:
 
 def stream_batch_rmse(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Per-message error of the model current at start, over the live feed."""
-    model = latest_usable(tables.model_versions(spark, data_dir))
     out = state_dir or job_folder(spark, "stream_batch_rmse")
+    model = latest_usable(kept_versions(tables.model_versions(spark, data_dir), out))
     sink_to_folder(message_errors(stream_table(spark, data_dir, "feed_messages"), model), f"{out}/errors", f"{out}/_ckpt")
     return spark.read.parquet(f"{out}/errors")
 
@@ -237,19 +352,15 @@ def score_records(messages: DataFrame, model: LinearModel) -> DataFrame:
 
 def score_feed_records(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Predict every arriving record with the model current at start."""
-    model = latest_usable(tables.model_versions(spark, data_dir))
     out = state_dir or job_folder(spark, "score_feed_records")
+    model = latest_usable(kept_versions(tables.model_versions(spark, data_dir), out))
     sink_to_folder(score_records(stream_table(spark, data_dir, "feed_messages"), model), f"{out}/predictions", f"{out}/_ckpt")
     return spark.read.parquet(f"{out}/predictions")
 
 
 def score_request_stream(requests: DataFrame, versions: DataFrame, out_dir: str) -> DataFrame:
-    """Score arriving requests against the model table as read at start (exactly-once sink)."""
-    versions = versions.cache()
-    try:
-        sink_to_folder(score(requests, versions), f"{out_dir}/scores", f"{out_dir}/_ckpt")
-    finally:
-        versions.unpersist()
+    """Score arriving requests against the model table as read at the first start (exactly-once sink)."""
+    sink_to_folder(score(requests, kept_versions(versions, out_dir)), f"{out_dir}/scores", f"{out_dir}/_ckpt")
     return requests.sparkSession.read.parquet(f"{out_dir}/scores")
 
 
