@@ -7,13 +7,16 @@ for the order of high and low characters, and a test for correlation between
 neighbours.  Dismissing a string as ordinary is the discovery here, and the
 Benjamini-Hochberg rule bounds the share of random strings among those
 dismissed, apart for each class of length, because short strings give the tests
-less to work with.
+less to work with.  Names and titles with a number in them are too short to fail
+these tests; they are told by how they alternate between vowels, consonants,
+digits and marks, which in random strings follow each other by chance.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
+from math import log
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,6 +41,17 @@ ALPHABETS = {
 }
 #: A random string is dismissed by mistake at most this often among all dismissed.
 FALSE_DISMISSALS = 0.01
+#: Characters by kind, and how often a kind follows another one in ordinary names.
+SOUNDS = {"vowel": "aeiouy", "consonant": "bcdfghjklmnpqrstvwxz", "digit": "0123456789", "mark": "+-/_"}
+FOLLOWS = {
+    "vowel": {"vowel": 0.15, "consonant": 0.79, "digit": 0.02, "mark": 0.04},
+    "consonant": {"vowel": 0.50, "consonant": 0.44, "digit": 0.02, "mark": 0.04},
+    "digit": {"vowel": 0.10, "consonant": 0.15, "digit": 0.55, "mark": 0.20},
+    "mark": {"vowel": 0.25, "consonant": 0.60, "digit": 0.13, "mark": 0.02},
+}
+#: A string so many times likelier as a name than as a random string is a name.
+#: By Markov's inequality at most one random string in so many is taken for one.
+LIKELIER = 10
 #: Upper ends of the length classes but the last.
 LENGTH_CLASSES = [23, 32, 48, 64, 128]
 #: Chances are counted in steps of a twentieth of a power of ten, down to 1e-30.
@@ -137,6 +151,30 @@ def _battery(value: Column, width: Column, codes: Column) -> Column:
     return F.least(F.lit(1.0), 3 * F.least(_tail(uneven), 2 * _tail(ordered), 2 * _tail(serial)))
 
 
+def _follows(letters: str) -> Column:
+    """For each pair of kinds, the logarithm of how much likelier it is in a name than in a random string of these letters."""
+    share = {kind: max(1, sum(c in own for c in letters.lower())) / len(letters) for kind, own in SOUNDS.items()}
+    return F.array(*[F.lit(log(FOLLOWS[a][b] / share[b])) for a in SOUNDS for b in SOUNDS])
+
+
+def reads_as_name(value: Column) -> Column:
+    """Whether the order of vowels, consonants, digits and marks is that of a name rather than of a random string."""
+    every = "".join(SOUNDS.values())
+    kinds = "".join(str(i) * len(own) for i, own in enumerate(SOUNDS.values()))
+
+    def likelier(kind: Column, table: Column) -> Column:
+        count = F.size(kind) - 1
+        pairs = F.zip_with(F.slice(kind, F.lit(1), count), F.slice(kind, F.lit(2), count), lambda a, b: F.get(table, a * len(SOUNDS) + b))
+        return F.aggregate(pairs, F.lit(0.0), lambda a, b: a + b) >= log(LIKELIER)
+
+    def judged(given: Column) -> Column:
+        fitting = [F.when(given.rlike(f"^{pattern}$"), _follows(letters)) for pattern, letters in ALPHABETS.items()]
+        own = F.transform(F.split(F.translate(F.lower(given), every, kinds), ""), lambda c: c.cast("int"))
+        return _let(F.coalesce(*fitting), lambda table: _let(own, lambda kind: likelier(kind, table)))
+
+    return _let(value, judged)
+
+
 def _level(value: Column) -> Column:
     """The chance as a whole number that grows as it falls."""
     chance = F.greatest(randomness(value), F.lit(10.0**-SMALLEST_POWER))
@@ -187,7 +225,7 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
         value = F.substring(own, span["start"] + 1, span["end"] - span["start"])
         apart = ~F.exists(F.col("_known"), lambda x: (x["start"] < span["end"]) & (span["start"] < x["end"]))
         return apart & _let(
-            value, lambda own: _candidate(own) & (_level(own) < F.get(levels, _length_class(F.length(own))))
+            value, lambda own: _candidate(own) & (_level(own) < F.get(levels, _length_class(F.length(own)))) & ~reads_as_name(own)
         )
 
     rows = docs.withColumn("_known", known)
