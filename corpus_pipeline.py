@@ -7,6 +7,7 @@ it keeps, with the same columns; the last one returns the packed pieces.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,14 +20,24 @@ from tailpipe.sources.tables import read_table
 SHINGLE_WORDS, ALIKE_PERCENT = 5, 80
 
 
+def without_clashes(docs: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a stage that adds columns to documents which may have columns of the same names.
+
+    All but the text go under other names in the meantime.
+    """
+    names = {c: f"column_{i}" for i, c in enumerate(docs.columns) if c != "text"}
+    done = stage(docs.withColumnsRenamed(names))
+    return done.select([F.col(names.get(c, c)).alias(c) for c in docs.columns])
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality grader rejects.
 
     It learns from the rated documents of the stage's input.
     """
     rated = quality.rated_documents(docs, read_table(spark, data_dir, "labels"))
-    graded = quality.grade_documents(docs, quality.train_grader(rated, quality.GOOD + 1), keep_text=True)
-    return graded.where("selected").select(docs.columns)
+    grader = quality.train_grader(rated, quality.GOOD + 1)
+    return without_clashes(docs, lambda rows: quality.grade_documents(rows, grader, keep_text=True).where("selected"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,9 +55,9 @@ def drop_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mask."""
-    found = secret_scan.find_secrets(docs)
     text = secret_scan.masked(F.col("text"), F.col("secrets"))
-    return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    masked = without_clashes(docs, lambda rows: secret_scan.find_secrets(rows).withColumn("text", text))
+    return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
