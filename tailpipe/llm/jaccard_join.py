@@ -1,8 +1,8 @@
 """Near-duplicate documents by the Jaccard similarity of their word n-grams, without missing a pair.
 
-Equal sets of n-grams are one set from the start.  Every set orders its n-grams
-from rare to common; two sets that are alike enough share one of the few at the
-front, so only those fronts are joined.  Sizes, positions and parities by hash
+Equal sets of n-grams are one set from the start.  Every n-gram is counted, and
+every set orders its own from rare to common; two sets that are alike enough
+share one of the few at the front, so only those fronts are joined.  Sizes, positions and parities by hash
 class rule out most pairs before the sets themselves are compared.  The first
 rounds compare each set with one centre only and merge what belongs together,
 so a large group of copies costs as many comparisons as it has members; the
@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 
 from tailpipe.llm.components import components
 from tailpipe.llm.token_counts import by_bytes
-from tailpipe.llm.words import mix, window_hashes, word_hashes, words_of
+from tailpipe.llm.words import buckets_of, mix, window_hashes, word_hashes, words_of
 from tailpipe.session import passing_tables, ship_package, write_once
 from tailpipe.sources.tables import read_table, spread
 
 WORDS, PERCENT = 3, 90
-#: How common an n-gram is, is counted by the first bits of its hash.
-RARITY_BITS = 22
+#: Text per block, and hashes per bucket, when n-grams are counted; one task holds one of either at a time.
+BLOCK_BYTES, BUCKET_HASHES = 8 << 20, 2 << 20
 #: A set's sketch has one bit for each class of hashes: whether it has an odd number of them.
 SKETCH_LONGS = 4
 #: Rounds in which a set is compared with one other set only.
@@ -62,66 +62,73 @@ def _set_id(own: np.ndarray) -> int:
     return int(mix(mix(own).sum(keepdims=True) + np.uint64(len(own))).astype(np.int64)[0])
 
 
-def _each_set(batch: pa.RecordBatch, n: int) -> Iterator[np.ndarray]:
+def _each_set(batch: pa.RecordBatch | pa.Table, n: int) -> Iterator[np.ndarray]:
     for part in by_bytes(batch["text"], BATCH_BYTES):
         yield from ngram_sets(batch["text"].slice(part.start, part.stop - part.start), n)
 
 
-def _rarity(rows: DataFrame, n: int) -> np.ndarray:
-    """How common n-grams are, by the first bits of their hash: a table of fixed size with four steps for each doubling."""
-    shift, slices = np.uint64(64 - RARITY_BITS), 64
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << RARITY_BITS, np.uint32)
-        for batch in batches:
-            found = np.concatenate([np.zeros(0, np.uint64), *_each_set(batch, n)])
-            slot, count = np.unique((found >> shift).astype(np.int64), return_counts=True)
-            counts[slot] += count.astype(np.uint32)
-        # One task's share of a very common n-gram is cut off, which leaves it common.
-        parts = [x.tobytes() for x in np.split(np.minimum(counts, 255).astype(np.uint8), slices)]
-        yield pa.RecordBatch.from_pydict({"slice": pa.array(range(slices), pa.int32()), "counts": pa.array(parts, pa.binary())})
-
-    def total(table: pa.Table) -> pa.Table:
-        counts = np.zeros((1 << RARITY_BITS) // slices, np.int64)
-        for part in table["counts"]:
-            counts += np.frombuffer(part.as_buffer(), np.uint8)
-        steps = np.minimum(4 * np.log2(counts + 1), 255).astype(np.uint8)
-        return pa.table({"slice": table["slice"][:1], "counts": pa.array([steps.tobytes()], pa.binary())})
-
-    counted = rows.select("text").mapInArrow(count, "slice int, counts binary")
-    found = counted.groupBy("slice").applyInArrow(total, "slice int, counts binary").collect()
-    parts = {r["slice"]: np.frombuffer(r["counts"], np.uint8) for r in found}
-    return np.concatenate([parts.get(i, np.zeros((1 << RARITY_BITS) // slices, np.uint8)) for i in range(slices)])
-
-
 def _fronts(rows: DataFrame, n: int, percent: int) -> DataFrame:
-    """Each row's set: its size, name, sketch, and the rare n-grams that it must share with any set like it."""
-    common = rows.sparkSession.sparkContext.broadcast(_rarity(rows, n))
+    """Each row's set: its size, name, sketch, and the rare n-grams that it must share with any set like it.
+
+    Rows are dealt into blocks.  A block sends each of its n-grams once to the
+    bucket that counts it, and gets back one byte for each: in how many blocks
+    it occurs, in steps that grow with the number.  An n-gram that occurs once
+    in the whole table comes before all others.
+    """
     kind = rows.schema["key"].dataType.simpleString()
-    shift = np.uint64(64 - RARITY_BITS)
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    least = rows.sparkSession.sparkContext.defaultParallelism
+    blocks, buckets = max(least, size // BLOCK_BYTES), max(least, size // 6 // BUCKET_HASHES)
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("key", "text"), F.lit(blocks)).cast("int"))
+    # The lowest bit tells whether the n-gram occurs more than once in the block.
+    one = np.uint64(1)
+
+    def send(table: pa.Table) -> pa.Table:
+        found = np.concatenate([np.zeros(0, np.uint64), *_each_set(table, n)]) & ~one
+        distinct, count = np.unique(found, return_counts=True)
+        full, parts = buckets_of(distinct | (count > 1), buckets)
+        columns = [pa.array([table["block"][0].as_py()] * len(full), pa.int32()), pa.array(full, pa.int32())]
+        return pa.table([*columns, pa.array([p.tobytes() for p in parts], pa.binary())], ["block", "bucket", "grams"])
+
+    def count(table: pa.Table) -> pa.Table:
+        parts = [np.frombuffer(x, np.uint64) for x in table["grams"].to_pylist()]
+        flagged = np.concatenate(parts)
+        _, where, seen = np.unique(flagged & ~one, return_inverse=True, return_counts=True)
+        more = np.bincount(where, (flagged & one).astype(float))
+        steps = np.minimum(8 * np.log2(seen + more), 255).astype(np.uint8)[where]
+        answers = np.split(steps, np.cumsum([len(x) for x in parts])[:-1])
+        return pa.table({"block": table["block"], "bucket": table["bucket"], "steps": pa.array([x.tobytes() for x in answers], pa.binary())})
+
+    def describe(table: pa.Table, answers: pa.Table) -> pa.Table:
+        own_sets = list(_each_set(table, n))
+        distinct = np.unique(np.concatenate([np.zeros(0, np.uint64), *own_sets]) & ~one)
+        # A block without n-grams has no answers, and then no columns either.
+        steps = b"".join(answers.sort_by("bucket")["steps"].to_pylist()) if len(answers) else b""
+        common = np.frombuffer(steps, np.uint8)
+        sizes, names, sketches, fronts = [], [], [], []
+        for own in own_sets:
+            order = np.lexsort((own, common[np.searchsorted(distinct, own & ~one)]))
+            front = len(own) - -(-len(own) * percent // 100) + 1 if len(own) else 0
+            sizes.append(len(own))
+            names.append(_set_id(own))
+            counts = np.bincount((own % np.uint64(64 * SKETCH_LONGS)).astype(np.int64), minlength=64 * SKETCH_LONGS)
+            sketches.append(np.packbits(counts & 1).view(np.int64))
+            fronts.append(own[order[:front]].astype(np.int64))
+        return pa.table(
+            {
+                "key": table["key"],
+                "size": pa.array(sizes, pa.int64()),
+                "set": pa.array(names, pa.int64()),
+                "sketch": pa.array(sketches, LONGS),
+                "front": pa.array(fronts, LONGS),
+            }
+        )
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, names, sketches, fronts = [], [], [], []
-            for own in _each_set(batch, n):
-                order = np.lexsort((own, common.value[(own >> shift).astype(np.int64)]))
-                front = len(own) - -(-len(own) * percent // 100) + 1 if len(own) else 0
-                sizes.append(len(own))
-                names.append(_set_id(own))
-                counts = np.bincount((own % np.uint64(64 * SKETCH_LONGS)).astype(np.int64), minlength=64 * SKETCH_LONGS)
-                sketches.append(np.packbits(counts & 1).view(np.int64))
-                fronts.append(own[order[:front]].astype(np.int64))
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "key": batch["key"],
-                    "size": pa.array(sizes, pa.int64()),
-                    "set": pa.array(names, pa.int64()),
-                    "sketch": pa.array(sketches, LONGS),
-                    "front": pa.array(fronts, LONGS),
-                }
-            )
-
-    return rows.mapInArrow(describe, f"key {kind}, size long, set long, sketch array<long>, front array<long>")
+    sent = rows.groupBy("block").applyInArrow(send, "block int, bucket int, grams binary")
+    answers = sent.groupBy("bucket").applyInArrow(count, "block int, bucket int, steps binary")
+    return rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        describe, f"key {kind}, size long, set long, sketch array<long>, front array<long>"
+    )
 
 
 def _may_link(x: str, y: str, percent: int) -> Column:

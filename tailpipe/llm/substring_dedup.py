@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailpipe.llm.words import Words, window_hashes, word_hashes, words_of
+from tailpipe.llm.words import Words, buckets_of, window_hashes, word_hashes, words_of
 from tailpipe.session import ship_package
 from tailpipe.sources.tables import read_table
 
@@ -40,11 +40,6 @@ def _windows(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     return window_hashes(word_hashes(words), length)[inside] & ~np.uint64(1), begins[inside]
 
 
-def _bucket_bounds(buckets: int) -> np.ndarray:
-    """The first hash of every bucket but the first."""
-    return np.array([(b << 64) // buckets for b in range(1, buckets)], np.uint64)
-
-
 def _repeated(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct hashes in order, and whether each occurs more than once."""
     distinct, count = np.unique(hashes, return_counts=True)
@@ -73,13 +68,12 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, text: str = "
 
     def send(table: pa.Table) -> pa.Table:
         hashes, often = _repeated(_windows(words_of(table["text"]), window)[0])
-        parts = np.split(hashes | often, np.searchsorted(hashes, _bucket_bounds(buckets)))
-        full = [b for b, part in enumerate(parts) if len(part)]
+        full, parts = buckets_of(hashes | often, buckets)
         return pa.table(
             {
                 "block": pa.array([table["block"][0].as_py()] * len(full), pa.int32()),
                 "bucket": pa.array(full, pa.int32()),
-                "hashes": pa.array([parts[b].tobytes() for b in full], pa.binary()),
+                "hashes": pa.array([part.tobytes() for part in parts], pa.binary()),
             }
         )
 
@@ -101,11 +95,9 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, text: str = "
         words = words_of(table["text"])
         hashes, begins = _windows(words, window)
         distinct, where = np.unique(hashes, return_inverse=True)
-        cuts = np.searchsorted(distinct, _bucket_bounds(buckets))
-        sizes = np.diff(np.concatenate([[0], cuts, [len(distinct)]]))
         # A block without windows has no answers, and then no columns either.
         bits = {} if not len(answers) else dict(zip(answers["bucket"].to_pylist(), answers["often"].to_pylist(), strict=True))
-        often = [np.unpackbits(np.frombuffer(bits[b], np.uint8), count=n) for b, n in enumerate(sizes) if n]
+        often = [np.unpackbits(np.frombuffer(bits[b], np.uint8), count=len(part)) for b, part in zip(*buckets_of(distinct, buckets), strict=True)]
         hit = begins[np.concatenate(often).astype(bool)[where]] if often else begins
         edge = np.zeros(len(words.start) + 1, np.int32)
         edge[hit] += 1

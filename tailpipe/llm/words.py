@@ -134,6 +134,13 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
         span *= 2
 
 
+def buckets_of(hashes: np.ndarray, count: int) -> tuple[list[int], list[np.ndarray]]:
+    """Deal hashes in ascending order into ``count`` equal ranges: the ranges that have any, and the hashes of each."""
+    own = ((hashes >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
+    full, first = np.unique(own, return_index=True)
+    return full.tolist(), np.split(hashes, first[1:]) if len(full) else []
+
+
 class WordMemo:
     """Runs a costly function once for each distinct word, not for each occurrence.
 
