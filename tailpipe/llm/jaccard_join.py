@@ -26,7 +26,7 @@ from tailpipe.sources.tables import read_table, spread
 
 WORDS, PERCENT = 3, 90
 #: Text per block, and hashes per bucket, when n-grams are counted; one task holds one of either at a time.
-BLOCK_BYTES, BUCKET_HASHES = 8 << 20, 2 << 20
+BLOCK_BYTES, BUCKET_HASHES = 4 << 20, 1 << 19
 #: A set's sketch has one bit for each class of hashes: whether it has an odd number of them.
 SKETCH_LONGS = 4
 #: Rounds in which a set is compared with one other set only.
