@@ -6,9 +6,10 @@ task.  Here rows are cut into buckets that are contiguous in the order
 is numbered by its own window, and a small table of per-bucket counts,
 prefix-summed, supplies each bucket's starting offset.
 
-Buckets are cut at quantiles of the key, so they hold about equally many rows
-however unevenly the keys lie, and a hot group is spread over many buckets
-instead of one task.  The count table has one row per non-empty bucket, about
+Buckets are equal ranges of the key where keys lie close together, and are else
+cut at quantiles, so that none holds far more rows than the others however
+unevenly the keys lie.  A hot group is spread over many buckets instead of one
+task.  The count table has one row per non-empty bucket, about
 rows / ``bucket_rows``; adaptive execution broadcasts it when its measured
 size is small and shuffles otherwise.
 """
@@ -25,8 +26,10 @@ from pyspark.sql import functions as F
 BUCKET = "_pos_bucket"
 
 
-#: Quantiles of the first pass; a larger table takes a second one with more.
-QUANTILES, MOST_QUANTILES = 1_000, 100_000
+#: Bound on the number of quantiles, which are held by every task.
+MOST_QUANTILES = 100_000
+#: Keys lie close together if their range is at most so many times their number.
+CLOSE = 4
 
 
 def _bucket_count(df: DataFrame, n: int, bucket_rows: int) -> int:
@@ -36,33 +39,23 @@ def _bucket_count(df: DataFrame, n: int, bucket_rows: int) -> int:
     return max(1, min(n, max(math.ceil(n / bucket_rows), 2 * cores)))
 
 
-def _quantiles(df: DataFrame, key: str, count: int) -> tuple[int, list[int]]:
-    """Number of keys, and about ``count`` keys that cut them into equal shares."""
-    shares = [i / count for i in range(1, count)]
-    row = df.agg(F.count(key).alias("n"), F.percentile_approx(key, shares, 10 * count).alias("cuts")).first()
-    return row["n"], row["cuts"] or []
-
-
 def _bucketed(df: DataFrame, key: str, bucket_rows: int, stats: tuple[int, int, int] | None) -> DataFrame | None:
     """Add the number of each row's bucket, or return nothing if there are no rows.
 
     With ``stats`` the keys are taken to be spread evenly between their bounds.
     """
-    if stats is not None:
-        n, lo, hi = stats
-        if n == 0:
-            return None
-        width = max(1, math.ceil((int(hi) - int(lo) + 1) / _bucket_count(df, n, bucket_rows)))
-        return df.withColumn(BUCKET, F.floor((F.col(key) - F.lit(int(lo))) / F.lit(width)).cast("long"))
-    n, cuts = _quantiles(df, key, QUANTILES)
+    even = stats is not None
+    n, lo, hi = stats or df.agg(F.count(key), F.min(key), F.max(key)).first()
     if n == 0:
         return None
     buckets = _bucket_count(df, n, bucket_rows)
-    if buckets > QUANTILES:
-        cuts = _quantiles(df, key, min(buckets, MOST_QUANTILES))[1]
-    chosen = sorted({float(cuts[i * len(cuts) // buckets]) for i in range(1, buckets)})
-    if not chosen:
-        return df.withColumn(BUCKET, F.lit(0).cast("long"))
+    reach = int(hi) - int(lo) + 1
+    if even or reach <= CLOSE * n:
+        width = max(1, math.ceil(reach / buckets))
+        return df.withColumn(BUCKET, F.floor((F.col(key) - F.lit(int(lo))) / F.lit(width)).cast("long"))
+    parts = min(buckets, MOST_QUANTILES)
+    cuts = df.agg(F.percentile_approx(key, [i / parts for i in range(1, parts)] or [0.5], 10 * parts)).first()[0]
+    chosen = sorted({float(c) for c in cuts})
     # A binary search in the JVM; keys beyond 2^53 may share a double, which keeps their order.
     search = Bucketizer(splits=[-math.inf, *chosen, math.inf], inputCol="_pos_key", outputCol="_pos_found")
     found = search.transform(df.withColumn("_pos_key", F.col(key).cast("double")))
