@@ -1,4 +1,4 @@
-"""The best linear model for the source table, and the best settings to learn one online."""
+"""The best models for the source table, linear or with a line per fuel, and the best settings to learn one online."""
 
 from __future__ import annotations
 
@@ -8,15 +8,16 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tailpipe.functions import features as fx
 from tailpipe.operators.sgd import Settings, StartModel, all_finite, batch_maps, prefix_scan
 from tailpipe.plans.training import X_COLS, ordered_rows
-from tailpipe.schema import FEATURES, LABEL
-from tailpipe.session import ship_package
+from tailpipe.schema import FEATURES, FUEL_LETTERS, LABEL, NUMERIC_FEATURES
+from tailpipe.session import job_folder, ship_package
 from tailpipe.sources import tables
+from tailpipe.sources.files import FileStore
 
 #: Triangular factors that one task or the Spark driver merges.
 MERGED_AT_ONCE = 1_000
@@ -79,6 +80,17 @@ def merge_factors(factors: DataFrame, width: int) -> tuple[int, float, float, np
     return _merged(((r["n"], r["low"], r["high"], r["factor"]) for r in factors.collect()), width)
 
 
+def _least_squares(factor: np.ndarray, cost: np.ndarray | float = 1.0) -> np.ndarray:
+    """Weights of all columns but the last, which they are to give.
+
+    Of several best solutions it is the smallest, by weights that are scaled and times their ``cost``.
+    """
+    known = factor[:, :-1]
+    scale = np.linalg.norm(known, axis=0) * cost
+    scale[scale == 0] = 1
+    return np.linalg.lstsq(known / scale, factor[:, -1], rcond=1e-12)[0] / scale
+
+
 def fit_least_squares(vehicles: DataFrame) -> DataFrame:
     """Weights and intercept with the least mean squared error over all trainable rows.
 
@@ -96,9 +108,7 @@ def fit_least_squares(vehicles: DataFrame) -> DataFrame:
     if not n:
         return vehicles.sparkSession.createDataFrame([(0, None, None, None, None)], schema)
     known, label = factor[:, :-1], factor[:, -1]
-    scale = np.linalg.norm(known, axis=0)
-    scale[scale == 0] = 1
-    solution = np.linalg.lstsq(known / scale, label, rcond=1e-12)[0] / scale
+    solution = _least_squares(factor)
     rmse = float(np.linalg.norm(known @ solution - label) / math.sqrt(n))
     # The first column is constant, so the label's other components are its deviations from the mean.
     variance = float(label[1:] @ label[1:]) / n
@@ -148,3 +158,62 @@ def tune_learning_settings(
 ) -> DataFrame:
     """Train under every combination of learning settings over the source table, and mark the best one."""
     return compare_settings(tables.vehicle_rows(spark, data_dir), [Settings(*s) for s in product(eta0, power_t, alpha)])
+
+
+# ------------------------------------------------------- one line for each fuel
+
+#: Leading hex digits of a model key's MD5 digest whose vehicles are held out.
+HELD_OUT_DIGITS = ["0", "1", "2"]
+FUEL_CLASSES = [*FUEL_LETTERS, "none", "multi"]
+#: What a weight of one fuel's own part counts against one that all fuels share.
+OWN_PART_COST = 1_000.0
+FUEL_MODEL = "fuel string, weights array<double>, intercept double"
+
+
+def held_out() -> Column:
+    """Whether a row's vehicle model is kept for testing; rows without a model key train."""
+    return F.coalesce(F.substring(F.md5(F.col("model_key")), 1, 1).isin(HELD_OUT_DIGITS), F.lit(False))
+
+
+def fit_by_fuel(vehicles: DataFrame) -> DataFrame:
+    """A line of its own for each fuel, by least squares over all trainable rows.
+
+    Measurements weigh differently for each fuel, which one linear model cannot
+    learn.  Every row enters a part that all fuels share and the part of its own
+    fuel.  Of all best solutions the one with the smallest own parts is taken, so
+    a fuel with few rows or none follows the others.  One row per fuel, and for
+    rows with no fuel flag or several; none if there is nothing to train on.
+    """
+    measured = [F.lit(1.0), *(F.col(c) for c in NUMERIC_FEATURES)]
+    of_fuel = [F.when(fx.fuel_class() == fuel, v).otherwise(0.0) for fuel in FUEL_CLASSES for v in measured]
+    size, width = len(measured), len(measured) * (len(FUEL_CLASSES) + 1) + 1
+    rows = vehicles.filter(fx.trainable()).select(F.array(*measured, *of_fuel, F.col(LABEL)).alias("values"))
+    n, _, _, factor = merge_factors(triangular_factors(rows, width), width)
+    if not n:
+        return vehicles.sparkSession.createDataFrame([], FUEL_MODEL)
+    cost = np.where(np.arange(width - 1) < size, 1.0, OWN_PART_COST)
+    parts = _least_squares(factor, cost).reshape(-1, size)
+    lines = [(fuel, parts[0] + own) for fuel, own in zip(FUEL_CLASSES, parts[1:], strict=True)]
+    return vehicles.sparkSession.createDataFrame([(fuel, w[1:].tolist(), float(w[0])) for fuel, w in lines], FUEL_MODEL)
+
+
+def predict_by_fuel(vehicles: DataFrame, model: DataFrame) -> DataFrame:
+    """The rows with the ``prediction`` of their fuel's line; null without a model."""
+    terms = [F.get("weights", F.lit(i)) * F.col(c) for i, c in enumerate(NUMERIC_FEATURES)]
+    # The model has one row per fuel.
+    joined = vehicles.withColumn("fuel", fx.fuel_class()).join(F.broadcast(model), "fuel", "left")
+    return joined.withColumn("prediction", sum(terms, F.col("intercept"))).drop("fuel", "weights", "intercept")
+
+
+def train_nonlinear_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Learn a line per fuel, save it, and predict the vehicle models that it has not seen.
+
+    With a ``model_dir`` that holds a saved model, that one predicts and nothing is trained.
+    """
+    path = f"{model_dir or job_folder(spark, 'train_nonlinear_model')}/model"
+    vehicles = tables.vehicle_rows(spark, data_dir)
+    if not FileStore(spark).exists(f"{path}/_SUCCESS"):
+        fit_by_fuel(vehicles.filter(~held_out())).coalesce(1).write.parquet(path)
+    unseen = vehicles.filter(fx.trainable() & held_out())
+    found = predict_by_fuel(unseen, spark.read.schema(FUEL_MODEL).parquet(path))
+    return found.select("row_id", F.col(LABEL).alias("label"), "prediction")

@@ -120,6 +120,15 @@ def examples_of(records: Column) -> Column:
     return F.coalesce(F.flatten(values), F.array().cast("array<double>"))
 
 
+def decoded_units(units: DataFrame, order: Sequence[str], records: Column) -> DataFrame:
+    """Units with the examples that their payloads hold; ``records`` is the decoded array of a unit."""
+    found = spread(units.select(*order, records.alias("records")))
+    present = F.coalesce(F.size(F.filter("records", lambda r: r.isNotNull())), F.lit(0))
+    found = found.select(*order, present.alias("n"), examples_of(F.col("records")).alias("examples"))
+    n_trained = (F.size("examples") / (len(FEATURES) + 1)).cast("long")
+    return found.select(*order, "examples", n_trained.alias("n_trained"), (F.col("n") - n_trained).alias("n_excluded"))
+
+
 def committed_folders(fs: FileStore, state_dir: str) -> list[tuple[int, str]]:
     """(commit number, attempt folder) of every finished commit of a trainer, in order.
 
@@ -227,20 +236,12 @@ class OnlineTrainer:
 
     # ------------------------------------------------------------ training
 
-    def _decoded(self, units: DataFrame) -> DataFrame:
-        """Units with the examples that their payloads hold."""
-        found = spread(units.select(*self.order, self.records.alias("records")))
-        present = F.coalesce(F.size(F.filter("records", lambda r: r.isNotNull())), F.lit(0))
-        found = found.select(*self.order, present.alias("n"), examples_of(F.col("records")).alias("examples"))
-        n_trained = (F.size("examples") / (len(FEATURES) + 1)).cast("long")
-        return found.select(*self.order, "examples", n_trained.alias("n_trained"), (F.col("n") - n_trained).alias("n_excluded"))
-
     def process(self, batch_df: DataFrame, epoch_id: int) -> None:
         """Train on one micro-batch and commit the versions, unless this epoch is committed already."""
         pending, state = self._state()
         if int(state["epoch"]) >= epoch_id:
             return
-        units = self._decoded(batch_df)
+        units = decoded_units(batch_df, self.order, self.records)
         if pending is not None:
             units = pending.unionByName(units)
         units = units.persist(StorageLevel.MEMORY_AND_DISK)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pytest
 
@@ -9,7 +11,7 @@ from tailpipe.operators.sgd import Settings
 from tailpipe.plans import fitting
 from tailpipe.plans.training import replay_train
 from tailpipe.plans.vehicles import compare_versions
-from tailpipe.schema import RECORD_FIELDS, VEHICLE_TABLE_SCHEMA
+from tailpipe.schema import FLAG_FEATURES, NUMERIC_FEATURES, RECORD_FIELDS, VEHICLE_TABLE_SCHEMA
 from tailpipe.sources import tables
 
 
@@ -107,3 +109,34 @@ def test_settings_without_trainable_rows(spark, sf001, rows):
     vehicles = tables.vehicle_rows(spark, sf001).where("CO2_Emissions is null").limit(rows)
     found = fitting.compare_settings(vehicles, [Settings(), Settings(0.5)]).collect()
     assert [(r["n"], r["rmse"], r["best"]) for r in found] == [(0, None, False)] * 2
+
+
+def test_a_line_per_fuel_predicts_unseen_models(spark, sf01, tmp_path):
+    """As well as separate fits, and the same again from the saved model."""
+    rows = [r for r in tables.vehicle_rows(spark, sf01).collect() if all(r[c] is not None and np.isfinite(r[c]) for c in RECORD_FIELDS)]
+    unseen = [r for r in rows if r.model_key is not None and hashlib.md5(r.model_key.encode()).hexdigest()[0] in "012"]
+    seen = sorted(set(rows) - set(unseen), key=lambda r: r.row_id)
+    found = {r.row_id: r for r in fitting.train_nonlinear_model(spark, sf01, f"{tmp_path}/m").collect()}
+    assert {r.row_id: r.CO2_Emissions for r in unseen} == {k: r.label for k, r in found.items()}
+    assert all(np.isfinite(r.prediction) for r in found.values())
+    ours, plain = [], []
+    for fuel in FLAG_FEATURES:
+        train, test = ([r for r in part if [c for c in FLAG_FEATURES if r[c]] == [fuel]] for part in (seen, unseen))
+        x, held = (np.array([[1, *(r[c] for c in NUMERIC_FEATURES)] for r in part]) for part in (train, test))
+        w = np.linalg.lstsq(x, np.array([r.CO2_Emissions for r in train]), rcond=None)[0]
+        plain += [p - r.CO2_Emissions for p, r in zip(held @ w, test, strict=True)]
+        ours += [found[r.row_id].prediction - r.CO2_Emissions for r in test]
+    assert np.sqrt(np.mean(np.square(ours))) <= 1.01 * np.sqrt(np.mean(np.square(plain)))
+    again = {r.row_id: r for r in fitting.train_nonlinear_model(spark, sf01, f"{tmp_path}/m").collect()}
+    assert again == found
+
+
+def test_a_fuel_without_rows_follows_the_others(spark):
+    rows = [(i, "a", 1.0 + i, 4.0, 8.0 + i % 3, 6.0, 7.0, 100.0 + 20 * i, i % 2 == 0, i % 2 == 1, False, False, False) for i in range(20)]
+    vehicles = spark.createDataFrame(rows, vehicle_order())
+    model = fitting.fit_by_fuel(vehicles)
+    gas = vehicles.selectExpr("* except(Fuel_Type_D, Fuel_Type_E, Fuel_Type_Z)", "false Fuel_Type_D", "false Fuel_Type_E", "true Fuel_Type_Z")
+    for r in fitting.predict_by_fuel(gas, model).collect():
+        assert abs(r.prediction - r.CO2_Emissions) < 0.01
+    nothing = fitting.fit_by_fuel(vehicles.limit(0))
+    assert {r.prediction for r in fitting.predict_by_fuel(vehicles, nothing).collect()} == {None}
