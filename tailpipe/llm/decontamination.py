@@ -19,8 +19,8 @@ from tailpipe.sources.tables import read_table, spread
 
 SHINGLE_WORDS = 5
 CONTAINED = 0.8
-#: Rows of a table that is broadcast; beyond that it is shuffled.
-BROADCAST_ROWS = 500_000
+#: Rows and bytes (as JSON) of a table that is broadcast; beyond either it is shuffled.
+BROADCAST_ROWS, BROADCAST_BYTES = 500_000, 64 << 20
 
 
 def text_words(text: Column) -> Column:
@@ -40,7 +40,8 @@ def _spelled(words: Column, size: Column) -> Column:
 
 def _small(table: DataFrame) -> DataFrame:
     """The table, marked for broadcast if its size allows it."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+    rows, size = table.agg(F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return F.broadcast(table) if rows <= BROADCAST_ROWS and (size or 0) <= BROADCAST_BYTES else table
 
 
 def contained_items(

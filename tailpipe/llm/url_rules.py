@@ -36,14 +36,17 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _expressions(host: Column, path: Column) -> Column:
-    """Every host suffix with every prefix of the path that ends in a slash."""
+def _expressions(host: Column, path: Column, shapes: list[tuple[int, int]]) -> Column:
+    """The end of the host and the start of the path for each shape: a number of labels, and of slashes."""
     labels, steps = F.split(host, r"\."), F.split(path, "/")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    # Only a path with a slash has such prefixes: as many as it has slashes.
-    slashes = F.when(F.size(steps) > 1, F.sequence(F.lit(1), F.size(steps) - 1)).otherwise(F.array().cast("array<int>"))
-    prefixes = F.transform(slashes, lambda i: F.concat(F.array_join(F.slice(steps, F.lit(1), i), "/"), F.lit("/")))
-    return F.flatten(F.transform(suffixes, lambda s: F.transform(prefixes, lambda p: F.concat(s, p))))
+    known = F.array(*[F.struct(F.lit(n).alias("labels"), F.lit(m).alias("slashes")) for n, m in shapes])
+    fitting = F.filter(known, lambda s: (s["labels"] <= F.size(labels)) & (s["slashes"] < F.size(steps)))
+
+    def expression(shape: Column) -> Column:
+        suffix = F.slice(labels, F.size(labels) - shape["labels"] + 1, shape["labels"])
+        return F.concat(F.array_join(suffix, "."), F.array_join(F.slice(steps, F.lit(1), shape["slashes"]), "/"), F.lit("/"))
+
+    return F.transform(fitting, expression)
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: str = ALLOW) -> DataFrame:
@@ -58,12 +61,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     text = F.when(whole, F.concat("host", "path")).otherwise(F.raise_error(F.lit("a rule's path must begin and end with a slash")))
     known = rules.select(text.alias("_rule"), F.col("verdict").alias("_verdict"))
     known = known.withColumn("_digest", F.sha2("_rule", 256)).withColumn("_prefix", F.substring("_digest", 1, PREFIX))
+    # Only expressions with as many labels and slashes as some rule has can fit.
+    shape = [F.size(F.split("host", r"\.")).alias("labels"), (F.size(F.split("path", "/")) - 1).alias("slashes")]
+    shapes = [tuple(r) for r in rules.dropna(subset=["host", "path"]).select(*shape).distinct().collect()]
     kept = pages.drop("host", "path", "rule", "verdict")
     rows = kept.select(
         F.monotonically_increasing_id().alias("_row"),
         F.struct(*[F.col(f"`{c}`") for c in kept.columns], url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path")).alias("_page"),
     )
-    tried = rows.select("*", F.explode_outer(_expressions(F.col("_page.host"), F.col("_page.path"))).alias("_expression"))
+    expressions = _expressions(F.col("_page.host"), F.col("_page.path"), shapes) if shapes else F.array().cast("array<string>")
+    tried = rows.select("*", F.explode_outer(expressions).alias("_expression"))
     tried = tried.select("_row", "_page", F.sha2("_expression", 256).alias("_own"))
     met = tried.join(known, (F.substring("_own", 1, PREFIX) == F.col("_prefix")) & (F.col("_own") == F.col("_digest")), "left")
     found = F.when(F.col("_rule").isNotNull(), F.struct(F.length("_rule").alias("size"), (F.col("_verdict") == BLOCK).alias("block"), "_rule", "_verdict"))

@@ -203,6 +203,25 @@ def test_url_rules(spark):
         ("b:", "//c.net/", None, "allow"),
     ]
     assert [found[i] for i in range(len(found))] == want * 2
+    assert {r.rule for r in url_rules.judge_urls(pages, rules.limit(0)).collect()} == {None}
+
+
+def plain_verdict(host: str, path: str, rules) -> tuple[str | None, str]:
+    fitting = [(len(h + p), v == "block", h + p, v) for h, p, v in rules if (host == h or host.endswith(f".{h}")) and path.startswith(p)]
+    return max(fitting)[2:] if fitting else (None, "allow")
+
+
+def test_url_rules_of_many_shapes(spark):
+    """Against trying every rule on every URL, one of them with thousands of labels and steps."""
+    rng = random.Random(5)
+    hosts = [".".join(rng.choice("abc") for _ in range(n)) for n in (1, 2, 2, 3, 4) for _ in range(8)] + ["a." * 3000 + "b", ""]
+    paths = ["/" + "".join(f"{rng.choice('xy')}/" for _ in range(n)) for n in (0, 1, 1, 2, 3)] + ["/x" * 3000, "", "/x"]
+    rules = [(h, p, rng.choice(["allow", "block"])) for h in sorted(set(hosts[:24])) for p in sorted(set(paths[:4])) if rng.random() < 0.4]
+    pages = [(i, f"http://{h}{p}") for i, (h, p) in enumerate((h, p) for h in hosts for p in paths)]
+    found = url_rules.judge_urls(spark.createDataFrame(pages, "page_id long, url string"), spark.createDataFrame(rules, "host string, path string, verdict string"))
+    rows = found.collect()
+    assert len(rows) == len(pages) and any(r.rule for r in rows)
+    assert all((r.rule, r.verdict) == plain_verdict(r.host, r.path, rules) for r in rows)
 
 
 def test_nearest_vectors(spark):
