@@ -31,6 +31,8 @@ BLOCK_BYTES, BUCKET_HASHES = 4 << 20, 1 << 19
 SKETCH_LONGS = 4
 #: Rounds in which a set is compared with one other set only.
 STAR_ROUNDS = 2
+#: N-grams by which a pair that has met before is known, so that it is made once and not for each common n-gram.
+FIRST_GRAMS = 16
 BATCH_BYTES = 1 << 20
 #: Documents whose texts are fetched by a broadcast of their ids; beyond that, by a shuffle.
 BROADCAST_ROWS = 1_000_000
@@ -144,6 +146,25 @@ def _may_link(x: str, y: str, percent: int) -> Column:
     return fits & (unlike <= total - 2 * _least_overlap(total, percent))
 
 
+def _with_earlier(placed: DataFrame) -> DataFrame:
+    """Add ``earlier``: those of a set's first shared n-grams that come before the row's own."""
+    first = F.slice(F.array_sort(F.collect_list(F.struct("place", "gram"))), 1, FIRST_GRAMS)
+    known = placed.groupBy("set").agg(first.alias("first"))
+    earlier = F.transform(F.filter("first", lambda g: g["place"] < F.col("place")), lambda g: g["gram"])
+    return placed.join(known, "set").withColumn("earlier", earlier).drop("first")
+
+
+def _first_met(x: str, y: str, percent: int) -> Column:
+    """Whether two sides with the same n-gram may be linked and have no earlier one in common.
+
+    All sets order their n-grams alike, so a pair has one first common n-gram,
+    and what follows it in the shorter rest bounds how many there are.
+    """
+    rest = F.least(*(F.col(f"{side}.size") - F.col(f"{side}.place") for side in (x, y)))
+    enough = rest >= _least_overlap(F.col(f"{x}.size") + F.col(f"{y}.size"), percent)
+    return enough & _may_link(x, y, percent) & ~F.arrays_overlap(f"{x}.earlier", f"{y}.earlier")
+
+
 def _linked(
     rows: DataFrame, sets: DataFrame, pairs: DataFrame, n: int, percent: int, write: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
@@ -224,8 +245,9 @@ def count_links(docs: DataFrame, n: int = WORDS, percent: int = PERCENT, text: s
     rows = spread(docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")))
     described, sets, posted = _distinct_sets(rows, n, percent, job)
     placed = posted.join(sets.select("set", "size", "sketch"), "set")
+    placed = _with_earlier(placed)
     x, y = placed.alias("x"), placed.alias("y")
-    met = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.set") < F.col("y.set")) & _may_link("x", "y", percent))
+    met = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.set") < F.col("y.set")) & _first_met("x", "y", percent))
     met = met.select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct()
     with passing_tables(spark, job) as write:
         found = write_once(_linked(rows, sets, met, n, percent, write), job)
@@ -262,21 +284,12 @@ def near_duplicates(docs: DataFrame, n: int = WORDS, percent: int = PERCENT, tex
         merged = components(links, job)
 
     with passing_tables(spark, job) as write:
-        placed = write(_still_apart(posted, sets, merged, STAR_ROUNDS))
+        placed = write(_with_earlier(write(_still_apart(posted, sets, merged, STAR_ROUNDS))))
         x, y = placed.where("component <> main.component").alias("x"), placed.alias("y")
         once = (F.col("y.component") == F.col("y.main.component")) | (F.col("x.set") < F.col("y.set"))
-        same = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") != F.col("y.component"))
-        met = x.join(y, same & once & _may_link("x", "y", percent))
-        left, right = (F.struct(f"{side}.set", f"{side}.size", f"{side}.place") for side in "xy")
-        met = met.select(F.least(left, right).alias("a"), F.greatest(left, right).alias("b"))
-        met = met.groupBy(F.col("a.set").alias("a"), F.col("b.set").alias("b")).agg(
-            F.count("*").alias("common"),
-            F.max("a.size").alias("size_a"),
-            F.max("b.size").alias("size_b"),
-            F.least(F.max("a.size") - F.max("a.place"), F.max("b.size") - F.max("b.place")).alias("rest"),
-        )
-        # Up to the last shared n-gram at the front all common ones are known.
-        met = met.where(F.col("common") + F.col("rest") - 1 >= _least_overlap(F.col("size_a") + F.col("size_b"), percent))
+        apart = F.col("x.component") != F.col("y.component")
+        met = x.join(y, (F.col("x.gram") == F.col("y.gram")) & apart & once & _first_met("x", "y", percent))
+        met = met.select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b")).distinct()
         found = write_once(_linked(rows, sets, met, n, percent, write), job)
     merged = components(links.union(found), job)
 

@@ -125,6 +125,15 @@ def test_near_duplicates(docs, texts, nothing, n, percent):
     assert jaccard_join.near_duplicates(nothing, n, percent).count() == 0
 
 
+def test_a_pair_meets_once(spark):
+    """However many n-grams two sets share."""
+    rows = [(i, 100, [0] * 4, place, place) for i in range(2) for place in range(10)]
+    placed = jaccard_join._with_earlier(spark.createDataFrame(rows, "set long, size long, sketch array<long>, place int, gram long"))
+    x, y = placed.alias("x"), placed.alias("y")
+    met = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.set") < F.col("y.set")) & jaccard_join._first_met("x", "y", 90))
+    assert [(r[0], r[1]) for r in met.select("x.set", "x.gram").collect()] == [(0, 0)]
+
+
 def test_links_are_counted(docs, texts, nothing):
     lower = [words(re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) for t in texts]
     sets = [{tuple(w[i : i + 3]) for i in range(max(1, len(w) - 2))} if w else set() for w in lower]
