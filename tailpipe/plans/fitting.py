@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tailpipe.functions import features as fx
-from tailpipe.operators.sgd import Settings, StartModel, all_finite, batch_maps, prefix_scan
+from tailpipe.operators.sgd import Settings, StartModel, trial_errors
 from tailpipe.plans.training import X_COLS, ordered_rows
 from tailpipe.schema import FEATURES, FUEL_LETTERS, LABEL, NUMERIC_FEATURES
-from tailpipe.session import job_folder, ship_package
+from tailpipe.session import job_folder, passing_tables, ship_package, write_once
 from tailpipe.sources import tables
 from tailpipe.sources.files import FileStore
 
@@ -130,16 +130,12 @@ def compare_settings(vehicles: DataFrame, trials: Sequence[Settings]) -> DataFra
     """
     trials = sorted(set(trials), key=lambda s: (s.eta0, s.power_t, s.alpha))
     spark = vehicles.sparkSession
-    width = len(FEATURES)
-    start = StartModel.zeros(width)
-    stride = vehicles.count() + 1
-    maps = batch_maps(ordered_rows(vehicles), X_COLS, "y", start, trials, stride=stride).filter("n > 0").checkpoint()
-    elements = maps.withColumnRenamed("batch", "idx").withColumn("series", F.floor(F.col("idx") / F.lit(stride)))
-    scanned = prefix_scan(elements, start.theta(), width + 2, with_moments=True)
-    sse = F.col("n") * F.col("rmse_before") * F.col("rmse_before")
-    errors = scanned.join(elements.select("idx", "series", "n"), "idx").groupBy("series").agg(
-        F.sum("n").alias("n"), F.sqrt(F.sum(sse) / F.sum("n")).alias("error"), F.min(all_finite(F.col("theta_out"))).alias("finite")
-    )
+    with passing_tables(spark, "compare_settings") as write:
+        found = trial_errors(ordered_rows(vehicles), X_COLS, "y", StartModel.zeros(len(FEATURES)), trials, write)
+        errors = found.groupBy("series").agg(
+            F.sum("n").alias("n"), F.sqrt(F.sum("sse") / F.sum("n")).alias("error"), F.min("finite").alias("finite")
+        )
+        errors = write_once(errors, "compare_settings")
     names = spark.createDataFrame([(i, s.eta0, s.power_t, s.alpha) for i, s in enumerate(trials)], "series long, eta0 double, power_t double, alpha double")
     rmse = F.when(F.col("finite") & fx.is_finite("error"), F.col("error"))
     found = names.join(F.broadcast(errors), "series", "left").select("*", rmse.alias("rmse"))

@@ -7,6 +7,7 @@ import hashlib
 import numpy as np
 import pytest
 
+from tailpipe.operators import sgd
 from tailpipe.operators.sgd import Settings
 from tailpipe.plans import fitting
 from tailpipe.plans.training import replay_train
@@ -104,6 +105,16 @@ def test_settings_agree_with_a_replay(spark, sf001):
     assert alone["best"]
 
 
+def test_settings_over_many_blocks(spark, sf001, monkeypatch):
+    vehicles = tables.vehicle_rows(spark, sf001)
+    trials = [Settings(0.001), Settings(0.0003), Settings(5.0)]
+    whole = fitting.compare_settings(vehicles, trials).collect()
+    monkeypatch.setattr(sgd, "BLOCK_BATCHES", 2)
+    for a, b in zip(whole, fitting.compare_settings(vehicles, trials).collect(), strict=True):
+        assert (a.eta0, a.n, a.best) == (b.eta0, b.n, b.best)
+        assert a.rmse == b.rmse or np.isclose(a.rmse, b.rmse, rtol=1e-9)
+
+
 @pytest.mark.parametrize("rows", [0, 3])
 def test_settings_without_trainable_rows(spark, sf001, rows):
     vehicles = tables.vehicle_rows(spark, sf001).where("CO2_Emissions is null").limit(rows)
