@@ -171,3 +171,17 @@ def test_full_fit_stops_early_on_standardised_features(spark, sf001):
     assert len(got) < 200 and [r.stopped for r in got] == [False] * (len(got) - 1) + [True]
     losses = [r.loss for r in got]
     assert min(losses[-5:]) > min(losses[:-5]) - 1e-3
+
+
+def test_full_fit_takes_few_rows_at_once(spark, sf001, monkeypatch):
+    """Passes that are too large to be put in order together follow each other, with the same result."""
+    vehicles = tables.vehicle_rows(spark, sf001)
+    together = training.fit_from_zero(vehicles, max_iter=3, standardise=True).collect()
+    taken, original = [], training._pass_rows
+    monkeypatch.setattr(training, "_pass_rows", lambda base, first, count, *rest: taken.append(count) or original(base, first, count, *rest))
+    monkeypatch.setattr(training, "ROWS_AT_ONCE", 100)
+    alone = training.fit_from_zero(vehicles, max_iter=3, standardise=True).collect()
+    assert taken == [1, 1, 1]
+    for a, b in zip(together, alone, strict=True):
+        assert (a.epoch, a.t) == (b.epoch, b.t)
+        assert np.allclose([*a.weights, a.intercept, a.loss], [*b.weights, b.intercept, b.loss], rtol=1e-9)
