@@ -26,6 +26,8 @@ QUERIES_AT_ONCE = 500
 SAMPLED_POINTS = 200_000
 #: Distances that differ by less than this part of them are equal.
 EQUAL = 1e-9
+#: Bound on the rounding error of squared distances, as a part of the squared lengths.
+ROUNDING = 1e-13
 
 FOUND = "kind string, x array<double>, distance double, n long, total double, low double, high double"
 
@@ -107,26 +109,44 @@ def in_cells(rows: DataFrame, cells: Cells) -> DataFrame:
     return rows.mapInArrow(place, f"{fields}, cell long")
 
 
+def _candidates(a: np.ndarray, b: np.ndarray, radius: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of ``a`` and of ``b`` within the row's radius, or as near as its ``k`` nearest if these are more.
+
+    Squared distances come from one product of matrices.  Their rounding error is
+    allowed for, so no near point is missed, but one just beyond may be among them.
+    """
+    middle = b.mean(axis=0)
+    a, b = a - middle, b - middle
+    size_a, size_b = (a * a).sum(axis=1), (b * b).sum(axis=1)
+    squares = a @ (-2 * b.T)
+    squares += size_b
+    error = ROUNDING * (size_a + size_b.max())
+    limit = radius**2 * (1 + 4 * EQUAL) + error - size_a
+    many = np.flatnonzero(np.count_nonzero(squares <= limit[:, None], axis=1) > k)
+    if len(many):
+        last = np.partition(squares[many], k - 1, axis=1)[:, k - 1] + size_a[many]
+        limit[many] = np.minimum(limit[many], np.maximum(last, 0) * (1 + 4 * EQUAL) + 3 * error[many] - size_a[many])
+    return np.nonzero(squares <= limit[:, None])
+
+
 def _compared(queries: DataFrame, blocks: DataFrame, k: int) -> DataFrame:
-    """The ``k`` nearest points of each query in a cell, and those as far as the last."""
+    """The ``k`` nearest points of each query in a cell, and those as far as the last, within its ``radius``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 asked, known = (pa.RecordBatch.from_struct_array(batch[c].slice(i, 1).flatten()) for c in ("asked", "known"))
                 a, b = _matrix(asked["x"], asked.num_rows), _matrix(known["x"], known.num_rows)
-                distance = np.sqrt(sum((a[:, [j]] - b[:, j]) ** 2 for j in range(a.shape[1])))
-                last = min(k, len(b)) - 1
-                limit = np.partition(distance, last, axis=1)[:, [last]] * (1 + EQUAL)
-                query, point = np.nonzero(distance <= limit)
+                query, point = _candidates(a, b, asked["radius"].to_numpy(zero_copy_only=False), k)
+                distance = np.sqrt(sum((a[query, j] - b[point, j]) ** 2 for j in range(a.shape[1])))
                 near = known.select(["n", "total", "low", "high"]).take(pa.array(point))
-                columns = [asked["kind"].take(pa.array(query)), asked["x"].take(pa.array(query)), pa.array(distance[query, point])]
+                columns = [asked["kind"].take(pa.array(query)), asked["x"].take(pa.array(query)), pa.array(distance)]
                 yield pa.RecordBatch.from_arrays([*columns, *near.columns], ["kind", "x", "distance", *near.schema.names])
 
     # One row per cell, of which there are at most as many as sampled points.
     slices = queries.groupBy("cell").agg(F.ceil(F.count("*") / QUERIES_AT_ONCE).alias("slices"))
     part = F.pmod(F.xxhash64("x"), F.col("slices")).alias("part")
-    packed = queries.join(F.broadcast(slices), "cell").groupBy("cell", part).agg(F.collect_list(F.struct("kind", "x")).alias("asked"))
+    packed = queries.join(F.broadcast(slices), "cell").groupBy("cell", part).agg(F.collect_list(F.struct("kind", "x", "radius")).alias("asked"))
     return packed.join(blocks, "cell").select("asked", "known").mapInArrow(compare, FOUND)
 
 
@@ -144,7 +164,7 @@ def summarise_nearest(queries: DataFrame, points: DataFrame, k: int) -> DataFram
     blocks = in_cells(points.withColumn("radius", F.lit(0.0)), cells).groupBy("cell")
     blocks = write_once(blocks.agg(F.collect_list(F.struct("x", "n", "total", "low", "high")).alias("known")), "neighbours")
     own = write_once(in_cells(queries.select("kind", "x", F.lit(0.0).alias("radius")), cells), "neighbours")
-    first = write_once(_compared(own, blocks, k), "neighbours")
+    first = write_once(_compared(own.withColumn("radius", F.lit(float("inf"))), blocks, k), "neighbours")
     reach = F.when(F.sum("n") >= k, F.max("distance") * (1 + 10 * EQUAL)).otherwise(F.lit(float("inf")))
     wider = in_cells(first.groupBy("kind", "x").agg(reach.alias("radius")), cells)
     others = wider.join(own.drop("radius"), ["kind", "x", "cell"], "left_anti")

@@ -51,3 +51,12 @@ def test_no_vehicles(spark, sf001):
     found = find_similar(requests, tables.vehicle_rows(spark, sf001).limit(0)).collect()
     assert len(found) == encode_requests(requests).count()
     assert {tuple(r)[1:] for r in found} == {(0, None, None, None, None)}
+
+
+def test_only_points_within_reach_are_returned():
+    """All equally near ones too, far from the origin as well."""
+    points = np.array([[1e3 + i // 2, 5.0] for i in range(40)])
+    asked = np.array([[1e3, 5.0], [1e3 + 10, 5.0]])
+    query, point = neighbours._candidates(asked, points, np.array([1.0, np.inf]), 5)
+    assert sorted(point[query == 0]) == [0, 1, 2, 3]
+    assert sorted(point[query == 1]) == [18, 19, 20, 21, 22, 23]
