@@ -236,12 +236,16 @@ class OnlineTrainer:
 
     # ------------------------------------------------------------ training
 
+    def _decoded(self, batch_df: DataFrame) -> DataFrame:
+        """The units of a micro-batch with the examples that they hold."""
+        return decoded_units(batch_df, self.order, self.records)
+
     def process(self, batch_df: DataFrame, epoch_id: int) -> None:
         """Train on one micro-batch and commit the versions, unless this epoch is committed already."""
         pending, state = self._state()
         if int(state["epoch"]) >= epoch_id:
             return
-        units = decoded_units(batch_df, self.order, self.records)
+        units = self._decoded(batch_df)
         if pending is not None:
             units = pending.unionByName(units)
         units = units.persist(StorageLevel.MEMORY_AND_DISK)
