@@ -33,7 +33,7 @@ SKETCH_LONGS = 4
 STAR_ROUNDS = 2
 #: N-grams by which a pair that has met before is known, so that it is made once and not for each common n-gram.
 FIRST_GRAMS = 16
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 1 << 18
 #: Documents whose texts are fetched by a broadcast of their ids; beyond that, by a shuffle.
 BROADCAST_ROWS = 1_000_000
 LONGS = pa.list_(pa.int64())
@@ -75,7 +75,8 @@ def _fronts(rows: DataFrame, n: int, percent: int) -> DataFrame:
     Rows are dealt into blocks.  A block sends each of its n-grams once to the
     bucket that counts it, and gets back one byte for each: in how many blocks
     it occurs, in steps that grow with the number.  An n-gram that occurs once
-    in the whole table comes before all others.
+    in the whole table comes before all others.  No other set can share it, so
+    ``front`` leaves those out and ``alone`` tells how many they are.
     """
     kind = rows.schema["key"].dataType.simpleString()
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -107,21 +108,24 @@ def _fronts(rows: DataFrame, n: int, percent: int) -> DataFrame:
         # A block without n-grams has no answers, and then no columns either.
         steps = b"".join(answers.sort_by("bucket")["steps"].to_pylist()) if len(answers) else b""
         common = np.frombuffer(steps, np.uint8)
-        sizes, names, sketches, fronts = [], [], [], []
+        sizes, names, sketches, alone, fronts = [], [], [], [], []
         for own in own_sets:
-            order = np.lexsort((own, common[np.searchsorted(distinct, own & ~one)]))
+            often = common[np.searchsorted(distinct, own & ~one)]
+            order = np.lexsort((own, often))
             front = len(own) - -(-len(own) * percent // 100) + 1 if len(own) else 0
             sizes.append(len(own))
             names.append(_set_id(own))
             counts = np.bincount((own % np.uint64(64 * SKETCH_LONGS)).astype(np.int64), minlength=64 * SKETCH_LONGS)
             sketches.append(np.packbits(counts & 1).view(np.int64))
-            fronts.append(own[order[:front]].astype(np.int64))
+            alone.append(min(front, int((often == 0).sum())))
+            fronts.append(own[order[alone[-1] : front]].astype(np.int64))
         return pa.table(
             {
                 "key": table["key"],
                 "size": pa.array(sizes, pa.int64()),
                 "set": pa.array(names, pa.int64()),
                 "sketch": pa.array(sketches, LONGS),
+                "alone": pa.array(alone, pa.int32()),
                 "front": pa.array(fronts, LONGS),
             }
         )
@@ -129,7 +133,7 @@ def _fronts(rows: DataFrame, n: int, percent: int) -> DataFrame:
     sent = rows.groupBy("block").applyInArrow(send, "block int, bucket int, grams binary")
     answers = sent.groupBy("bucket").applyInArrow(count, "block int, bucket int, steps binary")
     return rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        describe, f"key {kind}, size long, set long, sketch array<long>, front array<long>"
+        describe, f"key {kind}, size long, set long, sketch array<long>, alone int, front array<long>"
     )
 
 
@@ -224,10 +228,11 @@ def _still_apart(posted: DataFrame, sets: DataFrame, merged: DataFrame | None, t
 def _distinct_sets(rows: DataFrame, n: int, percent: int, job: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Every row's description, the distinct sets, and the n-grams that fronts of several sets have."""
     described = write_once(_fronts(rows, n, percent), job)
-    one = [F.first(c).alias(c) for c in ("size", "sketch", "front")]
+    one = [F.first(c).alias(c) for c in ("size", "sketch", "alone", "front")]
     sets = write_once(described.where("size > 0").groupBy("set").agg(F.min("key").alias("key"), *one), job)
 
-    posted = sets.select("set", F.posexplode("front").alias("place", "gram"))
+    posted = sets.select("set", "alone", F.posexplode("front").alias("place", "gram"))
+    posted = posted.select("set", (F.col("alone") + F.col("place")).alias("place"), "gram")
     shared = posted.groupBy("gram").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low <> high")
     return described, sets, write_once(posted.join(shared.select("gram"), "gram"), job)
 

@@ -32,6 +32,8 @@ from tailpipe.sources.tables import read_table, spread
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 BATCH_BYTES = 4 << 20
+#: Words encoded at a time; the tokenizer's own answers take a hundred times the memory of their ids.
+ENCODED_WORDS = 4096
 
 LETTERS = np.isin(np.arange(256), [*range(0x41, 0x5B), *range(0x61, 0x7B)])
 MARKS = np.isin(np.arange(256), list(b".,;:!?*$%#)"))
@@ -62,8 +64,11 @@ def _memo(model: bytes) -> WordMemo:
     tokenizer.no_padding()
 
     def encode(texts: list[str]) -> pa.Array:
-        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return pa.array([x.ids for x in found], pa.list_(pa.uint32()))
+        ids = [pa.array([], pa.list_(pa.uint32()))]
+        for i in range(0, len(texts), ENCODED_WORDS):
+            found = tokenizer.encode_batch_fast(texts[i : i + ENCODED_WORDS], add_special_tokens=False)
+            ids.append(pa.array([x.ids for x in found], pa.list_(pa.uint32())))
+        return pa.concat_arrays(ids)
 
     return WordMemo(encode)
 

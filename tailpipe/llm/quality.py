@@ -29,7 +29,7 @@ RATED_DOCUMENTS = 8000
 #: Slots that fewer rated documents use get no weight.
 LEAST_DOCUMENTS = 5
 ROUNDS, RATE, PENALTY = 200, 0.05, 2e-3
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 1 << 18
 
 TOXIC, POOR, GOOD = 0, 1, 2
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes hashed at a time; bounds the temporary arrays.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 17
 BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASE = 0xD6E8FEB86659FD93
 
@@ -156,7 +156,7 @@ class WordMemo:
     def of(self, words: Words) -> pa.Array:
         """The value of every word, in order."""
         distinct, where, inverse = np.unique(word_hashes(words), return_index=True, return_inverse=True)
-        known = np.isin(distinct, self.hashes, assume_unique=True)
+        known = np.searchsorted(self.hashes, distinct, "right") > np.searchsorted(self.hashes, distinct)
         if self.values is None or not known.all():
             self._learn(distinct, known, [words.text(i) for i in where[~known]])
         return self.values.take(pa.array(np.searchsorted(self.hashes, distinct)[inverse]))

@@ -27,6 +27,7 @@ from tailpipe.llm import (
     url_rules,
     vector_search,
 )
+from tailpipe.session import ship_package
 
 ODD = [None, "", " \t\n", "one", "two words", "é ü\u00a0x ▁y  z\n\nend ", "long " * 3000, "a" * 5000, "x\x00y \x0b z", "🙂 🙂 <|endoftext|> </s>"]
 
@@ -106,6 +107,15 @@ def test_packing(docs, texts, nothing):
     assert packing.pack_documents(nothing, tokenizer("word_bpe_49k.json")).count() == 0
 
 
+def test_words_are_encoded_a_few_at_a_time(monkeypatch):
+    with open(tokenizer("word_bpe_49k.json"), "rb") as f:
+        encode = packing._memo(f.read()).compute
+    words = [f"word{i}" for i in range(7)]
+    whole = encode(words)
+    monkeypatch.setattr(packing, "ENCODED_WORDS", 3)
+    assert encode(words).equals(whole) and len(whole) == 7 and len(encode([])) == 0
+
+
 def components(sets: list[set], percent: int) -> list[int]:
     group = list(range(len(sets)))
     for i, a in enumerate(sets):
@@ -134,6 +144,14 @@ def test_a_pair_meets_once(spark):
     assert [(r[0], r[1]) for r in met.select("x.set", "x.gram").collect()] == [(0, 0)]
 
 
+def test_fronts_leave_out_what_no_other_row_has(spark):
+    ship_package(spark)
+    rows = spark.createDataFrame([(1, "a b c d e f g"), (2, "a b c d h i j"), (3, "k l m n"), (4, None)], "key long, text string")
+    found = {r.key: (r.size, r.alone, r.front) for r in jaccard_join._fronts(rows, 3, 20).collect()}
+    assert found[1] == found[2] and found[1][:2] == (5, 3) and len(found[1][2]) == 2
+    assert found[3] == (2, 2, []) and found[4] == (0, 0, [])
+
+
 def test_links_are_counted(docs, texts, nothing):
     lower = [words(re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) for t in texts]
     sets = [{tuple(w[i : i + 3]) for i in range(max(1, len(w) - 2))} if w else set() for w in lower]
