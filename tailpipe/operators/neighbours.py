similar_vehicles: search fewer cells, and match by query number

Symptom: similar_vehicles took 3539 task seconds per GB of input, most of them in the JVM, to sort and join rows by fuel and coordinates.
Evidence: On 0.05 GB, the window that picked each request's nearest vehicles took 55 s over 11.5 million rows, and the join that left out cells already searched took 29 s. When near pairs were picked in Python, NumPy's search for row and column numbers took most of the time.
Fix: Each query has a number, by which its rows meet, and keeps its own cell, so no join is needed to leave it out. Cells are searched only if their true distance is within reach. Repeated vehicles count towards the k nearest at once, so fewer rows are passed on, and the final choice is made in one step instead of two windows.
Effect: at 1 GB of input CPU 2088 -> 1302 s, shuffle 2.93 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.89 GB, longest task 47 -> 34 s, peak JVM execution memory of a task 438 -> 171 MB; at 6 GB of input CPU 6536 -> 3714 s, shuffle 12.23 -> 7.48 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 4.09 GB, longest task 70 -> 48 s, peak JVM execution memory of a task 437 -> 338 MB; with hot keys, at 1 GB of input CPU 2090 -> 1120 s, shuffle 2.97 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.89 GB, longest task 48 -> 26 s, peak JVM execution memory of a task 438 -> 171 MB.

@@ -14,7 +14,8 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailpipe.session import ship_package, write_once
@@ -29,7 +30,8 @@ EQUAL = 1e-9
 #: Bound on the rounding error of squared distances, as a part of the squared lengths.
 ROUNDING = 1e-13
 
-FOUND = "kind string, x array<double>, distance double, n long, total double, low double, high double"
+FOUND = "query long, distance double, n long, total double, low double, high double"
+SUMMARY = "query long, n long, max_distance double, mean double, low double, high double"
 
 
 @dataclass
@@ -64,16 +66,23 @@ class Cells:
         node = np.array([self.roots.get(k, -1) for k in kinds], dtype=np.int64)
         row = np.flatnonzero(node >= 0)
         node, rows, cells = node[row], [], []
+        # How far each node's space is from the row along each axis.
+        gaps = np.zeros((len(row), x.shape[1]))
         while len(row):
             ends = np.isnan(cut[node])
             rows.append(row[ends])
             cells.append(node[ends])
-            row, node = row[~ends], node[~ends]
-            place = x[row, axis[node]]
-            left, right = place - radius[row] < cut[node], place + radius[row] >= cut[node]
+            row, node, gaps = row[~ends], node[~ends], gaps[~ends]
+            along = np.arange(len(row)), axis[node]
+            past = x[row, axis[node]] - cut[node]
+            sides = []
             # A cut at the row's own place has it above.
-            left &= (place < cut[node]) | (radius[row] > 0)
-            row, node = np.concatenate([row[left], row[right]]), np.concatenate([below[node[left]], above[node[right]]])
+            for own, gap, child in ((past < 0, past, below), (past >= 0, -past, above)):
+                far = gaps.copy()
+                far[along] = np.maximum(far[along], gap)
+                near = own | ((radius[row] > 0) & ((far * far).sum(axis=1) <= radius[row] ** 2))
+                sides.append((row[near], child[node[near]], far[near]))
+            row, node, gaps = (np.concatenate(both) for both in zip(*sides, strict=True))
         none = np.zeros(0, dtype=np.int64)
         return np.concatenate([none, *rows]), np.concatenate([none, *cells])
 
@@ -122,11 +131,26 @@ def _candidates(a: np.ndarray, b: np.ndarray, radius: np.ndarray, k: int) -> tup
     squares += size_b
     error = ROUNDING * (size_a + size_b.max())
     limit = radius**2 * (1 + 4 * EQUAL) + error - size_a
-    many = np.flatnonzero(np.count_nonzero(squares <= limit[:, None], axis=1) > k)
+    within = squares <= limit[:, None]
+    many = np.flatnonzero(np.count_nonzero(within, axis=1) > k)
     if len(many):
         last = np.partition(squares[many], k - 1, axis=1)[:, k - 1] + size_a[many]
         limit[many] = np.minimum(limit[many], np.maximum(last, 0) * (1 + 4 * EQUAL) + 3 * error[many] - size_a[many])
-    return np.nonzero(squares <= limit[:, None])
+        within[many] = squares[many] <= limit[many, None]
+    # Places in the whole matrix are found several times faster than pairs of row and column.
+    return np.divmod(np.flatnonzero(within), len(b))
+
+
+def _nearest(query: np.ndarray, distance: np.ndarray, count: np.ndarray, k: int) -> np.ndarray:
+    """Places of each query's nearest points until their counts reach ``k``, and of others as near as the last."""
+    order = np.lexsort((distance, query))
+    query, distance, count = query[order], distance[order], count[order]
+    starts = np.flatnonzero(np.diff(query, prepend=-1))
+    sizes = np.diff(starts, append=len(query))
+    before = np.cumsum(count) - count
+    before -= np.repeat(before[starts], sizes)
+    last = np.maximum.reduceat(np.where(before < k, distance, 0.0), starts)
+    return order[distance <= np.repeat(last, sizes) * (1 + EQUAL)]
 
 
 def _compared(queries: DataFrame, blocks: DataFrame, k: int) -> DataFrame:
@@ -139,17 +163,42 @@ def _compared(queries: DataFrame, blocks: DataFrame, k: int) -> DataFrame:
                 a, b = _matrix(asked["x"], asked.num_rows), _matrix(known["x"], known.num_rows)
                 query, point = _candidates(a, b, asked["radius"].to_numpy(zero_copy_only=False), k)
                 distance = np.sqrt(sum((a[query, j] - b[point, j]) ** 2 for j in range(a.shape[1])))
-                near = known.select(["n", "total", "low", "high"]).take(pa.array(point))
-                columns = [asked["kind"].take(pa.array(query)), asked["x"].take(pa.array(query)), pa.array(distance)]
-                yield pa.RecordBatch.from_arrays([*columns, *near.columns], ["kind", "x", "distance", *near.schema.names])
+                kept = _nearest(query, distance, known["n"].to_numpy()[point], k)
+                near = known.select(["n", "total", "low", "high"]).take(pa.array(point[kept]))
+                columns = [asked["query"].take(pa.array(query[kept])), pa.array(distance[kept])]
+                yield pa.RecordBatch.from_arrays([*columns, *near.columns], ["query", "distance", *near.schema.names])
 
     # One row per cell, of which there are at most as many as sampled points.
     slices = queries.groupBy("cell").agg(F.ceil(F.count("*") / QUERIES_AT_ONCE).alias("slices"))
-    part = F.pmod(F.xxhash64("x"), F.col("slices")).alias("part")
-    packed = queries.join(F.broadcast(slices), "cell").groupBy("cell", part).agg(F.collect_list(F.struct("kind", "x", "radius")).alias("asked"))
+    part = F.pmod(F.xxhash64("query"), F.col("slices")).alias("part")
+    packed = queries.join(F.broadcast(slices), "cell").groupBy("cell", part).agg(F.collect_list(F.struct("query", "x", "radius")).alias("asked"))
     return packed.join(blocks, "cell").select("asked", "known").mapInArrow(compare, FOUND)
 
 
+def _summarised(found: DataFrame, k: int) -> DataFrame:
+    """What the nearest of all points found for a query are like.  Each query has a few points from each cell here."""
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                query = pc.list_parent_indices(batch["near"]).to_numpy()
+                distance, n, total, low, high = (c.to_numpy(zero_copy_only=False) for c in batch["near"].flatten().flatten())
+                kept = _nearest(query, distance, n, k)
+                starts = np.flatnonzero(np.diff(query[kept], prepend=-1))
+                count = np.add.reduceat(n[kept], starts)
+                columns = [
+                    count,
+                    np.maximum.reduceat(distance[kept], starts),
+                    np.add.reduceat(total[kept], starts) / count,
+                    np.minimum.reduceat(low[kept], starts),
+                    np.maximum.reduceat(high[kept], starts),
+                ]
+                yield pa.RecordBatch.from_arrays([batch["query"], *map(pa.array, columns)], ["query", "n", "max_distance", "mean", "low", "high"])
+
+    near = F.collect_list(F.struct("distance", "n", "total", "low", "high")).alias("near")
+    return found.groupBy("query").agg(near).mapInArrow(summarise, SUMMARY)
+
+
 def summarise_nearest(queries: DataFrame, points: DataFrame, k: int) -> DataFrame:
     """What the ``k`` nearest points of the same kind are like, and all others as near as the last.
 
@@ -163,21 +212,12 @@ def summarise_nearest(queries: DataFrame, points: DataFrame, k: int) -> DataFram
     cells = make_cells(points)
     blocks = in_cells(points.withColumn("radius", F.lit(0.0)), cells).groupBy("cell")
     blocks = write_once(blocks.agg(F.collect_list(F.struct("x", "n", "total", "low", "high")).alias("known")), "neighbours")
-    own = write_once(in_cells(queries.select("kind", "x", F.lit(0.0).alias("radius")), cells), "neighbours")
+    # Rows of a query meet by its number, which is far cheaper to sort and compare than its coordinates.
+    numbered = queries.select(F.monotonically_increasing_id().alias("query"), "kind", "x", F.lit(0.0).alias("radius"))
+    own = write_once(in_cells(numbered, cells).drop("radius"), "neighbours")
     first = write_once(_compared(own.withColumn("radius", F.lit(float("inf"))), blocks, k), "neighbours")
     reach = F.when(F.sum("n") >= k, F.max("distance") * (1 + 10 * EQUAL)).otherwise(F.lit(float("inf")))
-    wider = in_cells(first.groupBy("kind", "x").agg(reach.alias("radius")), cells)
-    others = wider.join(own.drop("radius"), ["kind", "x", "cell"], "left_anti")
-    found = first.unionByName(_compared(write_once(others, "neighbours"), blocks, k))
-    # Each query has a few points from each cell here.
-    query = Window.partitionBy("kind", "x")
-    before = F.coalesce(F.sum("n").over(query.orderBy("distance").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    limit = F.max(F.when(F.col("before") < k, F.col("distance"))).over(query)
-    near = found.withColumn("before", before).withColumn("limit", limit).filter(F.col("distance") <= F.col("limit") * (1 + EQUAL))
-    return near.groupBy("kind", "x").agg(
-        F.sum("n").alias("n"),
-        F.max("distance").alias("max_distance"),
-        (F.sum("total") / F.sum("n")).alias("mean"),
-        F.min("low").alias("low"),
-        F.max("high").alias("high"),
-    )
+    reaching = own.withColumnRenamed("cell", "home").join(first.groupBy("query").agg(reach.alias("radius")), "query")
+    others = in_cells(reaching, cells).where("cell != home")
+    found = first.unionByName(_compared(write_once(others.select("query", "x", "radius", "cell"), "neighbours"), blocks, k))
+    return own.select("query", "kind", "x").join(_summarised(found, k), "query").drop("query")

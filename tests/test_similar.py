@@ -60,3 +60,21 @@ def test_only_points_within_reach_are_returned():
     query, point = neighbours._candidates(asked, points, np.array([1.0, np.inf]), 5)
     assert sorted(point[query == 0]) == [0, 1, 2, 3]
     assert sorted(point[query == 1]) == [18, 19, 20, 21, 22, 23]
+
+
+def test_cells_beyond_the_radius_are_left_out():
+    """A cell within the radius along each axis alone may still be too far; one at radius 0 is the point's own."""
+    cells = neighbours.Cells()
+    corners = np.array([[0.0, 0.0], [0.0, 10.0], [10.0, 0.0], [10.0, 10.0]])
+    cells.roots["X"] = cells.add(corners, 1)
+    asked, radius = np.array([[1.0, 1.0], [1.0, 1.0], [5.0, 5.0]]), np.array([5.0, 6.0, 0.0])
+    row, cell = cells.reached(["X"] * 3, asked, radius)
+    assert np.bincount(row).tolist() == [3, 4, 1]
+    own = cells.reached(["X"], corners[3:], np.zeros(1))[1]
+    assert cell[row == 2].tolist() == own.tolist()
+
+
+def test_nearest_count_repeated_points():
+    query, distance, count = np.array([1, 0, 1, 1, 0]), np.array([2.0, 1.0, 1.0, 2.0, 3.0]), np.array([1, 3, 2, 5, 1])
+    assert sorted(neighbours._nearest(query, distance, count, 3)) == [0, 1, 2, 3]
+    assert len(neighbours._nearest(query[:0], distance[:0], count[:0], 3)) == 0
