op7_secret_scans: pass over short words whole when looking for secrets

Symptom: op7_secret_scans took 413 task seconds per GB of input, nearly all of it in regular expressions.
Evidence: The search for strings of 16 or more letters and digits began anew at every character of every word, and compared each one with several ranges. It ran over all texts twice, and again up to three times over those with a match. The search for assigned passwords tried five words at every character.
Fix: The pattern takes short words whole and has its characters listed, which Java looks up in a table. Places come from the lengths of its matches, without splitting the text. Access keys and hexadecimal strings are searched for only in texts with such a long string, as they are part of one. For assigned passwords, the first two letters are looked up before the words.
Effect: at 0.6 GB of input CPU 753 -> 342 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 42 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5586 -> 2132 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 97 -> 42 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 305 -> 227 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -17,18 +17,22 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 from math import log
+from string import ascii_letters, digits
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tailpipe.sources.tables import read_table
 
-ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+#: The first two letters are looked up before the words are compared.
+ASSIGN = r"""(?i)(?=[apst][aeop])(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 LEAST_ASSIGNED = 6
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-#: Strings that the tests judge; possessive, so that no part is tried twice.
-RANDOM = r"[A-Za-z0-9+/_-]{16,}+"
+#: Characters of strings that the tests judge, one by one: Java looks these up in a table, but tries ranges in turn.
+CHARACTERS = rf"{digits}{ascii_letters}+/_\-"
+#: Such a string (group 1) after all text since the one before.  Shorter ones are passed over whole, so no character is tried twice.
+RANDOM = rf"\G(?:[{CHARACTERS}]{{0,15}}+[^{CHARACTERS}]++)*+([{CHARACTERS}]{{16,}}+)"
 
 ALPHABETS = {
     "[0-9a-f]+": "0123456789abcdef",
@@ -62,11 +66,10 @@ KINDS = ["assign", "access", "hex", "random"]
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
-def _spans(text: Column, pattern: str, kind: str, group: int = 0, least: int = 0) -> Column:
-    """Spans of a pattern's matches in code points, the end excluded.
+def _placed(steps: Column, kind: str, least: int = 0) -> Column:
+    """Spans in code points, the end excluded, from the lengths of matches (``size``) and of the texts before them (``gap``).
 
-    The lengths of matches and of the texts between them give the positions.
-    Matches whose ``group`` has fewer than ``least`` characters are dropped.
+    Matches with ``own`` below ``least`` are dropped.
     """
 
     def add(done: Column, step: Column) -> Column:
@@ -77,15 +80,28 @@ def _spans(text: Column, pattern: str, kind: str, group: int = 0, least: int = 0
             end.alias("at"), F.when(step["own"] >= least, F.concat(done["spans"], span)).otherwise(done["spans"]).alias("spans")
         )
 
-    none = F.array().cast(SPANS)
+    return F.aggregate(steps, F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")), add, lambda done: done["spans"])
+
+
+def _spans(text: Column, pattern: str, kind: str, group: int = 0, least: int = 0) -> Column:
+    """Spans of a pattern's matches whose ``group`` has at least ``least`` characters."""
     found = [F.regexp_extract_all(text, F.lit(pattern), F.lit(g)) for g in (0, group)]
     steps = F.transform(
         F.arrays_zip(F.split(text, pattern).alias("gap"), found[0].alias("size"), found[1].alias("own")),
         lambda x: F.struct(*[F.length(x[name]).alias(name) for name in ("gap", "size", "own")]),
     )
     steps = F.filter(steps, lambda x: x["size"].isNotNull())
-    spans = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda done: done["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(none)
+    return F.when(text.rlike(pattern), _placed(steps, kind, least)).otherwise(F.array().cast(SPANS))
+
+
+def _random_spans(text: Column) -> Column:
+    """Spans of the strings that the tests judge."""
+
+    def step(whole: Column, own: Column) -> Column:
+        size = F.length(own)
+        return F.struct((F.length(whole) - size).alias("gap"), size.alias("size"), size.alias("own"))
+
+    return _placed(F.zip_with(*[F.regexp_extract_all(text, F.lit(RANDOM), F.lit(g)) for g in (0, 1)], step), "random")
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -195,7 +211,7 @@ def dismissal_levels(docs: DataFrame, text: str = "text", rate: float = FALSE_DI
 
     The Benjamini-Hochberg rule over all strings of the table, from counts by level.
     """
-    value = F.explode(F.regexp_extract_all(F.col(text).cast("string"), F.lit(RANDOM), F.lit(0))).alias("value")
+    value = F.explode(F.regexp_extract_all(F.col(text).cast("string"), F.lit(RANDOM), F.lit(1))).alias("value")
     strings = docs.select(value).where(_candidate(F.col("value")))
     levels = strings.groupBy(_length_class(F.length("value")).alias("class"), _level(F.col("value")).alias("level")).count()
     classes = Window.partitionBy("class")
@@ -217,9 +233,10 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     levels = F.array(*[F.lit(x) for x in dismissal_levels(docs, text)])
     own = F.coalesce(F.col(text).cast("string"), F.lit(""))
-    known = F.concat(
-        _spans(own, ASSIGN, "assign", group=2, least=LEAST_ASSIGNED), _spans(own, ACCESS, "access"), _spans(own, HEX, "hex")
-    )
+    none = F.array().cast(SPANS)
+    # Access keys and hexadecimal strings are part of strings that the tests judge, so most texts need no search for them.
+    keys = F.when(F.col("_long"), F.concat(_spans(own, ACCESS, "access"), _spans(own, HEX, "hex"))).otherwise(none)
+    known = F.concat(_spans(own, ASSIGN, "assign", group=2, least=LEAST_ASSIGNED), keys)
 
     def suspected(span: Column) -> Column:
         value = F.substring(own, span["start"] + 1, span["end"] - span["start"])
@@ -228,9 +245,9 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
             value, lambda own: _candidate(own) & (_level(own) < F.get(levels, _length_class(F.length(own)))) & ~reads_as_name(own)
         )
 
-    rows = docs.withColumn("_known", known)
-    spans = F.concat("_known", F.filter(_spans(own, RANDOM, "random"), suspected))
-    return rows.withColumn("secrets", F.array_sort(spans)).drop("_known")
+    rows = docs.withColumn("_long", own.rlike(RANDOM)).withColumn("_known", known)
+    spans = F.concat("_known", F.when(F.col("_long"), F.filter(_random_spans(own), suspected)).otherwise(none))
+    return rows.withColumn("secrets", F.array_sort(spans)).drop("_long", "_known")
 
 
 def masked(text: Column, secrets: Column, mask: str = "[secret]") -> Column:

@@ -66,3 +66,14 @@ def test_known_formats(spark, tmp_path):
     for r in found.collect():
         assert ([r["n_assign"], r["n_access"], r["n_hex"]], r["base_sha256"]) == known(texts[r["doc_id"]]), texts[r["doc_id"]]
         assert sha256(",".join(s for s in r["spans"].split(",") if not s.startswith("random")).encode()).hexdigest() == r["base_sha256"]
+
+
+def test_places_of_long_strings(spark):
+    """As Python's patterns find them, also in texts of many words and next to characters outside the first plane."""
+    rng = random.Random(7)
+    parts = ["a" * 15, "b1" * 8, "C-/+_" * 5, "x", " ", "\n", "é", "🙂", "=", "ab cd", "z" * 16]
+    texts = ["", "a " * 300_000 + "k" * 300_000 + " b", *("".join(rng.choice(parts) for _ in range(rng.randint(1, 20))) for _ in range(1000))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in docs.select("doc_id", secret_scan._random_spans(docs["text"]).alias("spans")).collect():
+        want = [(m.start(), m.end()) for m in re.finditer("[A-Za-z0-9+/_-]{16,}", texts[r["doc_id"]])]
+        assert [(x["start"], x["end"]) for x in r["spans"]] == want
